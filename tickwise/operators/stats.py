@@ -84,7 +84,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         both = a.isNotNull() & b.isNotNull()
         am, bm = F.when(both, a), F.when(both, b)
         r = F.try_divide(F.covar_samp(am, bm), F.stddev_samp(am) * F.stddev_samp(bm))
-        exprs.append(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias(f"r_{i}_{j}"))
+        # least/greatest skip nulls, so clip only a defined r.
+        clipped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+        exprs.append(clipped.alias(f"r_{i}_{j}"))
     one = df.agg(*exprs)
     stacked = []
     for i, j in pairs:

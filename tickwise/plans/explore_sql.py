@@ -56,7 +56,7 @@ def _corr(a: str, b: str) -> str:
     am = f"CASE WHEN {both} THEN {a}::DOUBLE END"
     bm = f"CASE WHEN {both} THEN {b}::DOUBLE END"
     r = f"covar_samp({am}, {bm}) / nullif(stddev_samp({am}) * stddev_samp({bm}), 0)"
-    return f"least(greatest({r}, -1.0), 1.0)"
+    return f"CASE WHEN {r} IS NOT NULL THEN least(greatest({r}, -1.0), 1.0) END"
 
 
 FEATURE_CORRELATION_MATRIX_SQL = f"WITH f AS ({BUILD_FEATURES_SQL})\n" + "\nUNION ALL\n".join(

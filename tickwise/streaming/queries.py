@@ -37,7 +37,9 @@ def _start(df: DataFrame, write, checkpoint: str, name: str, available_now: bool
 
 
 def _as_json(df: DataFrame) -> DataFrame:
-    cols = {c: F.col(c) for c in df.columns}
+    """Topic rows: the offset of the input message, the ticker as key, and
+    the record (without the offset) as a flat JSON object."""
+    cols = {c: F.col(c) for c in df.columns if c != "offset"}
     if "date" in cols:
         cols["date"] = C.format_wire_date("date")
     return df.select(F.col("offset"), F.col("ticker").alias("key"), J.encode(cols).alias("value"))
