@@ -130,3 +130,13 @@ def test_empty_scores_have_null_accuracy(spark):
     scored = spark.createDataFrame([], "target int, prediction int")
     row = ML.accuracy(scored).first()
     assert (row.rows, row.accuracy) == (0, None)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=300), st.integers(2, 50))
+def test_exact_quartiles_equal_linear_interpolation(spark, xs, accuracy):
+    import numpy as np
+    df = spark.createDataFrame([(float(x), float(x % 7)) for x in xs], "a double, b double")
+    got = S.exact_quartiles(df, ["a", "b"], accuracy=accuracy)
+    for c, vals in (("a", [float(x) for x in xs]), ("b", [float(x % 7) for x in xs])):
+        assert got[c] == pytest.approx(list(np.quantile(vals, [0.25, 0.75])))

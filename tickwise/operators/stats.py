@@ -74,28 +74,30 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``cols`` (long format).
 
     Each pair uses the rows where both values are present; r is null with
-    fewer than two such rows or zero variance. All pairs come from one
-    aggregate, and r(a, b) and r(b, a) are the same computed number.
+    fewer than two such rows or zero variance. Every row is spread into one
+    (pair, x, y) row per unordered pair and aggregated by pair, so the
+    partial aggregates leave each task as one row per pair; r(a, b) and
+    r(b, a) are the same computed number.
     """
-    exprs = []
     pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    for i, j in pairs:
+    spread = []
+    for k, (i, j) in enumerate(pairs):
         a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
         both = a.isNotNull() & b.isNotNull()
-        am, bm = F.when(both, a), F.when(both, b)
-        r = F.try_divide(F.covar_samp(am, bm), F.stddev_samp(am) * F.stddev_samp(bm))
-        # least/greatest skip nulls, so clip only a defined r.
-        clipped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        exprs.append(clipped.alias(f"r_{i}_{j}"))
-    one = df.agg(*exprs)
-    stacked = []
-    for i, j in pairs:
-        stacked.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-                                F.col(f"r_{i}_{j}").alias("r")))
-        if i != j:
-            stacked.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"),
-                                    F.col(f"r_{i}_{j}").alias("r")))
-    return one.select(F.explode(F.array(*stacked)).alias("p")).select("p.a", "p.b", "p.r")
+        spread.append(F.struct(F.lit(k).alias("k"), F.when(both, a).alias("x"), F.when(both, b).alias("y")))
+    long = df.select(F.explode(F.array(*spread)).alias("p")).select("p.k", "p.x", "p.y")
+    r = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
+    # least/greatest skip nulls, so clip only a defined r.
+    clipped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    per_pair = long.groupBy("k").agg(clipped.alias("r"))
+    first = F.array(*[F.lit(cols[i]) for i, _ in pairs])
+    second = F.array(*[F.lit(cols[j]) for _, j in pairs])
+    a_name = F.element_at(first, F.col("k") + 1)
+    b_name = F.element_at(second, F.col("k") + 1)
+    one = F.struct(a_name.alias("a"), b_name.alias("b"), F.col("r"))
+    flipped = F.struct(b_name.alias("a"), a_name.alias("b"), F.col("r"))
+    both_orders = F.when(a_name == b_name, F.array(one)).otherwise(F.array(one, flipped))
+    return per_pair.select(F.explode(both_orders).alias("p")).select("p.a", "p.b", "p.r")
 
 
 def target_correlations(matrix: DataFrame, label: str = "target") -> DataFrame:
@@ -122,40 +124,115 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
-def exact_quartiles(df: DataFrame, cols: list[str], probs: tuple[float, ...] = (0.25, 0.75)) -> dict:
-    """Exact linear-interpolation quantiles per column.
-
-    Instead of an aggregate that buffers every distinct value in one task,
-    values are sorted by (column, value) across range partitions and only
-    the rows at the needed ranks are read back. Returns
-    ``{column: [q for each prob]}``.
+def _merge_spans(spans: list[tuple]) -> list[tuple]:
+    """Merge overlapping (lo, hi) value spans; None stands for an open end."""
+    out: list[list] = []
+    for lo, hi in sorted(spans, key=lambda s: -math.inf if s[0] is None else s[0]):
+        if out and (out[-1][1] is None or lo is None or lo <= out[-1][1]):
+            prev = out[-1][1]
+            out[-1][1] = None if prev is None or hi is None else max(prev, hi)
+        else:
+            out.append([lo, hi])
+    return [tuple(x) for x in out]
+
+
+def exact_quartiles(df: DataFrame, cols: list[str], probs: tuple[float, ...] = (0.25, 0.75),
+                    accuracy: int = 10_000) -> dict:
+    """Exact linear-interpolation quantiles per column, in two passes.
+
+    Pass one counts each column and sketches quantiles just below and just
+    above every target; the sketch's rank error (at most n / accuracy)
+    guarantees that the exact values lie between those two. Pass two counts
+    the values below each bracket and the distinct values inside it (about
+    4n / accuracy rows), from which the exact ranks are read. Nothing is
+    sorted and no task buffers a column. If a bracket ever misses, the
+    column falls back to ranking all its values across range partitions.
+    Returns ``{column: [q for each prob]}``.
     """
     values = _long_values(df, cols)
-    counts = {r["column"]: r["n"] for r in values.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted: dict[str, set[int]] = {}
-    for c, n in counts.items():
+    eps = 2.0 / accuracy
+    edges = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-eps, eps)})
+    sketch = values.groupBy("column").agg(F.count(F.lit(1)).alias("n"),
+                                          F.percentile_approx("value", edges, accuracy).alias("q"))
+    info = {r["column"]: (r["n"], dict(zip(edges, r["q"]))) for r in sketch.collect()}
+    brackets: dict[str, list[tuple[float, float]]] = {}
+    for c, (n, q) in info.items():
+        spans = []
         for p in probs:
-            pos = p * (n - 1)
-            wanted.setdefault(c, set()).update({math.floor(pos), math.ceil(pos)})
-    if not wanted:
+            lo = q[min(max(p - eps, 0.0), 1.0)] if p - eps > 0 else None
+            hi = q[min(max(p + eps, 0.0), 1.0)] if p + eps < 1 else None
+            spans.append((lo, hi))
+        merged = _merge_spans(spans)
+        brackets[c] = merged
+    # Region of a value: 2k for the gap before bracket k, 2k + 1 inside it.
+    v = F.col("value")
+    region = None
+    for c, spans in brackets.items():
+        expr = None
+        for k, (lo, hi) in enumerate(spans):
+            below = F.lit(False) if lo is None else v < F.lit(lo)
+            within = F.lit(True) if hi is None else v <= F.lit(hi)
+            expr = (F.when(below, F.lit(2 * k)) if expr is None else expr.when(below, F.lit(2 * k)))
+            expr = expr.when(within, F.lit(2 * k + 1))
+        expr = expr.otherwise(F.lit(2 * len(spans)))
+        region = (F.when(F.col("column") == c, expr) if region is None
+                  else region.when(F.col("column") == c, expr))
+    if region is None:
         return {c: [None] * len(probs) for c in cols}
+    keyed = values.withColumn("region", region)
+    inside = (F.col("region") % 2) == 1
+    counts = (keyed.groupBy("column", "region", F.when(inside, v).alias("value"))
+              .agg(F.count(F.lit(1)).alias("n")).collect())
+    out = {}
+    for c in cols:
+        if c not in info:
+            out[c] = [None] * len(probs)
+            continue
+        n = info[c][0]
+        rows = sorted((r["region"], -math.inf if r["value"] is None else r["value"], r["n"])
+                      for r in counts if r["column"] == c)
+        start, cells = 0, []
+        for reg, val, cnt in rows:
+            cells.append((reg, val, cnt, start))
+            start += cnt
+
+        def value_at(rank: int):
+            for reg, val, cnt, first in cells:
+                if first <= rank < first + cnt:
+                    return val if reg % 2 == 1 else None
+            return None
+
+        qs = []
+        for p in probs:
+            pos = p * (n - 1)
+            lo_v, hi_v = value_at(math.floor(pos)), value_at(math.ceil(pos))
+            if lo_v is None or hi_v is None:
+                return _sorted_quartiles(values, cols, probs, info)
+            qs.append(lo_v + (hi_v - lo_v) * (pos - math.floor(pos)))
+        out[c] = qs
+    return out
+
+
+def _sorted_quartiles(values: DataFrame, cols: list[str], probs, info) -> dict:
+    """Exact quantiles by numbering every value within its column."""
+    wanted = {c: sorted({math.floor(p * (n - 1)) for p in probs} | {math.ceil(p * (n - 1)) for p in probs})
+              for c, (n, _) in info.items()}
     numbered = sequence_within(values, ["column"], ["value"], name="seq", few_keys=True)
     cond = F.lit(False)
     for c, ranks in wanted.items():
-        cond = cond | ((F.col("column") == c) & F.col("seq").isin(sorted(ranks)))
+        cond = cond | ((F.col("column") == c) & F.col("seq").isin(ranks))
     picked = {(r["column"], r["seq"]): r["value"] for r in numbered.filter(cond).collect()}
     out = {}
     for c in cols:
-        n = counts.get(c)
-        if not n:
+        if c not in info:
             out[c] = [None] * len(probs)
             continue
+        n = info[c][0]
         qs = []
         for p in probs:
             pos = p * (n - 1)
             lo, hi = math.floor(pos), math.ceil(pos)
-            vlo, vhi = picked[(c, lo)], picked[(c, hi)]
-            qs.append(vlo + (vhi - vlo) * (pos - lo))
+            qs.append(picked[(c, lo)] + (picked[(c, hi)] - picked[(c, lo)]) * (pos - lo))
         out[c] = qs
     return out
 
