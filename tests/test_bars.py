@@ -172,3 +172,20 @@ def test_two_bars_of_one_day_both_stay_in_value_order(spark):
     rows = flat("T", list(range(1, 21))) + [("T", 19, 30, 30, 30, 30, 30, 100)]
     got = FE.label_next_day(Q.clean_bars(bars_df(spark, rows))).orderBy("date", "adj_close").collect()
     assert [(r.adj_close, r.target) for r in got[-2:]] == [(20.0, 1), (30.0, 0)]
+
+
+def test_one_pass_audit_summary_equals_the_audit_tables(spark):
+    from tickwise.plans.bars import typed_bars
+    from tests.conftest import data_dir
+    bars = typed_bars(spark, data_dir("odd"))
+    s = Q.audit_summary(Q.grade_bars(bars)).first().asDict()
+    assert {f"nulls_{r.column}": r.nulls for r in Q.null_counts(bars).collect()} == \
+        {k: v for k, v in s.items() if k.startswith("nulls_")}
+    assert s["duplicates"] == Q.duplicate_count(bars).first().duplicates
+    assert s["fractional"] == Q.fractional_count(bars).first().fractional
+    assert {f"non_positive_{r.column}": r.n for r in Q.non_positive_counts(bars).collect()} == \
+        {k: v for k, v in s.items() if k.startswith("non_positive_")}
+    assert {r.rule: r.n for r in Q.range_violations(bars).collect()} == \
+        {k: s[k] for k in ("low_above_high", "open_outside", "close_outside")}
+    funnel = [r.rows for r in Q.funnel_counts(Q.grade_bars(bars)).orderBy("step_no").collect()]
+    assert funnel == [s[f"rows_{step}"] for step in Q.FUNNEL_STEPS]

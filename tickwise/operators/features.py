@@ -31,9 +31,11 @@ LOOK_AHEAD = 1
 DEFAULT_MAX_ROWS_PER_TASK = 4_000_000
 
 
-def largest_group(df: DataFrame, key: str = "ticker") -> int:
-    """Rows of the largest ``key`` group (a partial aggregate; one number returned)."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
+def largest_group(df: DataFrame, key: str = "ticker", weight: str | None = None) -> int:
+    """Rows of the largest ``key`` group (a partial aggregate; one number
+    returned). With ``weight``, each row counts that many times."""
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    row = df.groupBy(key).agg(size.alias("_n")).agg(F.max("_n")).first()
     return int(row[0] or 0)
 
 

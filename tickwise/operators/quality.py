@@ -189,3 +189,31 @@ def funnel_counts(graded: DataFrame) -> DataFrame:
     steps = _long_table(agg, FUNNEL_STEPS, "step", "rows")
     order = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STEPS]), F.col("step"))
     return steps.select(order.cast("int").alias("step_no"), "step", "rows")
+
+
+def audit_summary(graded: DataFrame) -> DataFrame:
+    """Every audit count of the loaded bars in one row, from one scan of the
+    graded table: nulls per column, duplicates, fractional volumes,
+    non-positive values per column, range violations and the funnel."""
+    v, n = F.col("verdict"), F.col("copies")
+    complete = v.isNull() | (v != "incomplete")
+    positive = complete & _positive()
+    ordered = positive & _ordered()
+    whole = C.whole_volume("volume")
+    aggs = [F.sum(F.when(F.col(c).isNull(), n).otherwise(F.lit(0))).alias(f"nulls_{c}") for c in BAR_COLUMNS]
+    aggs += [F.sum(F.when(complete, n - 1).otherwise(F.lit(0))).alias("duplicates"),
+             F.count_if(complete & C.has_fraction("volume")).alias("fractional")]
+    aggs += [F.count_if(complete & (F.col(c) <= 0)).alias(f"non_positive_{c}") for c in PRICE_COLUMNS]
+    aggs += [F.count_if(complete & (whole <= 0)).alias("non_positive_volume"),
+             F.count_if(positive & ~_ordered()).alias("low_above_high"),
+             F.count_if(ordered & ~_in_range("open")).alias("open_outside"),
+             F.count_if(ordered & ~_in_range("close")).alias("close_outside"),
+             F.sum(n).alias("rows_loaded"),
+             F.sum(F.when(complete, n).otherwise(F.lit(0))).alias("rows_complete"),
+             F.count_if(complete).alias("rows_deduplicated"),
+             F.count_if(positive).alias("rows_positive"),
+             F.count_if(ordered).alias("rows_ordered"),
+             F.count_if(ordered & _in_range("open")).alias("rows_open_in_range"),
+             F.count_if(v.isNull()).alias("rows_close_in_range")]
+    return graded.agg(*aggs)
+

@@ -14,17 +14,18 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import schemas
+from tickwise.operators import features as FE
 from tickwise.operators import quality as Q
 from tickwise.operators import scaling as SC
 from tickwise.operators import split as SP
 from tickwise.operators import stats as S
 from tickwise.plans import bars as PB
 from tickwise.session import fresh_dir
-from tickwise.sources import bars as B
 
 log = logging.getLogger("tickwise")
 
@@ -42,8 +43,8 @@ class PreparedFeatures:
     audits: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def audits_of(bars: DataFrame) -> dict[str, DataFrame]:
-    graded = Q.grade_bars(bars)
+def audits_of(graded: DataFrame, bars: DataFrame) -> dict[str, DataFrame]:
+    """The audit tables of the loaded bars (lazy)."""
     return {
         "null_counts": Q.null_counts(bars),
         "duplicates": Q.duplicate_count_from_graded(graded),
@@ -76,12 +77,19 @@ def prepare(spark: SparkSession, tables_dir: str, n_files: int = PB.LARGEST_FILE
             report: bool = True) -> PreparedFeatures:
     run = fresh_dir(spark, "prepared")
     bars = PB.load_largest_bar_files(spark, tables_dir, n_files)
-    audits = audits_of(bars)
-    if report:
-        for name, table in audits.items():
-            log.info("%s: %s", name, [r.asDict() for r in table.collect()])
-    unscaled_path = f"{run}/features"
-    PB.features_of(bars).write.parquet(unscaled_path)
+    # The graded rows feed the audit report, the size check and the
+    # features; keep them rather than repeat the cleaning shuffle (lost
+    # blocks are recomputed from the scan).
+    graded = Q.grade_bars(bars).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if report:
+            log.info("bar audits: %s", Q.audit_summary(graded).first().asDict())
+        largest = FE.largest_group(graded.groupBy("ticker").agg(F.sum("copies").alias("n")), "ticker",
+                                   weight="n")
+        unscaled_path = f"{run}/features"
+        FE.build_features(Q.clean_from_graded(graded), largest=largest).write.parquet(unscaled_path)
+    finally:
+        graded.unpersist()
     unscaled = spark.read.parquet(unscaled_path)
     bounds_path = f"{run}/scaler"
     SC.save_bounds(SC.fit_min_max(unscaled), bounds_path)
@@ -89,7 +97,8 @@ def prepare(spark: SparkSession, tables_dir: str, n_files: int = PB.LARGEST_FILE
     scaled = SC.apply_min_max(unscaled, bounds)
     csv_path = f"{run}/dataset_csv"
     write_feature_csv(scaled, csv_path)
-    return PreparedFeatures(scaled, unscaled, bounds, csv_path, bounds_path, audits)
+    return PreparedFeatures(scaled, unscaled, bounds, csv_path, bounds_path,
+                            audits_of(Q.grade_bars(bars), bars))
 
 
 def prepare_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
