@@ -123,6 +123,29 @@ def approx_profile(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
                     F.approx_count_distinct("ticker", rsd).alias("tickers_approx"))
 
 
+def column_types(df: DataFrame) -> DataFrame:
+    """Column names and Spark types of a table, in column order (read from
+    the schema; no data is scanned)."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, column string, type string")
+
+
+def ticker_quality(graded: DataFrame) -> DataFrame:
+    """Per ticker: rows loaded, rows kept, and rows removed by each rule.
+
+    Counts come from the graded table, so repeated rows count per copy; the
+    kept and removed counts add up to the loaded rows.
+    """
+    v, n = F.col("verdict"), F.col("copies")
+    complete = v.isNull() | (v != "incomplete")
+    aggs = [F.sum(n).alias("loaded"), F.count_if(v.isNull()).alias("kept"),
+            F.sum(F.when(v == "incomplete", n).otherwise(F.lit(0))).alias("incomplete"),
+            F.sum(F.when(complete, n - 1).otherwise(F.lit(0))).alias("duplicate")]
+    aggs += [F.count_if(v == r).alias(r) for r in REJECT_REASONS[2:]]
+    out = graded.groupBy("ticker").agg(*aggs)
+    return out.select("ticker", *[F.col(c).cast("long").alias(c) for c in out.columns if c != "ticker"])
+
+
 def _long_table(row: DataFrame, names: list[str], key: str, value: str) -> DataFrame:
     """Reshape a one-row aggregate into ``(key, value)`` rows, in ``names`` order."""
     return row.unpivot([], names, key, value)

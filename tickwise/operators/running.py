@@ -85,3 +85,14 @@ def round_for_wire(stats: DataFrame) -> DataFrame:
         "avg_volume": C.round_half_even("avg_volume", 2),
         "trend": C.round_half_even("trend", 4),
     })
+
+
+def latest_per_ticker(stats: DataFrame) -> DataFrame:
+    """The most recent statistics row of every ticker (highest offset).
+
+    A partial aggregate keeps one candidate row per ticker per task.
+    """
+    cols = [c for c in stats.columns if c != "ticker"]
+    best = stats.groupBy("ticker").agg(F.max_by(F.struct(*cols), F.col("offset")).alias("s"))
+    return best.select("ticker", *[F.col(f"s.{c}").alias(c) for c in cols])
+

@@ -125,3 +125,10 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.lit("features").alias("step"),
                      F.count(F.lit(1)).cast("long").alias("rows"))
     return steps.unionByName(last)
+
+
+def ticker_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the loaded rows, the rows kept by cleaning and the rows
+    removed by each rule, to find badly landed files."""
+    return Q.ticker_quality(Q.grade_bars(typed_bars(spark, tables_dir)))
+

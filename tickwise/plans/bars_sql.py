@@ -164,3 +164,20 @@ UNION ALL SELECT 6, 'open_in_range', (SELECT count(*) FROM i)
 UNION ALL SELECT 7, 'close_in_range', (SELECT count(*) FROM k)
 UNION ALL SELECT 8, 'features', (SELECT count(*) FROM ({BUILD_FEATURES_SQL}) f)
 """
+
+TICKER_QUALITY_REPORT_SQL = f"""
+WITH b AS ({LAND_DAILY_BARS_SQL}),
+r AS ({REJECTED_BARS_SQL}),
+k AS ({CLEAN_BARS_SQL})
+SELECT t.ticker,
+       (SELECT count(*) FROM b WHERE b.ticker = t.ticker)::BIGINT AS loaded,
+       (SELECT count(*) FROM k WHERE k.ticker = t.ticker)::BIGINT AS kept,
+       (SELECT count(*) FROM r WHERE r.ticker = t.ticker AND reason = 'incomplete')::BIGINT AS incomplete,
+       (SELECT count(*) FROM r WHERE r.ticker = t.ticker AND reason = 'duplicate')::BIGINT AS duplicate,
+       (SELECT count(*) FROM r WHERE r.ticker = t.ticker AND reason = 'non_positive')::BIGINT AS non_positive,
+       (SELECT count(*) FROM r WHERE r.ticker = t.ticker AND reason = 'low_above_high')::BIGINT AS low_above_high,
+       (SELECT count(*) FROM r WHERE r.ticker = t.ticker AND reason = 'open_outside')::BIGINT AS open_outside,
+       (SELECT count(*) FROM r WHERE r.ticker = t.ticker AND reason = 'close_outside')::BIGINT AS close_outside
+FROM (SELECT DISTINCT ticker FROM b) t
+"""
+

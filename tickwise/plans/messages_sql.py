@@ -146,3 +146,10 @@ TICKER_SIGNAL_POINTS_SQL = f"""
 SELECT "offset", date, adj_close FROM ({DECODED_SIGNALS_SQL}) d
 WHERE ticker = {_DEFAULT_TICKER} AND signal = 'UP' ORDER BY date, "offset"
 """
+
+LATEST_TICKER_STATS_SQL = f"""
+SELECT ticker, "offset", date, avg_price, min_price, max_price, avg_volume, trend, trend_label, data_points
+FROM ({RUNNING_STATS_LOG_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "offset" DESC) = 1
+"""
+
