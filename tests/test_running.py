@@ -140,3 +140,17 @@ def test_decode_stream_loses_and_repeats_nothing_across_a_restart(spark, tables)
     rejects = spark.read.parquet(f"{run}/rejects").drop("batch_id")
     assert rejects.exceptAll(M.quote_rejects(log)).count() == 0
     assert M.quote_rejects(log).exceptAll(rejects).count() == 0
+
+
+def test_payload_values_of_unexpected_types_are_missing_not_fatal(spark):
+    # Made-up payloads: a number sent as text, NaN in an integer field, a list, a numeric ticker.
+    values = ['{"ticker": "T", "Adj Close": "0.5", "month": NaN, "day_of_week": 1.0, "Date": "2024-01-02"}',
+              '{"ticker": 5, "Adj Close": NaN, "Volume": [1], "target": "x", "Date": 20240102}',
+              '[1, 2]', '{"ticker": "T", "Adj']
+    log = log_df(spark, values)
+    got = {r.offset: r for r in M.decode_quotes(log).collect()}
+    assert sorted(got) == [0, 1]
+    assert (got[0].adj_close, got[0].month, got[0].day_of_week) == (0.5, None, 1)
+    assert (got[1].ticker, got[1].adj_close, got[1].volume, got[1].target, got[1].date) == ("5", None, None, None, None)
+    rejects = {r.offset: r.reason for r in M.quote_rejects(log).collect()}
+    assert rejects == {1: "bad_date", 2: "malformed", 3: "malformed"}

@@ -25,9 +25,11 @@ def _readable() -> Column:
     return F.col("_j").isNotNull() & F.col(f"_j.{J.CORRUPT}").isNull()
 
 
-def _number(field: str, integer: bool) -> Column:
-    v = C.nan_to_null(F.col("_j")[field])
-    return v.cast("int") if integer else v
+def _number(field: str, integer: bool = False) -> Column:
+    """A payload field as a number: text that does not read as one, NaN and
+    JSON null are missing; integers are whole numbers."""
+    v = C.nan_to_null(F.col("_j")[field].try_cast("double"))
+    return v.try_cast("int") if integer else v
 
 
 def decode_quotes(log: DataFrame) -> DataFrame:
@@ -134,11 +136,11 @@ def decode_signals(log: DataFrame) -> DataFrame:
         "offset",
         j["ticker"].alias("ticker"),
         C.parse_wire_date(j["date"]).alias("date"),
-        C.nan_to_null(j["adj_close"]).alias("adj_close"),
-        C.nan_to_null(j["volume"]).alias("volume"),
-        C.nan_to_null(j["prediction"]).cast("int").alias("prediction"),
+        _number("adj_close").alias("adj_close"),
+        _number("volume").alias("volume"),
+        _number("prediction", integer=True).alias("prediction"),
         j["signal"].alias("signal"),
-        C.nan_to_null(j["probability"]).alias("probability"),
+        _number("probability").alias("probability"),
     )
 
 

@@ -138,28 +138,18 @@ FEATURE_CSV = T.StructType(
     ]
 )
 
-# JSON payload of a raw-topic (quote) message, by wire key. Integer fields
-# are read as numbers and converted after parsing, so that a NaN literal in
-# one of them marks that value missing instead of the whole message unreadable.
+# JSON payloads are read field by field as text and converted afterwards,
+# so a value of an unexpected JSON type (a number sent as a string, NaN in
+# an integer field) makes that value missing rather than the whole message
+# unreadable. Raw-topic (quote) payload, by wire key:
 QUOTE_PAYLOAD = T.StructType(
-    [
-        T.StructField(FEATURE_WIRE_NAMES[name],
-                      T.StringType() if name in ("date", "ticker") else T.DoubleType())
-        for name in FEATURE_ROW_COLUMNS
-    ]
+    [T.StructField(FEATURE_WIRE_NAMES[name], T.StringType()) for name in FEATURE_ROW_COLUMNS]
 )
 
-# JSON payload of a predictions-topic (signal) message.
+# Predictions-topic (signal) payload.
 SIGNAL_PAYLOAD = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("date", T.StringType()),
-        T.StructField("adj_close", T.DoubleType()),
-        T.StructField("volume", T.DoubleType()),
-        T.StructField("prediction", T.DoubleType()),
-        T.StructField("signal", T.StringType()),
-        T.StructField("probability", T.DoubleType()),
-    ]
+    [T.StructField(name, T.StringType())
+     for name in ("ticker", "date", "adj_close", "volume", "prediction", "signal", "probability")]
 )
 
 # A message log (topic) landed as a table.
