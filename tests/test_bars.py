@@ -189,3 +189,16 @@ def test_one_pass_audit_summary_equals_the_audit_tables(spark):
         {k: s[k] for k in ("low_above_high", "open_outside", "close_outside")}
     funnel = [r.rows for r in Q.funnel_counts(Q.grade_bars(bars)).orderBy("step_no").collect()]
     assert funnel == [s[f"rows_{step}"] for step in Q.FUNNEL_STEPS]
+
+
+def test_union_by_name_keeps_repeats_and_fills_missing_columns(spark):
+    a = bars_df(spark, flat("A", [1.0, 1.0]))
+    b = bars_df(spark, flat("B", [2.0])).drop("adj_close")
+    got = B.union_all([a, b]).orderBy("ticker").collect()
+    assert [(r.ticker, r.adj_close) for r in got] == [("A", 1.0), ("A", 1.0), ("B", None)]
+
+
+def test_column_types_follow_the_schema(spark):
+    got = [(r.position, r.column, r.type) for r in Q.column_types(bars_df(spark, flat("A", [1.0]))).collect()]
+    assert got[:3] == [(1, "ticker", "string"), (2, "date", "date"), (3, "open", "double")]
+    assert len(got) == 8

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import columns as C
 from tickwise.operators.ordering import sequence_within
-from tickwise.schemas import BAR_ORDER, FEATURE_ROW_COLUMNS, PRICE_COLUMNS
+from tickwise.schemas import BAR_ORDER, FEATURE_ROW_COLUMNS
 
 # Look-back and look-ahead of the windows below, in rows.
 LONG_WINDOW = 20
@@ -128,7 +128,3 @@ def build_features(clean: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_P
     ticker's first 19 rows lack a 20-row mean and are dropped.
     """
     return features_from_windows(per_ticker_windows(clean, max_rows_per_task, largest=largest))
-
-
-def drop_price_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in PRICE_COLUMNS if c != "adj_close"])

@@ -60,8 +60,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tickwise/{name}-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/tickwise/rdd-checkpoints")
