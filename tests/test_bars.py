@@ -202,3 +202,9 @@ def test_column_types_follow_the_schema(spark):
     got = [(r.position, r.column, r.type) for r in Q.column_types(bars_df(spark, flat("A", [1.0]))).collect()]
     assert got[:3] == [(1, "ticker", "string"), (2, "date", "date"), (3, "open", "double")]
     assert len(got) == 8
+
+
+def test_unlabelled_last_rows_can_be_dropped(spark):
+    bars = bars_df(spark, flat("T", [5, 5, 6, 4]) + flat("U", [1, 2]))
+    got = FE.label_next_day(Q.clean_bars(bars), drop_unlabelled=True).orderBy("ticker", "date").collect()
+    assert [(r.ticker, r.target) for r in got] == [("T", 0), ("T", 1), ("T", 0), ("U", 1)]

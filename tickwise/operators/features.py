@@ -86,10 +86,13 @@ def per_ticker_windows(bars: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROW
 
 
 def label_next_day(clean: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
-                   largest: int | None = None) -> DataFrame:
+                   largest: int | None = None, drop_unlabelled: bool = False) -> DataFrame:
     """``target`` = 1 when the ticker's next clean adjusted close is strictly
-    higher, else 0 (ties and each ticker's last row get 0)."""
+    higher, else 0. Ties get 0, and so does each ticker's last row, which has
+    no next day; ``drop_unlabelled=True`` removes those last rows instead."""
     win = per_ticker_windows(clean, max_rows_per_task, largest=largest)
+    if drop_unlabelled:
+        win = win.filter(F.col("_next_price").isNotNull())
     return win.select(*clean.columns, _target().alias("target"))
 
 

@@ -91,8 +91,15 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str,
         F.col("value").cast("string").alias("value"))
 
 
-def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
-    """Publish ``(key, value)`` rows to Kafka in one batch write."""
+def write_kafka(df: DataFrame, servers: str, topic: str, order: str | None = None) -> None:
+    """Publish ``(key, value)`` rows to Kafka in one batch write.
+
+    Kafka keeps order per partition and partitions by key, so with ``order``
+    the rows of each key are written by one task in that order (keys are
+    spread over tasks; a key's messages are never split across writers).
+    """
+    if order is not None:
+        df = df.repartition("key").sortWithinPartitions("key", order)
     (df.select(F.col("key").cast("string"), F.col("value").cast("string"))
      .write.format("kafka").option("kafka.bootstrap.servers", servers)
      .option("topic", topic).save())
