@@ -62,9 +62,11 @@ UNION ALL SELECT 'adj_close', count(*) FILTER (WHERE adj_close IS NULL) FROM b
 UNION ALL SELECT 'volume', count(*) FILTER (WHERE volume IS NULL) FROM b
 """
 
-DEDUPLICATE_BARS_SQL = f"""
-SELECT DISTINCT * FROM ({LAND_DAILY_BARS_SQL}) b WHERE {COMPLETE}
-"""
+def deduplicate_sql(source: str) -> str:
+    return f"SELECT DISTINCT * FROM ({source}) b WHERE {COMPLETE}"
+
+
+DEDUPLICATE_BARS_SQL = deduplicate_sql(LAND_DAILY_BARS_SQL)
 
 BARS_DUPLICATE_COUNT_SQL = f"""
 SELECT ((SELECT count(*) FROM ({LAND_DAILY_BARS_SQL}) b WHERE {COMPLETE})
@@ -75,7 +77,12 @@ FRACTIONAL_VOLUME_COUNT_SQL = f"""
 SELECT count(*) FILTER (WHERE volume % 1 <> 0)::BIGINT AS fractional FROM ({DEDUPLICATE_BARS_SQL}) d
 """
 
-_TRUNCATED = f"SELECT ticker, date, open, high, low, close, adj_close, trunc(volume) AS volume FROM ({DEDUPLICATE_BARS_SQL}) d"
+def _truncated(source: str) -> str:
+    return ("SELECT ticker, date, open, high, low, close, adj_close, trunc(volume) AS volume "
+            f"FROM ({deduplicate_sql(source)}) d")
+
+
+_TRUNCATED = _truncated(LAND_DAILY_BARS_SQL)
 
 NON_POSITIVE_COUNTS_SQL = f"""
 WITH d AS ({_TRUNCATED})
@@ -96,12 +103,16 @@ UNION ALL SELECT 'open_outside', count(*) FILTER (WHERE low <= high AND NOT (ope
 UNION ALL SELECT 'close_outside', count(*) FILTER (WHERE low <= high AND NOT (close BETWEEN low AND high)) FROM d
 """
 
-CLEAN_BARS_SQL = f"""
+def clean_bars_sql(source: str) -> str:
+    return f"""
 SELECT ticker, date, open, high, low, close, adj_close, volume::BIGINT AS volume
-FROM ({_TRUNCATED}) t
+FROM ({_truncated(source)}) t
 WHERE {POSITIVE} AND low <= high AND open BETWEEN low AND high AND close BETWEEN low AND high
 """
 
+
+CLEAN_BARS_SQL = clean_bars_sql(LAND_DAILY_BARS_SQL)
+
 BAR_WINDOW = "PARTITION BY ticker ORDER BY date, open, high, low, close, adj_close, volume"
 
 LABEL_NEXT_DAY_SQL = f"""
@@ -110,12 +121,13 @@ FROM ({CLEAN_BARS_SQL}) c
 WINDOW w AS ({BAR_WINDOW})
 """
 
-BUILD_FEATURES_SQL = f"""
+def build_features_sql(source: str) -> str:
+    return f"""
 WITH l AS (
   SELECT *, lead(adj_close) OVER (w) AS nx, lag(adj_close) OVER (w) AS pv,
          CASE WHEN count(adj_close) OVER w5 = 5 THEN avg(adj_close) OVER w5 END AS ma5,
          CASE WHEN count(adj_close) OVER w20 = 20 THEN avg(adj_close) OVER w20 END AS ma20
-  FROM ({CLEAN_BARS_SQL}) c
+  FROM ({clean_bars_sql(source)}) c
   WINDOW w AS ({BAR_WINDOW}),
          w5 AS ({BAR_WINDOW} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
          w20 AS ({BAR_WINDOW} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
@@ -128,6 +140,9 @@ FROM l
 WHERE ma5 IS NOT NULL AND ma20 IS NOT NULL AND pv IS NOT NULL
 """
 
+
+BUILD_FEATURES_SQL = build_features_sql(LAND_DAILY_BARS_SQL)
+
 _REJECT_REASON = """CASE
   WHEN NOT ({complete}) THEN 'incomplete'
   WHEN copy_no > 1 THEN 'duplicate'

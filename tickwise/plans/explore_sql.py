@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the exploration, scaling and split jobs
 in ``tickwise.plans.explore`` and ``tickwise.plans.prepare``."""
 
-from tickwise.plans.bars_sql import BUILD_FEATURES_SQL, CLEAN_BARS_SQL, LABEL_NEXT_DAY_SQL
+from tickwise.plans.bars_sql import (BUILD_FEATURES_SQL, CLEAN_BARS_SQL, LABEL_NEXT_DAY_SQL,
+                                     LOAD_LARGEST_BAR_FILES_SQL, build_features_sql)
 from tickwise.schemas import FEATURE_COLUMNS, SCALED_COLUMNS, VALUE_COLUMNS
 
 _IQR_PARTS = []
@@ -91,8 +92,9 @@ def _scaled(c: str) -> str:
             f"({c} - (SELECT min({c}) FROM f)) / ((SELECT max({c}) FROM f) - (SELECT min({c}) FROM f)) END")
 
 
-SCALE_FEATURES_SQL = f"""
-WITH f AS ({BUILD_FEATURES_SQL})
+def scale_features_sql(features: str) -> str:
+    return f"""
+WITH f AS ({features})
 SELECT date, {_scaled('adj_close')} AS adj_close, {_scaled('volume')}::DOUBLE AS volume, ticker, target,
        {_scaled('volatility')} AS volatility, {_scaled('ma5_ratio')} AS ma5_ratio,
        {_scaled('ma20_ratio')} AS ma20_ratio, {_scaled('ma_cross')} AS ma_cross,
@@ -100,6 +102,29 @@ SELECT date, {_scaled('adj_close')} AS adj_close, {_scaled('volume')}::DOUBLE AS
 FROM f
 """
 
+
+SCALE_FEATURES_SQL = scale_features_sql(BUILD_FEATURES_SQL)
+
+# The prepared table: features of the 100 largest files, scaled over them.
+PREPARE_FEATURE_TABLE_SQL = scale_features_sql(build_features_sql(LOAD_LARGEST_BAR_FILES_SQL))
+
+FEATURE_CSV_ROUNDTRIP_SQL = PREPARE_FEATURE_TABLE_SQL
+
+FEATURE_TABLE_PROFILE_SQL = f"""
+SELECT count(*)::BIGINT AS rows, count(DISTINCT ticker)::BIGINT AS tickers,
+       min(date) AS first_date, max(date) AS last_date
+FROM ({PREPARE_FEATURE_TABLE_SQL}) p
+"""
+
+FIRST_FEATURE_ROWS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY ticker, date, adj_close, volume, target, volatility, ma5_ratio,
+                                    ma20_ratio, ma_cross, price_change, day_of_week, month) - 1)::BIGINT AS seq,
+       date, adj_close, volume, ticker, target, volatility, ma5_ratio, ma20_ratio, ma_cross, price_change,
+       day_of_week, month
+FROM ({PREPARE_FEATURE_TABLE_SQL}) p
+QUALIFY seq < 50000
+"""
+
 SCALED_COLUMN_RANGES_SQL = f"WITH s AS ({SCALE_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM s"
     for c in SCALED_COLUMNS)
