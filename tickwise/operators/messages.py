@@ -18,7 +18,14 @@ from tickwise.schemas import FEATURE_COLUMNS, FEATURE_ROW_COLUMNS, FEATURE_WIRE_
 
 
 def _payload(log: DataFrame, schema) -> DataFrame:
-    return log.withColumn("_j", J.decode("value", schema))
+    """Add the parsed payload as ``_j``, parsed exactly once per message.
+
+    The parser has no generated code, so an expression that Catalyst copies
+    into a filter and a projection would run it several times per row; a
+    one-element generator keeps it a single evaluation that later filters
+    and projections read.
+    """
+    return log.select(*log.columns, F.explode(F.array(J.decode("value", schema))).alias("_j"))
 
 
 def _readable() -> Column:

@@ -28,7 +28,11 @@ DEFAULT_CHUNK_OFFSETS = 1 << 22
 
 def running_stats(quotes: DataFrame, min_points: int = MIN_POINTS,
                   chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
-    """Statistics per message of a warm ticker, from decoded quotes."""
+    """Statistics per message of a warm ticker, from decoded quotes.
+
+    ``quotes`` is read twice (once for the rows, once for the chunk totals);
+    pass a stored table rather than an expensive plan.
+    """
     rows = (quotes.filter(has_ticker())
             .select("offset", "ticker", "date", F.col("adj_close").alias("p"), F.col("volume").alias("v"))
             .withColumn("chunk", F.floor(F.col("offset") / chunk_offsets).cast("long")))
@@ -43,10 +47,14 @@ def running_stats(quotes: DataFrame, min_points: int = MIN_POINTS,
         "l_vn": F.count(v).over(local),
         "l_vsum": F.sum(v).over(local),
     })
-    totals = rows.groupBy("ticker", "chunk").agg(
-        F.count(p).alias("c_n"), F.sum(p).alias("c_sum"), F.min(p).alias("c_min"),
-        F.max(p).alias("c_max"), F.max_by(p, F.when(p.isNotNull(), F.col("offset"))).alias("c_last"),
-        F.count(v).alias("c_vn"), F.sum(v).alias("c_vsum"))
+    # A chunk's totals are the running values at its last message; taking
+    # them from the windowed rows reuses their exchange (the log is read and
+    # decoded once).
+    last = F.max_by(F.struct("l_n", "l_sum", "l_min", "l_max", "l_last", "l_vn", "l_vsum"), F.col("offset"))
+    totals = rows.groupBy("ticker", "chunk").agg(last.alias("t")).select(
+        "ticker", "chunk", F.col("t.l_n").alias("c_n"), F.col("t.l_sum").alias("c_sum"),
+        F.col("t.l_min").alias("c_min"), F.col("t.l_max").alias("c_max"), F.col("t.l_last").alias("c_last"),
+        F.col("t.l_vn").alias("c_vn"), F.col("t.l_vsum").alias("c_vsum"))
     before = Window.partitionBy("ticker").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         "ticker", "chunk",

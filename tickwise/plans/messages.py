@@ -37,8 +37,16 @@ def quote_stream_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_stats_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running statistics replayed over the whole raw topic as a bounded log."""
-    return R.running_stats(decode_quote_messages(spark, tables_dir))
+    """Running statistics replayed over the whole raw topic as a bounded log.
+
+    The prefix scan reads its input twice (running values within chunks,
+    and chunk totals), so the decoded messages it needs are written once to
+    the shared folder and the JSON is parsed a single time.
+    """
+    path = fresh_dir(spark, "quotes-for-stats")
+    (decode_quote_messages(spark, tables_dir).filter(M.has_ticker())
+     .select("offset", "ticker", "date", "adj_close", "volume").write.parquet(path))
+    return R.running_stats(spark.read.parquet(path))
 
 
 def latest_ticker_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise import schemas
+from tickwise.sources.topics import spread
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -25,8 +26,10 @@ def landed_bar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.TOPIC).parquet(table_path(tables_dir, "quote_messages"))
+    """The raw topic, spread over the cores before its JSON is parsed."""
+    return spread(spark.read.schema(schemas.TOPIC).parquet(table_path(tables_dir, "quote_messages")))
 
 
 def signal_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.TOPIC).parquet(table_path(tables_dir, "signal_messages"))
+    """The predictions topic, spread over the cores before its JSON is parsed."""
+    return spread(spark.read.schema(schemas.TOPIC).parquet(table_path(tables_dir, "signal_messages")))

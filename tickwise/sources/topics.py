@@ -60,6 +60,18 @@ def publish_log(df: DataFrame, topic_dir: str, rows_per_segment: int = DEFAULT_S
     return len(edges) - 1
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A log landed as one large file (or row group) is read by a single task;
+    spreading its rows round-robin lets the JSON parsing that follows use
+    every core. A scan that already splits is returned unchanged, so on a
+    cluster reading many files this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_topic(spark: SparkSession, topic_dir: str, schema=schemas.TOPIC) -> DataFrame:
     """The whole topic as a batch table."""
     return spark.read.schema(schema).parquet(topic_dir)
@@ -69,9 +81,12 @@ def stream_topic(spark: SparkSession, topic_dir: str, schema=schemas.TOPIC,
                  segments_per_batch: int = 1) -> DataFrame:
     """The topic as a stream from the earliest segment, a bounded number of
     segments per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", segments_per_batch)
-            .parquet(topic_dir))
+    stream = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", segments_per_batch)
+              .parquet(topic_dir))
+    # A segment is one file, read by one task; spread it before parsing
+    # (message order within a batch is restored by the consumers).
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str,
