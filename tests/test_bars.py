@@ -208,3 +208,19 @@ def test_unlabelled_last_rows_can_be_dropped(spark):
     bars = bars_df(spark, flat("T", [5, 5, 6, 4]) + flat("U", [1, 2]))
     got = FE.label_next_day(Q.clean_bars(bars), drop_unlabelled=True).orderBy("ticker", "date").collect()
     assert [(r.ticker, r.target) for r in got] == [("T", 0), ("T", 1), ("T", 0), ("U", 1)]
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, tables):
+    from tickwise.plans.bars import typed_bars
+    from tickwise.plans.messages import decode_quote_messages
+    from tickwise.operators import running as R
+    bars = typed_bars(spark, tables)
+    base = FE.build_features(Q.clean_bars(bars))
+    for parts in (1, 5, 13):
+        other = FE.build_features(Q.clean_bars(bars.repartition(parts)))
+        assert other.exceptAll(base).count() == 0 and base.exceptAll(other).count() == 0
+    quotes = decode_quote_messages(spark, tables)
+    a = R.running_stats(quotes).select("offset", "data_points", "min_price", "max_price", "trend_label")
+    b = R.running_stats(quotes.repartition(7)).select("offset", "data_points", "min_price", "max_price",
+                                                       "trend_label")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

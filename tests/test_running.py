@@ -154,3 +154,13 @@ def test_payload_values_of_unexpected_types_are_missing_not_fatal(spark):
     assert (got[1].ticker, got[1].adj_close, got[1].volume, got[1].target, got[1].date) == ("5", None, None, None, None)
     rejects = {r.offset: r.reason for r in M.quote_rejects(log).collect()}
     assert rejects == {1: "bad_date", 2: "malformed", 3: "malformed"}
+
+
+def test_stream_progress_accounts_for_every_message(spark, tables):
+    from tickwise.plans import messages as PM
+    from tickwise.plans import streams as PS
+    report = PS.stream_progress_report(spark, tables, rows_per_segment=4000).collect()
+    assert len(report) >= 2
+    log = spark.read.schema(schemas.TOPIC).parquet(f"{tables}/quote_messages.parquet")
+    assert sum(r.input_rows for r in report) == log.count()
+    assert sum(r.output_rows for r in report) == PM.running_stats_log(spark, tables).count()
