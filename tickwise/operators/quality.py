@@ -1,6 +1,6 @@
 """Audits and cleaning of typed bars.
 
-Cleaning rules, applied in order (a row is judged by the first it fails):
+Cleaning rules, applied in order (a row is kept only if it passes all of them):
 
 1. ``incomplete``   a null in any column (unparsable dates and NaN are null)
 2. ``duplicate``    an extra copy of a complete row (one copy stays)
@@ -11,8 +11,8 @@ Cleaning rules, applied in order (a row is judged by the first it fails):
 6. ``close_outside`` close outside ``[low, high]``
 
 All audits, the clean table, the quarantine and the funnel are derived from
-one *graded* table: the distinct rows with their number of copies and their
-verdict. Building it is a single aggregation whose map-side partial counts
+one *graded* table: the distinct rows with their number of copies and the
+first rule each fails. Building it is a single aggregation whose map-side partial counts
 collapse repeated rows before the shuffle, so even a very large group of
 identical rows costs one row per task.
 """
@@ -53,24 +53,24 @@ def _in_range(c: str) -> Column:
 
 
 def grade_bars(bars: DataFrame) -> DataFrame:
-    """Distinct rows of ``bars`` with ``copies`` and ``verdict``.
+    """Distinct rows of ``bars`` with ``copies`` and ``failed_rule``.
 
-    ``verdict`` is the first rule the row itself fails, ignoring duplicates,
-    or null when the row is kept. ``volume_whole`` is the truncated volume.
+    ``failed_rule`` is the first rule the row itself fails, ignoring
+    duplicates, or null when the row is kept. ``volume_whole`` is the truncated volume.
     """
     grouped = bars.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    verdict = (F.when(~_complete(), F.lit("incomplete"))
+    failed_rule = (F.when(~_complete(), F.lit("incomplete"))
                .when(~_positive(), F.lit("non_positive"))
                .when(~_ordered(), F.lit("low_above_high"))
                .when(~_in_range("open"), F.lit("open_outside"))
                .when(~_in_range("close"), F.lit("close_outside")))
-    return grouped.select(*BAR_COLUMNS, "copies", verdict.alias("verdict"),
+    return grouped.select(*BAR_COLUMNS, "copies", failed_rule.alias("failed_rule"),
                           C.whole_volume("volume").alias("volume_whole"))
 
 
 def clean_from_graded(graded: DataFrame) -> DataFrame:
     """Kept rows, one per distinct complete row, volume as whole shares."""
-    return graded.filter(F.col("verdict").isNull()).select(
+    return graded.filter(F.col("failed_rule").isNull()).select(
         "ticker", "date", *PRICE_COLUMNS, F.col("volume_whole").alias("volume"))
 
 
@@ -84,17 +84,17 @@ def rejected_from_graded(graded: DataFrame) -> DataFrame:
 
     Incomplete rows are rejected copy by copy; of each group of equal
     complete rows all copies but one are ``duplicate`` and the remaining copy
-    carries its own verdict, if any. Values are shown as loaded.
+    carries the rule it fails, if any. Values are shown as loaded.
     """
-    incomplete = graded.filter(F.col("verdict") == "incomplete")
-    complete = graded.filter(F.col("verdict").isNull() | (F.col("verdict") != "incomplete"))
+    incomplete = graded.filter(F.col("failed_rule") == "incomplete")
+    complete = graded.filter(F.col("failed_rule").isNull() | (F.col("failed_rule") != "incomplete"))
     dupes = (complete.filter(F.col("copies") > 1)
              .select(*BAR_COLUMNS, (F.col("copies") - 1).alias("copies"),
                      F.lit("duplicate").alias("reason")))
-    singles = (complete.filter(F.col("verdict").isNotNull())
+    singles = (complete.filter(F.col("failed_rule").isNotNull())
                .select(*BAR_COLUMNS, F.lit(1).cast("long").alias("copies"),
-                       F.col("verdict").alias("reason")))
-    whole = incomplete.select(*BAR_COLUMNS, "copies", F.col("verdict").alias("reason"))
+                       F.col("failed_rule").alias("reason")))
+    whole = incomplete.select(*BAR_COLUMNS, "copies", F.col("failed_rule").alias("reason"))
     return expand_copies(whole.unionByName(dupes).unionByName(singles), "copies").drop("copies")
 
 
@@ -136,7 +136,7 @@ def ticker_quality(graded: DataFrame) -> DataFrame:
     Counts come from the graded table, so repeated rows count per copy; the
     kept and removed counts add up to the loaded rows.
     """
-    v, n = F.col("verdict"), F.col("copies")
+    v, n = F.col("failed_rule"), F.col("copies")
     complete = v.isNull() | (v != "incomplete")
     aggs = [F.sum(n).alias("loaded"), F.count_if(v.isNull()).alias("kept"),
             F.sum(F.when(v == "incomplete", n).otherwise(F.lit(0))).alias("incomplete"),
@@ -158,7 +158,7 @@ def null_counts(bars: DataFrame) -> DataFrame:
 
 
 def duplicate_count_from_graded(graded: DataFrame) -> DataFrame:
-    complete = graded.filter(F.col("verdict").isNull() | (F.col("verdict") != "incomplete"))
+    complete = graded.filter(F.col("failed_rule").isNull() | (F.col("failed_rule") != "incomplete"))
     return complete.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
@@ -192,7 +192,7 @@ def range_violations(bars: DataFrame) -> DataFrame:
 
 def funnel_counts(graded: DataFrame) -> DataFrame:
     """Rows left after each cleaning step, from the graded table (one scan)."""
-    v = F.col("verdict")
+    v = F.col("failed_rule")
     n = F.col("copies")
     complete = v.isNull() | (v != "incomplete")
 
@@ -218,7 +218,7 @@ def audit_summary(graded: DataFrame) -> DataFrame:
     """Every audit count of the loaded bars in one row, from one scan of the
     graded table: nulls per column, duplicates, fractional volumes,
     non-positive values per column, range violations and the funnel."""
-    v, n = F.col("verdict"), F.col("copies")
+    v, n = F.col("failed_rule"), F.col("copies")
     complete = v.isNull() | (v != "incomplete")
     positive = complete & _positive()
     ordered = positive & _ordered()
