@@ -64,3 +64,20 @@ def test_published_messages_keep_ticker_date_order(spark, tables):
     assert [r.seq for r in rows] == list(range(len(rows)))
     keys = [(r.key, json.loads(r.value)["Date"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_first_rows_equal_a_full_sort(spark):
+    import datetime as dt
+    from tickwise.schemas import SCALED_FEATURE_ROW
+    # Made-up feature rows: several bars per ticker and day, tickers of different lengths.
+    rows = [(dt.date(2020, 1, 1 + (i % 5)), float(i % 7), float(i), f"T{i % 4}", i % 2, 0.1, 1.0, 1.0, 0.0, 0.0,
+             i % 5, 1) for i in range(97)]
+    df = spark.createDataFrame(rows, SCALED_FEATURE_ROW)
+    cols = df.columns
+    order = M.publish_order(df)
+    expected = sorted((tuple(r[c] for c in order) for r in df.collect()))
+    for n in (1, 10, 24, 25, 26, 50, 97, 500):
+        got = M.first_rows(df, n).orderBy("seq").collect()
+        assert [r.seq for r in got] == list(range(min(n, 97)))
+        assert [tuple(r[c] for c in order) for r in got] == expected[:n]
+        assert got and set(got[0].asDict()) == {"seq", *cols}

@@ -126,13 +126,44 @@ def publish_order(rows: DataFrame) -> list[str]:
 def first_rows(rows: DataFrame, n: int = 50_000) -> DataFrame:
     """The first ``n`` rows in publish order with ``seq`` from 0.
 
-    The ordering is a bounded top-n (each partition keeps at most n rows),
-    and numbering runs over those n rows only.
+    ``rows`` are feature rows (ticker and date never null). A plain sorted
+    limit would merge up to n rows from every partition in one task; here
+    the cut-off is located from small counts instead: rows per ticker find
+    the ticker where the n-th row falls, that ticker's rows per day find the
+    day, and only the rows of that single ticker and day are ranked. The
+    selection (at most n rows) is then numbered.
     """
     order = publish_order(rows)
-    top = rows.orderBy(*order).limit(n)
+    t = F.col("ticker")
+    per_ticker = rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per ticker: a window over the ticker counts, not the rows.
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("ticker").rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    cut = (per_ticker.withColumn("_before", before).filter(F.col("_before") < n)
+           .agg(F.max_by(F.struct("ticker", "_before", "_n"), F.col("ticker")).alias("b")).first()["b"])
+    if cut is None:
+        selected = rows
+    elif cut["_before"] + cut["_n"] <= n:
+        selected = rows.filter(t <= F.lit(cut["ticker"]))
+    else:
+        ticker, taken = cut["ticker"], cut["_before"]
+        one = rows.filter(t == F.lit(ticker))
+        days = sorted((r["date"], r["n"]) for r in
+                      one.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect())
+        day, on_earlier_days = None, 0
+        for d, count in days:
+            if taken + on_earlier_days + count >= n:
+                day = d
+                break
+            on_earlier_days += count
+        d = F.col("date")
+        last_day = (one.filter(d == F.lit(day)).orderBy(*order)
+                    .limit(n - taken - on_earlier_days))
+        selected = (rows.filter(t < F.lit(ticker))
+                    .unionByName(one.filter(d < F.lit(day)))
+                    .unionByName(last_day))
     w = Window.orderBy(*order)
-    return top.select((F.row_number().over(w) - 1).cast("long").alias("seq"), *rows.columns)
+    return selected.select((F.row_number().over(w) - 1).cast("long").alias("seq"), *rows.columns)
 
 
 def decode_signals(log: DataFrame) -> DataFrame:
