@@ -34,7 +34,10 @@ def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
     import numpy as np
     import pandas as pd
 
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values("offset", kind="stable")
     if state.exists:
         n0, s0, mn0, mx0, last0, vn0, vs0 = state.get
     else:
@@ -51,12 +54,11 @@ def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
     vn = vn0 + np.cumsum(hv)
     vs = np.cumsum(np.concatenate([[vs0], np.where(hv, v, 0.0)]))[1:]
 
-    if len(pdf):
-        state.update((int(n[-1]), float(s[-1]),
-                      None if np.isinf(mn[-1]) else float(mn[-1]),
-                      None if np.isinf(mx[-1]) else float(mx[-1]),
-                      None if np.isnan(last[-1]) else float(last[-1]),
-                      int(vn[-1]), float(vs[-1])))
+    state.update((int(n[-1]), float(s[-1]),
+                  None if np.isinf(mn[-1]) else float(mn[-1]),
+                  None if np.isinf(mx[-1]) else float(mx[-1]),
+                  None if np.isnan(last[-1]) else float(last[-1]),
+                  int(vn[-1]), float(vs[-1])))
     warm = n >= min_points
     if not warm.any():
         return
