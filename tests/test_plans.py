@@ -81,3 +81,16 @@ def test_first_rows_equal_a_full_sort(spark):
         assert [r.seq for r in got] == list(range(min(n, 97)))
         assert [tuple(r[c] for c in order) for r in got] == expected[:n]
         assert got and set(got[0].asDict()) == {"seq", *cols}
+
+
+def test_oldest_messages_equal_a_full_sort(spark):
+    import datetime as dt
+    from tickwise import schemas
+    # Made-up log: unique, non-contiguous offsets in shuffled order.
+    offsets = [(i * 37) % 1009 * 3 + 5 for i in range(1009)]
+    log = spark.createDataFrame([(o, dt.datetime(2024, 1, 1), "{}") for o in offsets], schemas.TOPIC).repartition(7)
+    for n in (1, 10, 500, 1008, 1009, 5000):
+        for accuracy in (20, 10_000):
+            got = [r.offset for r in M.oldest(log, n, accuracy).orderBy("offset").collect()]
+            assert got == sorted(offsets)[:n]
+    assert M.oldest(log, None).count() == len(offsets)

@@ -182,6 +182,25 @@ def decode_signals(log: DataFrame) -> DataFrame:
     )
 
 
-def oldest(log: DataFrame, n: int | None = 5000) -> DataFrame:
-    """The first ``n`` messages by offset (all when ``n`` is None)."""
-    return log if n is None else log.orderBy("offset").limit(n)
+def oldest(log: DataFrame, n: int | None = 5000, accuracy: int = 10_000) -> DataFrame:
+    """The first ``n`` messages by offset (all when ``n`` is None).
+
+    Offsets are unique, so a quantile sketch of the offsets gives a bound
+    whose rank is at least n (the sketch's rank error is at most
+    total / accuracy, and the bound is taken that much further out).
+    Filtering on it, which also skips Parquet row groups by their offset
+    statistics, leaves a small set to rank instead of merging n rows from
+    every partition in one task.
+    """
+    if n is None:
+        return log
+    total = log.count()
+    if total <= n:
+        return log
+    p = min(1.0, n / total + 2.0 / accuracy)
+    bound = log.agg(F.percentile_approx("offset", p, accuracy)).first()[0]
+    head = log.filter(F.col("offset") <= F.lit(bound))
+    if head.count() < n:
+        # Never expected from the sketch's guarantee; stay exact regardless.
+        head = log
+    return head.orderBy("offset").limit(n)
