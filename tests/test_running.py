@@ -164,3 +164,13 @@ def test_stream_progress_accounts_for_every_message(spark, tables):
     log = spark.read.schema(schemas.TOPIC).parquet(f"{tables}/quote_messages.parquet")
     assert sum(r.input_rows for r in report) == log.count()
     assert sum(r.output_rows for r in report) == PM.running_stats_log(spark, tables).count()
+
+
+def test_fanout_streams_each_consume_the_whole_topic(spark, tables):
+    from tickwise.plans import messages as PM
+    from tickwise.plans import streams as PS
+    got = {r.stream: r for r in PS.stream_fanout(spark, tables, rows_per_segment=5000).collect()}
+    messages = spark.read.schema(schemas.TOPIC).parquet(f"{tables}/quote_messages.parquet").count()
+    assert got["running_stats"].consumed == messages == got["score_messages"].consumed
+    assert got["running_stats"].rows == PM.running_stats_log(spark, tables).count()
+    assert got["score_messages"].rows == PM.valid_scoring_messages(spark, tables).count()
