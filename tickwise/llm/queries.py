@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import byte_bpe, packing, secrets
+from tickwise.llm import byte_bpe, packing, secrets, sentence_pieces
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +22,11 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_bpe.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, checked by decoding them."""
+    return sentence_pieces.encode_texts(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold credentials."""
     return secrets.secret_digests(_table(spark, tables_dir, "documents"))
