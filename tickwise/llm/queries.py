@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, packing, secrets, sentence_pieces
+from tickwise.llm import byte_bpe, packing, secrets, sentence_pieces, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +36,13 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1,024."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all vectors."""
+    return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which vectors of a label nearly repeat others, and which one of each group to keep."""
+    return vector_dedup.link_vectors(_table(spark, tables_dir, "embeddings"))
