@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, packing, secrets, sentence_pieces, vector_dedup, vector_search
+from tickwise.llm import byte_bpe, packing, secrets, sentence_pieces, substring_dedup, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which vectors of a label nearly repeat others, and which one of each group to keep."""
     return vector_dedup.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 20 words from earlier ones."""
+    return substring_dedup.repeat_digests(_table(spark, tables_dir, "documents"))
