@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, packing, secrets, sentence_pieces, substring_dedup, vector_dedup, vector_search
+from tickwise.llm import byte_bpe, ngram_join, packing, secrets, sentence_pieces, substring_dedup, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats passages of 20 words from earlier ones."""
     return substring_dedup.repeat_digests(_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word sequences."""
+    return ngram_join.similar_documents(_table(spark, tables_dir, "documents"))
