@@ -44,11 +44,23 @@ class Bands:
         self.percent, self.spare, self.parts = percent, [], []
         for low, high in zip(self.first, self.first[1:]):
             sure = (100 - percent) * (high - 1) // percent + 1
-            empty = sure * exp(-low / sure)
-            self.spare.append(ceil(empty + 2 * sqrt(empty)) if empty > 0.3 else 0)
+            self.spare.append(self._spare(sure, low))
             self.parts.append(sure + self.spare[-1])
         self.first, self.spare, self.parts = (np.array(x) for x in (self.first, self.spare, self.parts))
 
+    @staticmethod
+    def _spare(sure: int, size: int) -> int:
+        """Spare parts that hardly any set of ``size`` elements leaves more of empty, themselves included."""
+        spare = 0
+        while True:
+            empty = (sure + spare) * exp(-size / (sure + spare))
+            needed = ceil(empty + 3 * sqrt(empty)) if empty > 0.3 else 0
+            if needed <= spare:
+                return spare
+            if needed > size:
+                raise ValueError("similarity too low for signatures")
+            spare = needed
+
     def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each set's own band, and whether it can also be the larger set of a pair of the band before."""
         own = np.searchsorted(self.first, sizes, "right") - 1

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, ngram_join, packing, secrets, sentence_pieces, substring_dedup, vector_dedup, vector_search
+from tickwise.llm import byte_bpe, ngram_join, packing, quality, secrets, sentence_pieces, substring_dedup, vector_dedup, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word sequences."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is accepted."""
+    rows = quality.assess(_table(spark, tables_dir, "documents").select("doc_id", "lang", "text"),
+                          _table(spark, tables_dir, "labels"))
+    return rows.select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_accepted").alias("accepted"))
