@@ -40,7 +40,9 @@ class Bands:
     def __init__(self, percent: int, largest: int):
         self.first = [1]
         while self.first[-1] <= largest:
-            self.first.append(max(self.first[-1] + 1, self.first[-1] * 3 // 2))
+            self.first.append(max(self.first[-1] + 1, -(-self.first[-1] * 13 // 10)))
+        if percent < 78:
+            raise ValueError("for sets less similar, signatures are too many and too short")
         self.percent, self.spare, self.parts = percent, [], []
         for low, high in zip(self.first, self.first[1:]):
             sure = (100 - percent) * (high - 1) // percent + 1
@@ -50,11 +52,14 @@ class Bands:
 
     @staticmethod
     def _spare(sure: int, size: int) -> int:
-        """Spare parts that hardly any set of ``size`` elements leaves more of empty, themselves included."""
+        """So many spare parts that few sets of ``size`` elements leave more parts empty.
+
+        Where less than one part is likely to be empty, none are spared.
+        """
         spare = 0
         while True:
-            empty = (sure + spare) * exp(-size / (sure + spare))
-            needed = ceil(empty + 3 * sqrt(empty)) if empty > 0.3 else 0
+            empty = (sure + spare) * exp(-size / (sure + spare)) if sure > 1 else 0
+            needed = ceil(empty + 2 * sqrt(empty)) if spare or empty > 0.9 else 0
             if needed <= spare:
                 return spare
             if needed > size:
