@@ -34,8 +34,15 @@ def decode(value: str | Column, schema: T.StructType) -> Column:
     """
     value = F.col(value) if isinstance(value, str) else value
     full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(value, full, {
+    # Read as the only element of an array, a value followed by anything else
+    # is not valid, or gives more than one element.
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(full), {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT,
         "allowNonNumericNumbers": "true",
+        "allowSingleQuotes": "false",
     })
+    bad = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], value.alias(CORRUPT))
+    # The one-element array binds the parser's result, so that it runs once.
+    return F.transform(F.array(parsed), lambda p: F.when(
+        (F.size(p) == 1) & p[0].isNotNull(), p[0]).otherwise(bad))[0]

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import fresh_dir
+
 _RID = "_tw_rid"
 _PART = "_tw_part"
 
@@ -49,6 +51,11 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
               .withColumn(_RID, F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper bits.
     ranged = ranged.withColumn(_PART, F.shiftright(F.col(_RID), 33))
+    # Rows and counts must come from one partitioning: planned twice, it may
+    # sample other bounds.
+    stored = fresh_dir(df.sparkSession, "numbered")
+    ranged.write.parquet(stored)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(stored)
     spans = ranged.groupBy(*keys, _PART).agg(
         F.count(F.lit(1)).alias("_tw_n"), F.min(_RID).alias("_tw_first"))
     w = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

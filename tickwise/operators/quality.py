@@ -38,7 +38,8 @@ def _complete() -> Column:
 
 
 def _positive() -> Column:
-    cond = C.whole_volume("volume") > 0
+    # A volume too large to count in whole shares is no volume.
+    cond = F.coalesce(C.whole_volume("volume") > 0, F.lit(False))
     for c in PRICE_COLUMNS:
         cond = cond & (F.col(c) > 0)
     return cond

@@ -70,7 +70,8 @@ def running_stats(quotes: DataFrame, min_points: int = MIN_POINTS,
     total = F.coalesce(F.col("b_sum"), F.lit(0.0)) + F.coalesce(F.col("l_sum"), F.lit(0.0))
     vn = F.col("b_vn") + F.col("l_vn")
     vsum = F.coalesce(F.col("b_vsum"), F.lit(0.0)) + F.coalesce(F.col("l_vsum"), F.lit(0.0))
-    avg_price = F.try_divide(total, n)
+    # Rounding in the sum must not carry the mean of constant prices past them.
+    avg_price = F.greatest(F.least("b_min", "l_min"), F.least(F.greatest("b_max", "l_max"), F.try_divide(total, n)))
     out = joined.select(
         "offset", "ticker", "date",
         avg_price.alias("avg_price"),

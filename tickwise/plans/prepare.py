@@ -59,6 +59,7 @@ def write_feature_csv(features: DataFrame, path: str) -> None:
     """Headed CSV with the wire column names and ``Date`` as ``YYYY-MM-DD``."""
     cols = [F.col(c).alias(schemas.FEATURE_WIRE_NAMES[c]) for c in schemas.FEATURE_ROW_COLUMNS]
     (features.select(*cols).write.mode("errorifexists")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("header", "true").option("dateFormat", "yyyy-MM-dd").csv(path))
 
 

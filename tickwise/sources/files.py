@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise import schemas
 from tickwise.functions import columns as C
@@ -69,13 +70,15 @@ def read_bar_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
 
     Returns the landed-row shape ``(file_path, date, open, high, low, close,
     adj_close, volume)`` with ``date`` still text; ``tickwise.sources.bars``
-    types it. Header names are not trusted: fields are read by position.
+    types it. A file whose header has other names, or another order, is an error.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (spark.read.schema(schemas.BAR_CSV)
+    named = T.StructType([T.StructField(n, f.dataType) for n, f in zip(schemas.BAR_CSV_NAMES, schemas.BAR_CSV)])
+    raw = (spark.read.schema(named)
+           .option("enforceSchema", "false")
            .option("header", "true")
            .option("mode", "PERMISSIVE")
            .option("nanValue", "NaN")
            .csv(paths))
     return raw.select(C.normalise_file_path(F.col("_metadata.file_path")).alias("file_path"),
-                      *schemas.BAR_CSV.fieldNames())
+                      *[F.col(n).alias(f) for n, f in zip(schemas.BAR_CSV_NAMES, schemas.BAR_CSV.fieldNames())])

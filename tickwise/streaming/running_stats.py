@@ -63,7 +63,7 @@ def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
     if not warm.any():
         return
     with np.errstate(divide="ignore", invalid="ignore"):
-        avg = s / n
+        avg = np.clip(s / n, mn, mx)
         avg_volume = np.where(vn > 0, vs / np.where(vn > 0, vn, 1), 0.0)
         trend = np.where(avg > 0, last / np.where(avg > 0, avg, 1.0), 1.0)
     out = pd.DataFrame({
