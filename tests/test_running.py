@@ -112,7 +112,7 @@ def test_stream_equals_replay_across_batches_and_a_restart(spark, tables):
     cut = log.agg(F.percentile_approx("offset", 0.6)).first()[0]
     topic = _topic(spark, log.filter(F.col("offset") <= cut), 3)
     run = fresh_dir(spark, "test-stats")
-    args = (spark, topic, f"{run}/stats", f"{run}/topic", f"{run}/checkpoint")
+    args = (topics.stream_topic(spark, topic), f"{run}/stats", f"{run}/topic", f"{run}/checkpoint")
     SQ.run_to_end(SQ.stats_query(*args))
     # Later messages arrive; the query restarts from its checkpoint.
     topics.publish_log(log.filter(F.col("offset") > cut), topic, 10 ** 9)
@@ -129,7 +129,7 @@ def test_decode_stream_loses_and_repeats_nothing_across_a_restart(spark, tables)
     cut = log.agg(F.percentile_approx("offset", 0.5)).first()[0]
     topic = _topic(spark, log.filter(F.col("offset") <= cut), 2)
     run = fresh_dir(spark, "test-decode")
-    args = (spark, topic, f"{run}/decoded", f"{run}/rejects", f"{run}/checkpoint")
+    args = (topics.stream_topic(spark, topic), f"{run}/decoded", f"{run}/rejects", f"{run}/checkpoint")
     SQ.run_to_end(SQ.decode_query(*args))
     topics.publish_log(log.filter(F.col("offset") > cut), topic, 10 ** 9)
     SQ.run_to_end(SQ.decode_query(*args))
@@ -174,3 +174,36 @@ def test_fanout_streams_each_consume_the_whole_topic(spark, tables):
     assert got["running_stats"].consumed == messages == got["score_messages"].consumed
     assert got["running_stats"].rows == PM.running_stats_log(spark, tables).count()
     assert got["score_messages"].rows == PM.valid_scoring_messages(spark, tables).count()
+
+
+def test_segments_follow_the_log_by_whole_seconds(spark, tables):
+    log = spark.read.schema(schemas.TOPIC).parquet(f"{tables}/quote_messages.parquet")
+    topic = _topic(spark, log, 6)
+    spans = (spark.read.parquet(topic).groupBy(F.unix_timestamp("_metadata.file_modification_time").alias("second"))
+             .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).orderBy("second").collect())
+    assert len(spans) >= 5 and all(a["last"] < b["first"] for a, b in zip(spans, spans[1:]))
+    assert spark.read.parquet(topic).count() == log.count()
+
+
+def test_latest_statistics_are_the_last_row_of_every_ticker(spark):
+    values = [message(t, p, v) for t, p, v in (("T", 10, 100), ("T", 11, None), ("U", 1, 1), ("T", 12, 300), ("T", 13, None),
+                                               ("T", 14, 200), ("T", None, 600), ("U", 2, 2))]
+    quotes = M.decode_quotes(log_df(spark, values))
+    (row,) = R.latest_stats(quotes).collect()
+    assert row.asDict() == R.running_stats(quotes).orderBy(F.desc("offset")).first().asDict()
+    assert (row.offset, row.avg_price, row.avg_volume, row.data_points) == (6, 12.0, 300.0, 5)
+
+
+def test_queries_take_any_stream_and_write_to_any_function(spark):
+    source, run = fresh_dir(spark, "test-own-stream"), fresh_dir(spark, "test-own-run")
+    log_df(spark, [message("T", 10 + i, 1) for i in range(6)] + ["no object"]).write.json(source)
+    stream = spark.readStream.schema(schemas.TOPIC).json(source)
+    seen = {}
+
+    def keep(name):
+        return lambda df, batch_id: seen.setdefault(name, []).extend(df.collect())
+    SQ.run_to_end(SQ.stats_query(stream, keep("stats"), keep("topic"), f"{run}/a"),
+                  SQ.decode_query(stream, keep("decoded"), keep("rejects"), f"{run}/b"))
+    assert sorted(r.offset for r in seen["stats"]) == [4, 5]
+    assert {(r.key, json.loads(r.value)["data_points"]) for r in seen["topic"]} == {("T", 5), ("T", 6)}
+    assert len(seen["decoded"]) == 6 and [r.offset for r in seen["rejects"]] == [6]

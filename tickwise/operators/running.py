@@ -96,12 +96,20 @@ def round_for_wire(stats: DataFrame) -> DataFrame:
     })
 
 
-def latest_per_ticker(stats: DataFrame) -> DataFrame:
-    """The most recent statistics row of every ticker (highest offset).
+def latest_stats(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """The last row that ``running_stats`` gives for every warm ticker.
 
-    A partial aggregate keeps one candidate row per ticker per task.
+    One aggregation by ticker: each task sends one partial row per ticker.
     """
-    cols = [c for c in stats.columns if c != "ticker"]
-    best = stats.groupBy("ticker").agg(F.max_by(F.struct(*cols), F.col("offset")).alias("s"))
-    return best.select("ticker", *[F.col(f"s.{c}").alias(c) for c in cols])
-
+    p, v, offset = F.col("adj_close"), F.col("volume"), F.col("offset")
+    totals = quotes.filter(has_ticker()).groupBy("ticker").agg(
+        F.max(offset).alias("offset"), F.max_by("date", offset).alias("date"),
+        F.count(p).alias("n"), F.sum(p).alias("total"), F.min(p).alias("min_price"), F.max(p).alias("max_price"),
+        F.max_by(p, F.when(p.isNotNull(), offset)).alias("last"),
+        F.coalesce(F.avg(v), F.lit(0.0)).alias("avg_volume"))
+    avg_price = F.greatest("min_price", F.least("max_price", F.try_divide("total", "n")))
+    return (totals.filter(F.col("n") >= min_points)
+            .withColumn("avg_price", avg_price)
+            .withColumn("trend", C.trend("last", F.col("avg_price")))
+            .select("ticker", "offset", "date", "avg_price", "min_price", "max_price", "avg_volume", "trend",
+                    C.trend_label("trend").alias("trend_label"), F.col("n").alias("data_points")))

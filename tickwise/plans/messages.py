@@ -52,7 +52,7 @@ def running_stats_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_ticker_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last running-statistics row of every warm ticker after replaying
     the whole raw topic: the state a monitor shows."""
-    return R.latest_per_ticker(running_stats_log(spark, tables_dir))
+    return R.latest_stats(decode_quote_messages(spark, tables_dir))
 
 
 def first_feature_rows(spark: SparkSession, tables_dir: str, n: int = PUBLISH_LIMIT) -> DataFrame:

@@ -12,7 +12,7 @@ cleaning and window plan.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +40,6 @@ class PreparedFeatures:
     bounds: DataFrame
     csv_path: str
     bounds_path: str
-    audits: dict[str, DataFrame] = field(default_factory=dict)
-
-
-def audits_of(graded: DataFrame, bars: DataFrame) -> dict[str, DataFrame]:
-    """The audit tables of the loaded bars (lazy)."""
-    return {
-        "null_counts": Q.null_counts(bars),
-        "duplicates": Q.duplicate_count_from_graded(graded),
-        "fractional": Q.fractional_count(bars),
-        "non_positive": Q.non_positive_counts(bars),
-        "range_violations": Q.range_violations(bars),
-        "funnel": Q.funnel_counts(graded),
-    }
 
 
 def write_feature_csv(features: DataFrame, path: str) -> None:
@@ -84,7 +71,8 @@ def prepare(spark: SparkSession, tables_dir: str, n_files: int = PB.LARGEST_FILE
     graded = Q.grade_bars(bars).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if report:
-            log.info("bar audits: %s", Q.audit_summary(graded).first().asDict())
+            for name, count in Q.audit_summary(graded).first().asDict().items():
+                log.info("%s: %s", name, count)
         largest = FE.largest_group(graded.groupBy("ticker").agg(F.sum("copies").alias("n")), "ticker",
                                    weight="n")
         unscaled_path = f"{run}/features"
@@ -92,14 +80,15 @@ def prepare(spark: SparkSession, tables_dir: str, n_files: int = PB.LARGEST_FILE
     finally:
         graded.unpersist()
     unscaled = spark.read.parquet(unscaled_path)
+    if report:
+        log.info("rows_features: %s", unscaled.count())
     bounds_path = f"{run}/scaler"
     SC.save_bounds(SC.fit_min_max(unscaled), bounds_path)
     bounds = SC.load_bounds(spark, bounds_path)
     scaled = SC.apply_min_max(unscaled, bounds)
     csv_path = f"{run}/dataset_csv"
     write_feature_csv(scaled, csv_path)
-    return PreparedFeatures(scaled, unscaled, bounds, csv_path, bounds_path,
-                            audits_of(Q.grade_bars(bars), bars))
+    return PreparedFeatures(scaled, unscaled, bounds, csv_path, bounds_path)
 
 
 def prepare_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 Both carry ``(offset, published_at, value)`` rows (plus ``key`` where a
 producer sets one). Kafka is the production transport; its Spark connector
 must be on the classpath. The file transport stores a topic as a folder of
-Parquet *segments*: each publish appends one segment holding a contiguous,
-sorted offset range. The file stream source picks up files in modification
-order, so reading a segment per micro-batch replays the log in offset order.
+Parquet *segments*, each a file with a contiguous, sorted offset range. The
+file stream source picks up files in modification order, which publishing
+sets, so reading a segment per micro-batch replays the log in offset order.
 """
 
 from __future__ import annotations
 
 import math
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,44 +22,34 @@ from tickwise import schemas
 DEFAULT_SEGMENT_ROWS = 1 << 20
 
 
-def publish_segment(df: DataFrame, topic_dir: str, order: str = "offset") -> None:
-    """Append ``df`` to the topic as one segment, sorted by ``order``.
-
-    A segment is written as a single file so that its rows keep their order
-    for readers; callers bound its size (see ``publish_log``).
-    """
-    df.repartition(1).sortWithinPartitions(order).write.mode("append").parquet(topic_dir)
-
-
-def segment_bounds(df: DataFrame, rows_per_segment: int, order: str = "offset") -> list:
-    """Offset cut points that split ``df`` into segments of about
-    ``rows_per_segment`` rows (approximate quantiles; one pass)."""
-    n = df.count()
-    k = max(1, math.ceil(n / rows_per_segment))
-    if k == 1:
-        return []
-    probs = [i / k for i in range(1, k)]
-    cuts = df.agg(F.percentile_approx(order, probs, 10_000)).first()[0]
-    return sorted(set(cuts))
-
-
 def publish_log(df: DataFrame, topic_dir: str, rows_per_segment: int = DEFAULT_SEGMENT_ROWS,
                 order: str = "offset") -> int:
-    """Publish a whole log in offset order, one bounded segment at a time.
+    """Append a whole log to the topic in ``order``, in segments of about ``rows_per_segment`` rows.
 
-    Returns the number of segments written.
+    One job range-partitions the log and writes every segment side by side
+    into a staging folder that readers skip. The segments then move into the
+    topic one after another, stamped a whole second apart and later than all
+    earlier ones, so a stream takes them up in log order also where storage
+    keeps only whole seconds. Returns the number of segments.
     """
-    cuts = segment_bounds(df, rows_per_segment, order)
-    edges = [None, *cuts, None]
-    o = F.col(order)
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (o > F.lit(lo))
-        if hi is not None:
-            cond = cond & (o <= F.lit(hi))
-        publish_segment(df.filter(cond), topic_dir, order)
-    return len(edges) - 1
+    spark = df.sparkSession
+    count = max(1, math.ceil(df.count() / rows_per_segment))
+    staging = f"{topic_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    df.repartitionByRange(count, order).sortWithinPartitions(order).write.parquet(staging)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = path(topic_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    latest = max((f.getModificationTime() for f in files.listStatus(folder) if f.isFile()), default=0)
+    stamp = max(latest, int(time.time() * 1000)) // 1000 * 1000
+    # Spark numbers the files by partition: part-00000-..., part-00001-...
+    names = sorted((f.getPath().getName() for f in files.listStatus(path(staging))
+                    if f.getPath().getName().startswith("part-")), key=lambda name: int(name.split("-")[1]))
+    for name in names:
+        stamp += 1000
+        files.setTimes(path(f"{staging}/{name}"), stamp, -1)
+        if not files.rename(path(f"{staging}/{name}"), path(f"{topic_dir}/{name}")):
+            raise OSError(f"segment {name} could not be moved into {topic_dir}")
+    return len(names)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@
 * ``scoring_query``   one prediction per scorable message (stateless) to a
                       table and to the predictions topic (rounded JSON)
 
+Each takes any stream with the topic's columns (``stream_topic`` or
+``stream_kafka`` of ``tickwise.sources.topics``) and writes to folders or to
+functions such as ``tickwise.streaming.sinks.kafka_topic``. Statistics need
+the messages of a ticker in offset order, as a log keyed by ticker keeps them.
+
 Each query has its own checkpoint, so several can read the same topic side
 by side and each resumes from its own position. ``available_now=True``
 processes everything published so far in bounded micro-batches and stops;
@@ -15,7 +20,7 @@ otherwise the query keeps polling every ``interval``.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,9 +29,8 @@ from tickwise.functions import json_codec as J
 from tickwise.operators import messages as M
 from tickwise.operators import model as ML
 from tickwise.operators.running import round_for_wire
-from tickwise.sources.topics import stream_topic
 from tickwise.streaming.running_stats import running_stats_stream
-from tickwise.streaming.sinks import fan_out
+from tickwise.streaming.sinks import Sink, fan_out
 
 
 def _start(df: DataFrame, write, checkpoint: str, name: str, available_now: bool,
@@ -45,22 +49,17 @@ def _as_json(df: DataFrame) -> DataFrame:
     return df.select(F.col("offset"), F.col("ticker").alias("key"), J.encode(cols).alias("value"))
 
 
-def decode_query(spark: SparkSession, topic_dir: str, decoded_dir: str, rejects_dir: str,
-                 checkpoint: str, segments_per_batch: int = 1, available_now: bool = True,
+def decode_query(log: DataFrame, decoded: Sink, rejects: Sink, checkpoint: str, available_now: bool = True,
                  interval: str = "10 seconds") -> StreamingQuery:
-    log = stream_topic(spark, topic_dir, segments_per_batch=segments_per_batch)
-    write = fan_out({decoded_dir: M.decode_quotes, rejects_dir: M.quote_rejects})
+    write = fan_out([(decoded, M.decode_quotes), (rejects, M.quote_rejects)])
     return _start(log, write, checkpoint, "decode_quotes", available_now, interval)
 
 
-def stats_query(spark: SparkSession, topic_dir: str, stats_dir: str, stats_topic_dir: str,
-                checkpoint: str, segments_per_batch: int = 1, available_now: bool = True,
+def stats_query(log: DataFrame, stats: Sink, stats_topic: Sink, checkpoint: str, available_now: bool = True,
                 interval: str = "10 seconds") -> StreamingQuery:
-    stats = running_stats_stream(M.decode_quotes(stream_topic(spark, topic_dir,
-                                                              segments_per_batch=segments_per_batch)))
-    write = fan_out({stats_dir: lambda b: b,
-                     stats_topic_dir: lambda b: _as_json(round_for_wire(b))})
-    return _start(stats, write, checkpoint, "running_stats", available_now, interval)
+    rows = running_stats_stream(M.decode_quotes(log))
+    write = fan_out([(stats, lambda b: b), (stats_topic, lambda b: _as_json(round_for_wire(b)))])
+    return _start(rows, write, checkpoint, "running_stats", available_now, interval)
 
 
 def predictions(model: PipelineModel, quotes: DataFrame) -> DataFrame:
@@ -73,16 +72,13 @@ def predictions(model: PipelineModel, quotes: DataFrame) -> DataFrame:
                          "signal", "probability")
 
 
-def scoring_query(spark: SparkSession, topic_dir: str, model_path: str, preds_dir: str,
-                  preds_topic_dir: str, checkpoint: str, segments_per_batch: int = 1,
+def scoring_query(log: DataFrame, model_path: str, preds: Sink, preds_topic: Sink, checkpoint: str,
                   available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     model = ML.load_model(model_path)  # loaded once, when the query starts
-    preds = predictions(model, M.decode_quotes(stream_topic(spark, topic_dir,
-                                                            segments_per_batch=segments_per_batch)))
+    rows = predictions(model, M.decode_quotes(log))
     rounded = {"probability": C.round_half_even("probability", 4)}
-    write = fan_out({preds_dir: lambda b: b,
-                     preds_topic_dir: lambda b: _as_json(b.withColumns(rounded))})
-    return _start(preds, write, checkpoint, "score_messages", available_now, interval)
+    write = fan_out([(preds, lambda b: b), (preds_topic, lambda b: _as_json(b.withColumns(rounded)))])
+    return _start(rows, write, checkpoint, "score_messages", available_now, interval)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
