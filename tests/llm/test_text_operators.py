@@ -158,6 +158,17 @@ def test_quality_keeps_trusted_prose_and_rejects_noise(spark):
     assert len(kept & set(range(200))) >= 190 and not kept & set(range(200, 902))
 
 
+def test_short_trusted_texts_do_not_let_long_junk_pass(spark):
+    draw = random.Random(3)
+    words = ["the", "river", "runs", "under", "old", "stone", "bridges", "and", "sings", "quietly", "again"]
+    prose = [" ".join(draw.choices(words, k=draw.choice([1, 2, 100, 200]))) for _ in range(600)]
+    junk = [" ".join([word] * 300) for word in ("the", "and", "old", "bridges", "quietly")]  # made up for the test
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(prose + junk)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in quality.accepted(docs, labels).collect()}
+    assert len(kept & set(range(400, 600))) >= 190 and not kept & set(range(600, 605))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, file = docs.where(F.lit(False)), tokenizer("byte_bpe_50k.json")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

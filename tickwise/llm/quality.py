@@ -4,8 +4,8 @@ Every text of the trusted documents is counted as sequences of four symbols:
 lower-case letters, and classes of all other bytes. The alphabet bounds the
 model's size whatever the corpus holds, so scoring looks counts up in place
 of joining them. A document is rejected when its perplexity lies outside what
-nearly all trusted documents of its language show: above it for noise, below
-it for text without variety.
+nearly all trusted documents of its language show at its length: above it for
+noise, below it for text without variety.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.session import fresh_dir
+
 ORDER, SYMBOLS = 4, 40
 
 
@@ -93,30 +95,53 @@ def _score(model, place: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "_perplexity"])
 
 
+def _bounds(known: DataFrame, tail: float) -> DataFrame:
+    """Per language, and for all together under a null one: the usual log-perplexity and the bounds of ``_deviation``."""
+    known = known.withColumn("_of", F.explode(F.array("_lang", F.lit(None).cast("string"))))
+    usual = known.groupBy("_of").agg(F.percentile_approx(F.log("_perplexity"), 0.5, 10_000).alias("_usual"))
+    return known.join(F.broadcast(usual.withColumnRenamed("_of", "_same")), F.col("_of").eqNullSafe(F.col("_same"))) \
+        .groupBy("_of", "_usual").agg(F.percentile_approx(_deviation("_usual"), [tail, 1 - tail], 10_000).alias("_bounds"))
+
+
+def _deviation(usual: str) -> Column:
+    """Distance from the usual log-perplexity in units that do not depend on the length.
+
+    A text's log-perplexity is a mean over its symbols, so it scatters with
+    the inverse root of their number.
+    """
+    return (F.log("_perplexity") - F.col(usual)) * F.sqrt("_size")
+
+
 def assess(docs: DataFrame, labels: DataFrame, tail: float = 0.002) -> DataFrame:
     """``docs`` with ``_perplexity`` and ``_accepted``.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``labels`` names trusted documents (``quality`` 1,
     ``toxic`` 0), of which ``tail`` may lie beyond either bound of their
-    language. Languages without trusted documents use the bounds of all.
-    Null and empty texts have no perplexity and are rejected.
+    language. The bounds are narrower the longer a text is. Languages without
+    trusted documents use the bounds of all. Null and empty texts have no
+    perplexity and are rejected.
     """
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "text-quality")
     trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("_trusted")).distinct()
     texts = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_trusted"), "left_semi")
-    model = docs.sparkSession.sparkContext.broadcast(train(texts.select("text")))
+    model = spark.sparkContext.broadcast(train(texts.select("text")))
 
     def scored(rows: DataFrame) -> DataFrame:
         schema = T.StructType([*rows.schema, T.StructField("_perplexity", T.DoubleType())])
-        return rows.mapInArrow(partial(_score, model, rows.columns.index("text")), schema)
-
-    known = scored(docs.select("doc_id", "lang", "text")).select("doc_id", F.coalesce("lang", F.lit("")).alias("_lang"), "_perplexity") \
-        .join(trusted, F.col("doc_id") == F.col("_trusted"), "left_semi")
-    bounds = F.percentile_approx("_perplexity", [tail, 1 - tail], 10_000).alias("_bounds")
-    every = known.agg(bounds).first()[0] or [0.0, float("inf")]
-    rows = scored(docs).withColumn("_lang", F.coalesce("lang", F.lit("")))
-    low, high = (F.coalesce(F.col("_bounds")[i], F.lit(every[i])) for i in (0, 1))
-    return rows.join(known.groupBy("_lang").agg(bounds), "_lang", "left") \
-        .withColumn("_accepted", F.coalesce(F.col("_perplexity").between(low, high), F.lit(False))).drop("_lang", "_bounds")
+        return rows.mapInArrow(partial(_score, model, rows.columns.index("text")), schema) \
+            .withColumn("_lang", F.coalesce("lang", F.lit(""))).withColumn("_size", F.octet_length("text"))
+
+    scored(docs.select("doc_id", "lang", "text")).where("_perplexity is not null") \
+        .join(trusted, F.col("doc_id") == F.col("_trusted"), "left_semi") \
+        .select("_lang", "_size", "_perplexity").write.parquet(f"{folder}/trusted")
+    _bounds(spark.read.parquet(f"{folder}/trusted"), tail).write.parquet(f"{folder}/bounds")
+    bounds = spark.read.parquet(f"{folder}/bounds")
+    every = bounds.where("_of is null").first() or {"_usual": 0.0, "_bounds": [float("-inf"), float("inf")]}
+    low, high = (F.coalesce(F.col("_bounds")[i], F.lit(every["_bounds"][i])) for i in (0, 1))
+    rows = scored(docs).join(F.broadcast(bounds), F.col("_lang") == F.col("_of"), "left") \
+        .withColumn("_usual", F.coalesce("_usual", F.lit(every["_usual"])))
+    return rows.withColumn("_accepted", F.coalesce(_deviation("_usual").between(low, high), F.lit(False))) \
+        .select(*docs.columns, "_perplexity", "_accepted")
 
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
