@@ -147,6 +147,14 @@ def test_events_fold_into_messages_that_read_back(spark):
     assert [r["rendered"][r["loss_start"]:r["loss_end"]] for r in rows if r["loss_start"]] == ["Good day"]
 
 
+def test_turns_without_a_conversation_id_get_a_digest(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(None, 0, "user", "Hi"), (None, 1, "assistant", "Good day"), (4, 0, "user", "Bye")],
+                                  "conv_id long, turn int, role string, text string")
+    found = {r["conv_id"]: r["n_turns"] for r in chat.chat_digests(chat.table_events(turns)).collect()}
+    assert found == {None: 2, 4: 1}
+
+
 def test_quality_keeps_trusted_prose_and_rejects_noise(spark):
     draw = random.Random(2)
     prose = lambda: " ".join(draw.choices(["the", "river", "runs", "under", "old", "stone", "bridges", "and", "sings."], k=80))

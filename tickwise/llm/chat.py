@@ -98,10 +98,10 @@ def _render(rows: Iterator[tuple], learned: str) -> Iterator[tuple]:
 
 
 def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-    key = None
+    key = start_of_rows = object()  # a conversation's id may be null
     for conv, _, rendered, start, end in rows:
-        if key is None or conv != key:
-            if key is not None:
+        if conv != key:
+            if key is not start_of_rows:
                 yield key, n_turns, turns.hexdigest(), n_loss, loss.hexdigest(), n_chars
             key, n_turns, n_loss, n_chars, turns, loss = conv, 0, 0, 0, hashlib.sha256(), hashlib.sha256()
         for role, text in read_turns(rendered):
@@ -112,7 +112,7 @@ def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:
             n_loss += len(text)
             loss.update(text.encode())
         n_chars += len(rendered)
-    if key is not None:
+    if key is not start_of_rows:
         yield key, n_turns, turns.hexdigest(), n_loss, loss.hexdigest(), n_chars
 
 
