@@ -177,6 +177,17 @@ def test_short_trusted_texts_do_not_let_long_junk_pass(spark):
     assert len(kept & set(range(400, 600))) >= 190 and not kept & set(range(600, 605))
 
 
+def test_letters_of_every_script_are_told_apart(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("αβγδεζηθι", k=draw.randint(2, 8))) for _ in range(12)]
+    prose = [" ".join(draw.choices(words, k=100)) for _ in range(300)]
+    junk = ["".join(c if c == " " else chr(ord(c) + 6) for c in t) for t in prose[:20]]  # made up: other letters of the script
+    docs = spark.createDataFrame([(i, t, "el") for i, t in enumerate(prose + junk)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(200)], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in quality.accepted(docs, labels).collect()}
+    assert len(kept & set(range(200, 300))) >= 90 and not kept & set(range(300, 320))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, file = docs.where(F.lit(False)), tokenizer("byte_bpe_50k.json")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -1,98 +1,171 @@
 """Tells well-formed text from junk with a Kneser-Ney language model.
 
-Every text of the trusted documents is counted as sequences of four symbols:
-lower-case letters, and classes of all other bytes. The alphabet bounds the
-model's size whatever the corpus holds, so scoring looks counts up in place
-of joining them. A document is rejected when its perplexity lies outside what
-nearly all trusted documents of its language show at its length: above it for
-noise, below it for text without variety.
+Every text of the trusted documents is counted as sequences of five
+characters. Documents are filed in blocks; a block asks once for each sequence
+it holds, so even the most frequent one is joined no more often than there are
+blocks, and the model may grow with the trusted text. A document is rejected
+when its perplexity lies outside what nearly all trusted documents of its
+language show at its length: above it for noise, below it for text without
+variety.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.session import fresh_dir
 
-ORDER, SYMBOLS = 4, 40
+ORDER = 5
 
 
-def _alphabet() -> np.ndarray:
-    """The symbol of every byte: a-z, one each for A-Z, digits, space, breaks, '.' and ',', other signs, and UTF-8 parts."""
-    symbol = np.full(256, 32, "i8")
-    symbol[ord("a"):ord("z") + 1] = np.arange(26)
-    symbol[ord("A"):ord("Z") + 1], symbol[ord("0"):ord("9") + 1] = 26, 27
-    for place, signs in enumerate((b" ", b"\t\n\r\x0b\x0c", b".", b",")):
-        symbol[list(signs)] = 28 + place
-    symbol[128:192], symbol[192:] = 33 + np.arange(64) % 6, 39
-    return symbol
+def _characters(text: str) -> np.ndarray:
+    """The code points; spaces stand before the text."""
+    return np.frombuffer((" " * (ORDER - 1) + text).encode("utf-32-le"), "u4")
 
 
-def _grams(text: bytes, alphabet: np.ndarray) -> np.ndarray:
-    """Codes of all symbol sequences; white space stands before the text."""
-    symbols = alphabet[np.frombuffer(b" " * (ORDER - 1) + text, "u1")]
-    codes = symbols[ORDER - 1:].copy()
-    for back in range(1, ORDER):
-        codes += symbols[ORDER - 1 - back:len(symbols) - back] * SYMBOLS ** back
+def _codes(characters: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of every sequence of ``ORDER`` characters."""
+    n = len(characters) - ORDER + 1
+    codes = np.zeros(n, "u8")
+    for at in range(ORDER):
+        codes ^= characters[at:at + n]
+        codes *= np.uint64(0x9E3779B97F4A7C15)
+        codes ^= codes >> np.uint64(29)
     return codes
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet, total = _alphabet(), np.zeros(SYMBOLS ** ORDER, "i8")
+def _batches_of(rows: Iterator[tuple], size: int = 1 << 22) -> Iterator[list[tuple]]:
+    """Rows that end in a text, in lists of about ``size`` characters."""
+    held, total = [], 0
+    for row in rows:
+        held.append(row)
+        total += len(row[-1])
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different sequences of a block and their number in trusted text, for rows (block, trusted, text).
+
+    A block's sequences may come in several rows, one for each few million characters.
+    """
+    by_block: dict[int, list] = {}
     for batch in batches:
-        for text in batch.column(0).to_pylist():
+        for block, trusted, text in zip(*(c.to_pylist() for c in batch.columns)):
             if text:
-                np.add.at(total, _grams(text.encode(), alphabet), 1)
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype("i4")), pa.array(total[found])], ["gram", "n"])
+                by_block.setdefault(block, []).append((trusted, text))
+    for block in list(by_block):
+        for rows in _batches_of(iter(by_block.pop(block)), 1 << 25):
+            parts = [_characters(text) for _, text in rows]
+            lengths = [len(p) - ORDER + 1 for p in parts]
+            found = pa.array(np.concatenate([_codes(p) for p in parts])).dictionary_encode()
+            place, n = found.indices.to_numpy(), len(found.dictionary)
+            counts = np.bincount(place[np.repeat([trusted for trusted, _ in rows], lengths)], minlength=n)
+            at = np.empty(n, "i8")  # any place of each sequence
+            at[place] = np.arange(len(place))
+            at += (ORDER - 1) * np.searchsorted(np.cumsum(lengths), at, "right")
+            joined = np.concatenate(parts)[at[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
+            grams = [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
+            for i in range(0, n, 100_000):
+                part = slice(i, i + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams[part]), block, "i4")), pa.array(grams[part], pa.string()),
+                                                  pa.array(counts[part].astype("i8"))], ["_block", "gram", "n"])
+
+
+def _discount(n: Column, of: list[int]) -> Column:
+    """Modified Kneser-Ney: what a count of 1, 2 or more gives to the lower order, by how many counts are 1 to 4."""
+    of = [max(1, x) for x in of]
+    share = of[0] / (of[0] + 2 * of[1])
+    one, two, more = (min(max(k - (k + 1) * share * of[k] / of[k - 1], 0.1), k) for k in (1, 2, 3))
+    return F.when(n == 0, 0.0).when(n == 1, float(one)).when(n == 2, float(two)).otherwise(float(more))
 
 
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney: discount by a count of 1, 2 or more, and give that share to the lower order."""
-    of = [max(1, int((counts == n).sum())) for n in range(1, 5)]
-    share = of[0] / (of[0] + 2 * of[1])
-    discount = np.clip([0, *(n - (n + 1) * share * of[n] / of[n - 1] for n in (1, 2, 3))], [0, .1, .1, .1], [0, 1, 2, 3])
-    taken = discount[np.minimum(counts, 3)]
-    total = counts.sum(axis=1, keepdims=True)
-    seen = np.maximum(total, 1)
-    rest = np.where(total > 0, taken.sum(axis=1, keepdims=True) / seen, 1.0)
-    return (counts - taken) / seen + rest * lower
-
-
-def fit(counts: np.ndarray) -> np.ndarray:
-    """Log-probabilities of each sequence's last symbol after the others, from the counts of all sequences."""
-    levels = [counts.reshape(-1, SYMBOLS)]
-    kinds = counts.reshape([SYMBOLS] * ORDER)
-    while kinds.ndim > 1:  # below the top, how many different symbols come before
-        kinds = (kinds > 0).sum(axis=0)
-        levels.append(kinds.reshape(-1, SYMBOLS))
-    found = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for level in reversed(levels):
-        found = _interpolate(level, np.tile(found, (max(1, len(level) // len(found)), 1)))
-    return np.log(found).astype("f4").ravel()
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """The model of all texts in the first column. At most ``SYMBOLS ** ORDER`` counts reach the driver."""
-    rows = texts.mapInArrow(_count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SYMBOLS ** ORDER, "i8")
-    counts[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-    return fit(counts)
-
-
-def _score(model, place: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet, known = _alphabet(), model.value
-    for batch in batches:
-        found = [float(np.exp(-known[_grams(t.encode(), alphabet)].mean(dtype="f8"))) if t else None
-                 for t in batch.column(place).to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "_perplexity"])
+def fit(counts: DataFrame, folder: str) -> DataFrame:
+    """``gram``, ``n`` and ``loss``: minus the log-probability of its last character after the others.
+
+    ``unseen`` is the loss without the text, if there is only one, that has the sequence.
+
+    ``counts`` has every ``gram`` that is asked for and its number ``n`` in trusted text, which may be 0.
+    """
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):  # below the top, how many different characters come before
+        levels.append(stored(levels[-1].groupBy(F.substring("gram", 2, order).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")),
+                             f"counts-{order}"))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        of = level.agg(F.count("*"), *(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+        n, total, rest = F.col("n"), F.col("total"), F.col("rest")
+        context = Window.partitionBy(F.substring("gram", 1, order - 1))
+        rows = level.select("gram", "n", F.sum("n").over(context).alias("total"), F.sum(_discount(n, of[1:])).over(context).alias("rest"))
+        base = F.lit(1 / max(1, of[0]))
+        rows = rows.withColumns({"below": base, "below_alone": base}) if lower is None else \
+            rows.join(lower.select(F.col("gram").alias("end"), F.col("p").alias("below"), F.col("alone").alias("below_alone")),
+                      F.substring("gram", 2, order - 1) == F.col("end"))
+
+        def chance(n: Column, total: Column, rest: Column, below: Column) -> Column:
+            return F.when(total > 0, (n - _discount(n, of[1:]) + rest * below) / total).otherwise(below)
+
+        # Without the only text that has the sequence, each lower order has one kind less.
+        left = F.lit(0) if order == ORDER else F.greatest(n - 1, F.lit(0))
+        alone = chance(left, total - n + left, rest - _discount(n, of[1:]) + _discount(left, of[1:]),
+                       F.when(left == 0, F.col("below_alone")).otherwise(F.col("below")))
+        lower = stored(rows.select("gram", "n", chance(n, total, rest, F.col("below")).alias("p"), alone.alias("alone")), f"model-{order}")
+    return lower.select("gram", "n", *((-F.log(c)).cast("float").alias(name) for c, name in (("p", "loss"), ("alone", "unseen"))))
+
+
+def _score(docs: pa.Table, model: pa.Table) -> pa.Table:
+    """The documents of one block with their perplexity.
+
+    What a trusted text alone holds counts as unseen there; else these
+    texts would look more regular than equally good ones.
+    """
+    grams = "".join(model["gram"].to_pylist())
+    codes = pa.array(_codes(np.frombuffer(grams.encode("utf-32-le"), "u4"))[::ORDER] if grams else np.zeros(0, "u8"))
+    times, loss, unseen = (model[c].to_numpy() for c in ("n", "loss", "unseen"))
+    found: list[float | None] = [None] * len(docs)
+    texts = ((row, known, text) for row, (known, text) in enumerate(zip(docs["_known"].to_pylist(), docs["text"].to_pylist())) if text)
+    for rows in _batches_of(texts):
+        parts = [_codes(_characters(text)) for _, _, text in rows]
+        lengths = np.array([len(p) for p in parts])
+        place = pc.index_in(pa.array(np.concatenate(parts)), value_set=codes).to_numpy()
+        losses = loss[place].astype("f8")
+        own = np.flatnonzero(np.repeat([known for _, known, _ in rows], lengths))
+        if len(own):
+            pair = pa.array(np.repeat(np.arange(len(rows)), lengths)[own] * len(codes) + place[own]).dictionary_encode().indices.to_numpy()
+            alone = own[np.bincount(pair)[pair] >= times[place[own]]]
+            losses[alone] = unseen[place[alone]]
+        means = np.add.reduceat(losses, np.cumsum(lengths) - lengths) / lengths
+        for (row, _, _), mean in zip(rows, means):
+            found[row] = float(np.exp(mean))
+    return docs.drop_columns(["_block"]).append_column("_perplexity", pa.array(found, pa.float64()))
+
+
+def score(docs: DataFrame, folder: str, block: int = 24 << 20) -> DataFrame:
+    """``docs`` with ``_perplexity`` under a model of those that are ``_known``; blocks have about ``block`` bytes of text."""
+    spark = docs.sparkSession
+    blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block
+    placed = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+    placed.select("_block", "_known", "text").repartition(blocks, "_block") \
+        .mapInArrow(_ask, "_block int, gram string, n bigint").write.parquet(f"{folder}/asked")
+    asked = spark.read.parquet(f"{folder}/asked")
+    asked.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    model = asked.select("_block", "gram").distinct().join(fit(spark.read.parquet(f"{folder}/counts"), folder), "gram")
+    schema = T.StructType([*docs.schema, T.StructField("_perplexity", T.DoubleType())])
+    return placed.groupBy("_block").cogroup(model.groupBy("_block")).applyInArrow(_score, schema)
 
 
 def _bounds(known: DataFrame, tail: float) -> DataFrame:
@@ -123,22 +196,17 @@ def assess(docs: DataFrame, labels: DataFrame, tail: float = 0.002) -> DataFrame
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "text-quality")
     trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("_trusted")).distinct()
-    texts = docs.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_trusted"), "left_semi")
-    model = spark.sparkContext.broadcast(train(texts.select("text")))
-
-    def scored(rows: DataFrame) -> DataFrame:
-        schema = T.StructType([*rows.schema, T.StructField("_perplexity", T.DoubleType())])
-        return rows.mapInArrow(partial(_score, model, rows.columns.index("text")), schema) \
-            .withColumn("_lang", F.coalesce("lang", F.lit(""))).withColumn("_size", F.octet_length("text"))
-
-    scored(docs.select("doc_id", "lang", "text")).where("_perplexity is not null") \
-        .join(trusted, F.col("doc_id") == F.col("_trusted"), "left_semi") \
-        .select("_lang", "_size", "_perplexity").write.parquet(f"{folder}/trusted")
-    _bounds(spark.read.parquet(f"{folder}/trusted"), tail).write.parquet(f"{folder}/bounds")
+    marked = docs.join(trusted, F.col("doc_id") == F.col("_trusted"), "left") \
+        .select(*docs.columns, F.col("_trusted").isNotNull().alias("_known"))
+    score(marked, folder).write.option("compression", "zstd").parquet(f"{folder}/scored")
+    rows = spark.read.parquet(f"{folder}/scored") \
+        .withColumn("_lang", F.coalesce("lang", F.lit(""))).withColumn("_size", F.length("text"))
+    known = rows.where("_known and _perplexity is not null").select("_lang", "_size", "_perplexity")
+    _bounds(known, tail).write.parquet(f"{folder}/bounds")
     bounds = spark.read.parquet(f"{folder}/bounds")
     every = bounds.where("_of is null").first() or {"_usual": 0.0, "_bounds": [float("-inf"), float("inf")]}
     low, high = (F.coalesce(F.col("_bounds")[i], F.lit(every["_bounds"][i])) for i in (0, 1))
-    rows = scored(docs).join(F.broadcast(bounds), F.col("_lang") == F.col("_of"), "left") \
+    rows = rows.join(F.broadcast(bounds), F.col("_lang") == F.col("_of"), "left") \
         .withColumn("_usual", F.coalesce("_usual", F.lit(every["_usual"])))
     return rows.withColumn("_accepted", F.coalesce(_deviation("_usual").between(low, high), F.lit(False))) \
         .select(*docs.columns, "_perplexity", "_accepted")
