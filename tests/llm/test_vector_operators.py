@@ -50,6 +50,13 @@ def test_links_equal_brute_force(table):
         assert all(r["n_links"] <= len(links.get(i, ())) and r["kept"] == (r["component_id"] == i) for i, r in found.items())
 
 
+def test_vectors_of_every_length_take_part(spark):
+    rows = [(i, [1.0, 2.0, 3.0], 1) for i in range(3)] + [(i, [2.0, 1.0], 1) for i in (10, 11)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert {(r["query_id"], r["vec_id"]) for r in vector_search.nearest(df, F.col("vec_id") == 10).collect()} == {(10, 11)}
+    assert {r["vec_id"]: r["n_links"] for r in vector_dedup.link_vectors(df).collect()} == {0: 2, 1: 2, 2: 2, 10: 1, 11: 1}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(i, 7) for i in range(8, 60)] + [(3, 3), (None, 4)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -9,7 +9,7 @@ points are fitted on a bounded sample, but every vector is filed and compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil, log2
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.vectors import finite, matrix, usual_length
+from tickwise.llm.vectors import finite, lengths, matrix
 from tickwise.session import fresh_dir
 
 
@@ -112,25 +112,36 @@ def link_vectors(embeddings: DataFrame, least_cosine: float = 0.98, leaf_size: i
     ``embeddings`` has ``vec_id`` (unique), ``embedding`` and ``label``. Returns
     one row per vector: ``n_links``, ``component_id`` (the smallest id reachable
     by links) and ``kept`` (whether that is its own). Vectors without a label,
-    null or zero vectors, those with null or non-finite components and those
-    of an unusual length have no links. Equal vectors are compared once.
+    null or zero vectors and those with null or non-finite components have no
+    links; the others are compared with those of their length. Equal vectors are compared once.
 
     Trees are as deep as the largest label needs for leaves of about
     ``leaf_size``, as far as ``sample`` vectors can place the splits. Leaves of
     more than ``crowded`` vectors are compared in blocks by several tasks.
     """
+    present, size = lengths(embeddings, "embedding"), F.size("embedding")
+    others = embeddings.where(~F.coalesce(size.isin(present), F.lit(False)))
+    return reduce(DataFrame.unionAll, [_link(embeddings.where(size == n), least_cosine, leaf_size, trees, spill, sample, crowded, seed)
+                                       for n in present], _unlinked(others))
+
+
+def _unlinked(rows: DataFrame) -> DataFrame:
+    return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+
+
+def _link(embeddings: DataFrame, least_cosine: float, leaf_size: int, trees: int, spill: float, sample: int, crowded: int,
+          seed: int) -> DataFrame:
+    """``link_vectors`` for vectors of one length."""
     spark, folder = embeddings.sparkSession, fresh_dir(embeddings.sparkSession, "vector-links")
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), "label")
-    length = usual_length(rows, "vector")
-    usable = rows.where(finite(F.col("vector")) & (F.size("vector") == length) & F.col("label").isNotNull()
+    usable = rows.where(finite(F.col("vector")) & F.col("label").isNotNull()
                         & F.exists("vector", lambda x: x != 0))
     usable.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")) \
         .write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     largest = distinct.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     if not largest[0]:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
+        return _unlinked(rows)
     share = min(1.0, 1.2 * sample / largest[1])
     known = matrix(distinct.select("vector").sample(share, seed).limit(sample).toArrow().column("vector"))
     depth = max(0, min(ceil(log2(largest[0] / leaf_size)), int(log2(max(1, len(known)) / 16))))

@@ -9,7 +9,7 @@ the worst k-th score among the node's queries; so the result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.vectors import finite, matrix, usual_length
+from tickwise.llm.vectors import finite, lengths, matrix
 from tickwise.session import fresh_dir
 
 NONE = -(1 << 62)  # below every score
@@ -141,14 +141,20 @@ def nearest(embeddings: DataFrame, asked: Column, k: int = 5, sample: int = 2000
 
     ``embeddings`` has ``vec_id`` (unique) and ``embedding``; ``asked`` selects the rows
     that are queries. Scores are inner products of components in whole steps
-    of 1/256. Null vectors, those with null or non-finite components and those
-    of an unusual length take no part. ``sample`` bounds the rows that place the
+    of 1/256. Null vectors and those with null or non-finite components take
+    no part; the others are compared with those of their length. ``sample`` bounds the rows that place the
     coarse ``centers`` and give every query a first k-th score; ``block`` bounds
     the rows that one task searches.
     """
+    return reduce(DataFrame.unionAll, [_nearest(embeddings.where(F.size("embedding") == n), asked, k, sample, centers, block)
+                                       for n in lengths(embeddings, "embedding") or [0]])
+
+
+def _nearest(embeddings: DataFrame, asked: Column, k: int, sample: int, centers: int, block: int) -> DataFrame:
+    """``nearest`` for vectors of one length."""
     spark, folder = embeddings.sparkSession, fresh_dir(embeddings.sparkSession, "vector-search")
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), F.coalesce(asked, F.lit(False)).alias("asked"))
-    rows = rows.where(finite(F.col("vector")) & (F.size("vector") == usual_length(rows, "vector")))
+    rows = rows.where(finite(F.col("vector")))
     first = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
     if not len(first):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")

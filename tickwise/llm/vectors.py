@@ -14,10 +14,9 @@ def finite(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~bad, F.lit(False))
 
 
-def usual_length(df: DataFrame, vector: str) -> int:
-    """The most common vector length, the smaller on a tie; 0 without vectors."""
-    row = df.where(finite(F.col(vector))).groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return row["n"] if row else 0
+def lengths(df: DataFrame, vector: str) -> list[int]:
+    """The different lengths of the finite vectors; only vectors of one length can be compared."""
+    return sorted(r["n"] for r in df.where(finite(F.col(vector))).select(F.size(vector).alias("n")).distinct().collect())
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
