@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, ngram_join, packing, quality, secrets, sentence_pieces, substring_dedup, vector_dedup, vector_search
+from tickwise.llm import (byte_bpe, divergence, ngram_join, packing, quality, rank_bpe, secrets, sentence_pieces, substring_dedup,
+                          vector_dedup, vector_search)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,18 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = quality.assess(_table(spark, tables_dir, "documents").select("doc_id", "lang", "text"),
                           _table(spark, tables_dir, "labels"))
     return rows.select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_accepted").alias("accepted"))
+
+
+def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    file = _tokenizer("byte_bpe_50k.tiktoken")
+    encoded = rank_bpe.encode_texts(_table(spark, tables_dir, "documents"), file).drop("starts")
+    return rank_bpe.decode_ids(encoded, file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that set each one off."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"))
