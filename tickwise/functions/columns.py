@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A wire date: YYYY-MM-DD with an optional time part after a space or 'T'.
-WIRE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+# A wire date: YYYY-MM-DD with an optional time of day after a space or 'T', and nothing else.
+WIRE_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?\z"
 
 
 def col(c: str | Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+END = "_end_of_value"
 
 
 def encode(columns: dict[str, Column]) -> Column:
@@ -33,16 +34,20 @@ def decode(value: str | Column, schema: T.StructType) -> Column:
     do not have the declared types) keeps its text in ``_corrupt_record``.
     """
     value = F.col(value) if isinstance(value, str) else value
-    full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
-    # Read as the only element of an array, a value followed by anything else
-    # is not valid, or gives more than one element.
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(full), {
+    full = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType()), T.StructField(END, T.StringType())])
+    # The parser ignores what follows a complete value. Read as the first of two
+    # array elements, a value with anything behind it leaves no second one, or
+    # more; the second holds a number that the value cannot know.
+    end = F.xxhash64(value).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{END}":"'), end, F.lit('"}]')), T.ArrayType(full), {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT,
         "allowNonNumericNumbers": "true",
         "allowSingleQuotes": "false",
     })
-    bad = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], value.alias(CORRUPT))
+    names = [*schema.fieldNames(), CORRUPT]
+    bad = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+                   F.coalesce(value, F.lit("")).alias(CORRUPT))
     # The one-element array binds the parser's result, so that it runs once.
     return F.transform(F.array(parsed), lambda p: F.when(
-        (F.size(p) == 1) & p[0].isNotNull(), p[0]).otherwise(bad))[0]
+        (F.size(p) == 2) & p[0].isNotNull() & (p[1][END] == end), F.struct(*[p[0][n].alias(n) for n in names])).otherwise(bad))[0]

@@ -4,7 +4,7 @@
 # A payload is readable when it is one complete JSON object.
 READABLE = "CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
 
-_WIRE_DATE = r"'^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$'"
+_WIRE_DATE = r"'\A\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?\z'"
 
 
 def _date(expr: str) -> str:
