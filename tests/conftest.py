@@ -19,18 +19,18 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (SparkSession.builder.master("local[8]")
+    builder = (SparkSession.builder.master("local[8]")
                .appName("tickwise-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.driver.memory", "8g")
-               .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
+               .config("spark.driver.memory", "8g"))
+    session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):  # it can only be set for a new session
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -194,7 +194,7 @@ def test_one_pass_audit_summary_equals_the_audit_tables(spark):
 def test_union_by_name_keeps_repeats_and_fills_missing_columns(spark):
     a = bars_df(spark, flat("A", [1.0, 1.0]))
     b = bars_df(spark, flat("B", [2.0])).drop("adj_close")
-    got = B.union_all([a, b]).orderBy("ticker").collect()
+    got = FS.union_all([a, b]).orderBy("ticker").collect()
     assert [(r.ticker, r.adj_close) for r in got] == [("A", 1.0), ("A", 1.0), ("B", None)]
 
 

@@ -15,7 +15,7 @@ is computed inside one bucket and no task holds more than a bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import columns as C
@@ -100,8 +100,8 @@ def _target():
     return F.coalesce((F.col("_next_price") > F.col("adj_close")).cast("int"), F.lit(0))
 
 
-def features_from_windows(win: DataFrame) -> DataFrame:
-    """Feature rows from bars with window columns; warm-up rows are dropped."""
+def features_from_windows(win: DataFrame, keep: list[Column] | None = None) -> DataFrame:
+    """Feature rows from bars with window columns; warm-up rows are dropped. ``keep`` adds columns that are never null."""
     ma5, ma20 = F.col("_ma5"), F.col("_ma20")
     cols = {
         "date": F.col("date"),
@@ -117,7 +117,7 @@ def features_from_windows(win: DataFrame) -> DataFrame:
         "day_of_week": F.weekday("date").cast("int"),
         "month": F.month("date").cast("int"),
     }
-    out = win.select(*[cols[c].alias(c) for c in FEATURE_ROW_COLUMNS])
+    out = win.select(*[cols[c].alias(c) for c in FEATURE_ROW_COLUMNS], *(keep or []))
     return out.dropna(how="any")
 
 
@@ -131,3 +131,12 @@ def build_features(clean: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_P
     ticker's first 19 rows lack a 20-row mean and are dropped.
     """
     return features_from_windows(per_ticker_windows(clean, max_rows_per_task, largest=largest))
+
+
+def latest_features(clean: DataFrame, max_rows_per_task: int = DEFAULT_MAX_ROWS_PER_TASK,
+                    largest: int | None = None) -> DataFrame:
+    """The last row of ``build_features`` for every ticker, in the order of its bars."""
+    place = F.struct(*BAR_ORDER).alias("_place")
+    rows = features_from_windows(per_ticker_windows(clean, max_rows_per_task, largest=largest), keep=[place])
+    return rows.groupBy("ticker").agg(F.max(F.struct("_place", *FEATURE_ROW_COLUMNS)).alias("_last")) \
+        .select(*[F.col("_last")[c].alias(c) for c in FEATURE_ROW_COLUMNS])

@@ -68,6 +68,25 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
             .drop(_RID, _PART, "_tw_before", "_tw_first"))
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum up to and including the row, within its ``keys`` group.
+
+    Rows are unique by ``keys`` and ``order``. A group is spread over range
+    partitions, as in ``sequence_within``: each adds up its own rows and the
+    totals of the partitions before it.
+    """
+    keys, n = list(keys), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = fresh_dir(df.sparkSession, "ranges")
+    df.repartitionByRange(n, *keys, *order).withColumn(_PART, F.spark_partition_id()).write.parquet(stored)
+    ranged = df.sparkSession.read.parquet(stored)
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy(*keys, _PART).agg(*[F.sum(v).alias(f"_tw_{v}") for v in values]).select(
+        *keys, _PART, *[F.coalesce(F.sum(f"_tw_{v}").over(earlier), F.lit(0)).alias(f"_tw_{v}") for v in values])
+    own = Window.partitionBy(*keys, _PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumns({v: F.sum(v).over(own) for v in values}).join(before, [*keys, _PART])
+            .withColumns({v: F.col(v) + F.col(f"_tw_{v}") for v in values}).select(*df.columns))
+
+
 def expand_copies(df: DataFrame, copies: str, chunk: int = 1 << 16) -> DataFrame:
     """Emit each row ``copies`` times (rows with 0 copies vanish).
 

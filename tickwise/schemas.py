@@ -86,7 +86,7 @@ RAW_BAR = T.StructType(
     ]
 )
 
-# CSV schema of one bar file (header names are ignored; fields are positional).
+# CSV schema of one bar file; its header has the names of BAR_CSV_NAMES.
 BAR_CSV = T.StructType(
     [T.StructField("date", T.StringType())]
     + [T.StructField(c, T.DoubleType()) for c in VALUE_COLUMNS]
@@ -200,3 +200,15 @@ PREDICTION = T.StructType(
         T.StructField("probability", T.DoubleType()),
     ]
 )
+
+# A ticker's current signal.
+CURRENT_SIGNAL = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("adj_close", T.DoubleType()),
+        T.StructField("signal", T.StringType()),
+        T.StructField("probability", T.DoubleType()),
+    ]
+)

@@ -43,16 +43,6 @@ def bars_of_files(rows: DataFrame, paths: DataFrame) -> DataFrame:
     return rows.join(chosen, "file_path", "left_semi")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack bar frames by column name, keeping repeats; a column missing
-    from one frame reads as null there. One scan of many files is preferred
-    when their headers agree (see ``read_bar_csv``)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Persist a table as Parquet (used for the typed bars and quarantines)."""
     df.write.mode(mode).parquet(path)

@@ -38,6 +38,15 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.csv",
                     F.col("modificationTime").alias("modified_at")))
 
 
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack bar frames by column name, keeping repeats; a column missing
+    from one frame reads as null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def main_bar_files(listing: DataFrame, folder: str = DEFAULT_FOLDER,
                    suffix: str = ".csv") -> DataFrame:
     """Main files of a listing: directly in ``folder`` and ending in ``suffix``.
@@ -65,20 +74,54 @@ def largest_files(files: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def _landed(raw: DataFrame) -> DataFrame:
+    """Rows of a headed scan in the landed shape; a column that the header lacks is null."""
+    types = dict(zip(schemas.BAR_CSV_NAMES, schemas.BAR_CSV))
+    return raw.select(C.normalise_file_path(F.col("_metadata.file_path")).alias("file_path"),
+                      *[F.col(n).alias(f.name) for n, f in types.items() if n in raw.columns])
+
+
+def _scan(spark: SparkSession, paths: list[str], names: Sequence[str]) -> DataFrame:
+    """A headed scan of files whose header is ``names``, in that order; another header is an error."""
+    types = dict(zip(schemas.BAR_CSV_NAMES, schemas.BAR_CSV))
+    named = T.StructType([T.StructField(n, types[n].dataType if n in types else T.StringType()) for n in names])
+    return (spark.read.schema(named)
+            .option("enforceSchema", "false")
+            .option("header", "true")
+            .option("mode", "PERMISSIVE")
+            .option("nanValue", "NaN")
+            .csv(paths))
+
+
 def read_bar_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Scan headed daily-bar CSV files with a declared schema.
 
     Returns the landed-row shape ``(file_path, date, open, high, low, close,
     adj_close, volume)`` with ``date`` still text; ``tickwise.sources.bars``
-    types it. A file whose header has other names, or another order, is an error.
+    types it. A file whose header has other names, or another order, is an
+    error; ``read_mixed_bar_csv`` reads those.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    named = T.StructType([T.StructField(n, f.dataType) for n, f in zip(schemas.BAR_CSV_NAMES, schemas.BAR_CSV)])
-    raw = (spark.read.schema(named)
-           .option("enforceSchema", "false")
-           .option("header", "true")
-           .option("mode", "PERMISSIVE")
-           .option("nanValue", "NaN")
-           .csv(paths))
-    return raw.select(C.normalise_file_path(F.col("_metadata.file_path")).alias("file_path"),
-                      *[F.col(n).alias(f) for n, f in zip(schemas.BAR_CSV_NAMES, schemas.BAR_CSV.fieldNames())])
+    return _landed(_scan(spark, [paths] if isinstance(paths, str) else list(paths), schemas.BAR_CSV_NAMES))
+
+
+def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """``(file, header)``: the first line of every file that has one."""
+    at = F.monotonically_increasing_id()  # ascends within a file's first block
+    lines = (spark.read.option("pathGlobFilter", glob).text(folder)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+             .filter("start = 0").withColumn("at", at))
+    return lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+
+
+def read_mixed_bar_csv(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Landed rows of a folder of bar files, each read by its own header.
+
+    Headers may list their columns in any order, lack some, which are then
+    null, or have others, which are ignored. Files are grouped by header:
+    one scan each, stacked by column name. The driver holds the names of the files, as for any scan.
+    """
+    decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    groups = (file_headers(spark, folder, glob).groupBy("header").agg(F.collect_list(decoded).alias("files"))
+              .orderBy("header").collect())
+    empty = spark.createDataFrame([], schemas.RAW_BAR)
+    return union_all([empty, *(_landed(_scan(spark, g["files"], [n.strip('"') for n in g["header"].split(",")])) for g in groups)])

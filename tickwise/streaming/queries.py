@@ -1,8 +1,9 @@
-"""The streaming jobs over the raw quote topic.
+"""The streaming jobs over the raw quote topic and the predictions topic.
 
 * ``decode_query``    typed messages to a table, unreadable ones to a quarantine
 * ``stats_query``     running per-ticker statistics (stateful) to a table and
                       to the statistics topic (rounded JSON)
+* ``current_query``   every ticker's current signal, from the predictions topic
 * ``scoring_query``   one prediction per scorable message (stateless) to a
                       table and to the predictions topic (rounded JSON)
 
@@ -29,6 +30,7 @@ from tickwise.functions import json_codec as J
 from tickwise.operators import messages as M
 from tickwise.operators import model as ML
 from tickwise.operators.running import round_for_wire
+from tickwise.streaming.current_signals import keep_current
 from tickwise.streaming.running_stats import running_stats_stream
 from tickwise.streaming.sinks import Sink, fan_out
 
@@ -81,6 +83,12 @@ def scoring_query(log: DataFrame, model_path: str, preds: Sink, preds_topic: Sin
     return _start(rows, write, checkpoint, "score_messages", available_now, interval)
 
 
+def current_query(log: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                  interval: str = "10 seconds") -> StreamingQuery:
+    """Keep ``table`` (see ``read_current`` of ``tickwise.streaming.current_signals``) up to date with the predictions topic."""
+    return _start(M.decode_signals(log), keep_current(table), checkpoint, "current_signals", available_now, interval)
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for available-now queries to finish; re-raise a query failure."""
     for q in queries:
