@@ -124,6 +124,23 @@ def test_stream_equals_replay_across_batches_and_a_restart(spark, tables):
     assert published.count() == replayed.count()
 
 
+# Their mean is 2, the last price, so the trend is exactly 1; plain sums of them depend on the order.
+EVEN = [2.9, 3.0, 2.3, 1.7, 1.7, 2.5, 3.0, 2.2, 0.6, 1.7, 0.4, 2.0]
+
+
+@pytest.mark.parametrize("large", [[], [3e12, 0.1, 2e12]])
+def test_no_division_of_a_log_changes_a_label(spark, large):
+    log = log_df(spark, [message("T", p, v) for p, v in zip(EVEN + large, [*EVEN[::-1], *large])])
+    found = [R.running_stats(M.decode_quotes(log), chunk_offsets=n) for n in (1, 7, 1000)]
+    for segments in (1, 5):
+        run = fresh_dir(spark, "test-even")
+        SQ.run_to_end(SQ.stats_query(topics.stream_topic(spark, _topic(spark, log, segments)), f"{run}/stats", f"{run}/topic", f"{run}/checkpoint"))
+        found.append(read_output(spark, f"{run}/stats", schemas.RUNNING_STATS))
+    rows = [df.orderBy("offset").collect() for df in found]
+    assert all(r == rows[0] for r in rows[1:])
+    assert (rows[0][7]["avg_price"], rows[0][7]["trend"], rows[0][7]["trend_label"]) == (2.0, 1.0, "DOWN")
+
+
 def test_decode_stream_loses_and_repeats_nothing_across_a_restart(spark, tables):
     log = spark.read.schema(schemas.TOPIC).parquet(f"{tables}/quote_messages.parquet")
     cut = log.agg(F.percentile_approx("offset", 0.5)).first()[0]

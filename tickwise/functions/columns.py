@@ -100,6 +100,27 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(col(num), col(den))
 
 
+# Amounts below this are summed exactly: 18 decimals, and 20 digits for the sum.
+EXACT_BELOW = 1e9
+
+
+def exact_part(c: str | Column) -> Column:
+    """A number as a decimal, whose sums are the same in any order; null if it is too large."""
+    c = col(c)
+    return F.when(F.abs(c) < EXACT_BELOW, c.cast("decimal(38,18)"))
+
+
+def large_part(c: str | Column) -> Column:
+    """The number itself if ``exact_part`` leaves it out."""
+    c = col(c)
+    return F.when(F.abs(c) >= EXACT_BELOW, c)
+
+
+def sum_of_parts(exact: str | Column, large: str | Column) -> Column:
+    """The sum of numbers from the sums of their two parts; 0 without any."""
+    return F.coalesce(col(exact).cast("double"), F.lit(0.0)) + F.coalesce(col(large), F.lit(0.0))
+
+
 def trend(last_price: str | Column, avg_price: str | Column) -> Column:
     """Last price over the mean price; 1.0 when the mean is not above 0."""
     avg = col(avg_price)

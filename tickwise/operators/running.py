@@ -12,11 +12,14 @@ offsets (offsets are unique, so a chunk holds at most that many rows),
 running aggregates are computed inside each ``(ticker, chunk)``, chunk
 totals are accumulated per ticker over chunks (a much smaller table), and
 each row adds the totals of the chunks before its own.
+
+Sums are decimal, so neither chunks nor micro-batches change a mean, and with
+it a trend label, by the order in which prices are added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import columns as C
@@ -40,36 +43,31 @@ def running_stats(quotes: DataFrame, min_points: int = MIN_POINTS,
     local = Window.partitionBy("ticker", "chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns({
         "l_n": F.count(p).over(local),
-        "l_sum": F.sum(p).over(local),
+        "l_sum": F.sum(C.exact_part(p)).over(local),
+        "l_large": F.sum(C.large_part(p)).over(local),
         "l_min": F.min(p).over(local),
         "l_max": F.max(p).over(local),
         "l_last": F.last(p, ignorenulls=True).over(local),
         "l_vn": F.count(v).over(local),
-        "l_vsum": F.sum(v).over(local),
+        "l_vsum": F.sum(C.exact_part(v)).over(local),
+        "l_vlarge": F.sum(C.large_part(v)).over(local),
     })
     # A chunk's totals are the running values at its last message; taking
     # them from the windowed rows reuses their exchange (the log is read and
     # decoded once).
-    last = F.max_by(F.struct("l_n", "l_sum", "l_min", "l_max", "l_last", "l_vn", "l_vsum"), F.col("offset"))
-    totals = rows.groupBy("ticker", "chunk").agg(last.alias("t")).select(
-        "ticker", "chunk", F.col("t.l_n").alias("c_n"), F.col("t.l_sum").alias("c_sum"),
-        F.col("t.l_min").alias("c_min"), F.col("t.l_max").alias("c_max"), F.col("t.l_last").alias("c_last"),
-        F.col("t.l_vn").alias("c_vn"), F.col("t.l_vsum").alias("c_vsum"))
+    running = ["n", "sum", "large", "min", "max", "last", "vn", "vsum", "vlarge"]
+    last = F.max_by(F.struct(*[f"l_{c}" for c in running]), F.col("offset"))
+    totals = rows.groupBy("ticker", "chunk").agg(last.alias("t")).select("ticker", "chunk", *[F.col(f"t.l_{c}").alias(c) for c in running])
     before = Window.partitionBy("ticker").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select(
-        "ticker", "chunk",
-        F.coalesce(F.sum("c_n").over(before), F.lit(0)).alias("b_n"),
-        F.sum("c_sum").over(before).alias("b_sum"),
-        F.min("c_min").over(before).alias("b_min"),
-        F.max("c_max").over(before).alias("b_max"),
-        F.last("c_last", ignorenulls=True).over(before).alias("b_last"),
-        F.coalesce(F.sum("c_vn").over(before), F.lit(0)).alias("b_vn"),
-        F.sum("c_vsum").over(before).alias("b_vsum"))
+    merged = {"min": F.min, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}
+    prefix = totals.select("ticker", "chunk", *[merged.get(c, F.sum)(F.col(c)).over(before).alias(f"b_{c}") for c in running])
     joined = rows.join(prefix, ["ticker", "chunk"])
-    n = F.col("b_n") + F.col("l_n")
-    total = F.coalesce(F.col("b_sum"), F.lit(0.0)) + F.coalesce(F.col("l_sum"), F.lit(0.0))
-    vn = F.col("b_vn") + F.col("l_vn")
-    vsum = F.coalesce(F.col("b_vsum"), F.lit(0.0)) + F.coalesce(F.col("l_vsum"), F.lit(0.0))
+
+    def both(c: str, kind: str) -> Column:  # a digit less than the widest decimal leaves room for the sum
+        return F.coalesce(F.col(f"b_{c}"), F.lit(0)).cast(kind) + F.coalesce(F.col(f"l_{c}"), F.lit(0)).cast(kind)
+
+    n, vn = both("n", "long"), both("vn", "long")
+    total, vsum = (C.sum_of_parts(both(f"{c}sum", "decimal(37,18)"), both(f"{c}large", "double")) for c in ("", "v"))
     # Rounding in the sum must not carry the mean of constant prices past them.
     avg_price = F.greatest(F.least("b_min", "l_min"), F.least(F.greatest("b_max", "l_max"), F.try_divide(total, n)))
     out = joined.select(
@@ -104,9 +102,9 @@ def latest_stats(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     p, v, offset = F.col("adj_close"), F.col("volume"), F.col("offset")
     totals = quotes.filter(has_ticker()).groupBy("ticker").agg(
         F.max(offset).alias("offset"), F.max_by("date", offset).alias("date"),
-        F.count(p).alias("n"), F.sum(p).alias("total"), F.min(p).alias("min_price"), F.max(p).alias("max_price"),
+        F.count(p).alias("n"), C.sum_of_parts(F.sum(C.exact_part(p)), F.sum(C.large_part(p))).alias("total"), F.min(p).alias("min_price"), F.max(p).alias("max_price"),
         F.max_by(p, F.when(p.isNotNull(), offset)).alias("last"),
-        F.coalesce(F.avg(v), F.lit(0.0)).alias("avg_volume"))
+        F.coalesce(F.try_divide(C.sum_of_parts(F.sum(C.exact_part(v)), F.sum(C.large_part(v))), F.count(v)), F.lit(0.0)).alias("avg_volume"))
     avg_price = F.greatest("min_price", F.least("max_price", F.try_divide("total", "n")))
     return (totals.filter(F.col("n") >= min_points)
             .withColumn("avg_price", avg_price)

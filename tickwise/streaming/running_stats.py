@@ -1,7 +1,7 @@
 """Running per-ticker statistics as a stateful stream.
 
 State per ticker is a fixed-size record (price count, sum, minimum,
-maximum, last price, volume count and sum), kept in the checkpointed state
+maximum, last price, volume count and sum, the sums in decimals), kept in the checkpointed state
 store, so memory does not grow with a ticker's history and a restart
 resumes with state intact. Within a micro-batch a ticker's messages are
 sorted by offset before they update the state, and one output row is
@@ -22,11 +22,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise import schemas
+from tickwise.functions import columns as C
 from tickwise.operators.messages import has_ticker
 from tickwise.operators.running import MIN_POINTS
 
-STATE_SCHEMA = ("n long, psum double, pmin double, pmax double, plast double, "
-                "vn long, vsum double")
+# Sums are kept as text: whole numbers of 10 ** -18, and the sum of amounts too large for those.
+STATE_SCHEMA = ("n long, psum string, plarge double, pmin double, pmax double, plast double, "
+                "vn long, vsum string, vlarge double")
+_UNITS = 10 ** 18
+
+
+def _sums(exact, large, start: int, start_large: float):
+    """Running sums of decimals and of large numbers, and their last values to go on from."""
+    import itertools
+
+    import numpy as np
+
+    units = [0 if x is None else int(x.scaleb(18)) for x in exact]
+    whole = list(itertools.accumulate(units, initial=start))
+    rest = np.cumsum(np.concatenate([[start_large], np.nan_to_num(large.to_numpy(dtype="float64"))]))
+    # Division of whole numbers is rounded once, as the conversion of a decimal is.
+    return np.array([x / _UNITS for x in whole[1:]]) + rest[1:], whole[-1], float(rest[-1])
 
 
 def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
@@ -39,26 +55,25 @@ def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
         return
     pdf = pd.concat(frames, ignore_index=True).sort_values("offset", kind="stable")
     if state.exists:
-        n0, s0, mn0, mx0, last0, vn0, vs0 = state.get
+        n0, s0, sl0, mn0, mx0, last0, vn0, vs0, vl0 = state.get
     else:
-        n0, s0, mn0, mx0, last0, vn0, vs0 = 0, 0.0, None, None, None, 0, 0.0
+        n0, s0, sl0, mn0, mx0, last0, vn0, vs0, vl0 = 0, "0", 0.0, None, None, None, 0, "0", 0.0
     p = pd.to_numeric(pdf["adj_close"], errors="coerce").to_numpy(dtype="float64")
     v = pd.to_numeric(pdf["volume"], errors="coerce").to_numpy(dtype="float64")
     hp, hv = ~np.isnan(p), ~np.isnan(v)
-    # Sums continue the earlier running sum left to right.
     n = n0 + np.cumsum(hp)
-    s = np.cumsum(np.concatenate([[s0], np.where(hp, p, 0.0)]))[1:]
+    s, s1, sl1 = _sums(pdf["price_exact"], pdf["price_large"], int(s0), sl0)
     mn = np.fmin.accumulate(np.concatenate([[np.inf if mn0 is None else mn0], np.where(hp, p, np.inf)]))[1:]
     mx = np.fmax.accumulate(np.concatenate([[-np.inf if mx0 is None else mx0], np.where(hp, p, -np.inf)]))[1:]
     last = pd.Series(np.concatenate([[np.nan if last0 is None else last0], p])).ffill().to_numpy()[1:]
     vn = vn0 + np.cumsum(hv)
-    vs = np.cumsum(np.concatenate([[vs0], np.where(hv, v, 0.0)]))[1:]
+    vs, vs1, vl1 = _sums(pdf["volume_exact"], pdf["volume_large"], int(vs0), vl0)
 
-    state.update((int(n[-1]), float(s[-1]),
+    state.update((int(n[-1]), str(s1), sl1,
                   None if np.isinf(mn[-1]) else float(mn[-1]),
                   None if np.isinf(mx[-1]) else float(mx[-1]),
                   None if np.isnan(last[-1]) else float(last[-1]),
-                  int(vn[-1]), float(vs[-1])))
+                  int(vn[-1]), str(vs1), vl1))
     warm = n >= min_points
     if not warm.any():
         return
@@ -87,7 +102,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def running_stats_stream(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Statistics rows from a stream of decoded quotes (append mode)."""
     rows = quotes.filter(has_ticker()).select("offset", "ticker", "date",
-                                              F.col("adj_close"), F.col("volume"))
+                                              F.col("adj_close"), F.col("volume"),
+                                              C.exact_part("adj_close").alias("price_exact"), C.large_part("adj_close").alias("price_large"),
+                                              C.exact_part("volume").alias("volume_exact"), C.large_part("volume").alias("volume_large"))
     return rows.groupBy("ticker").applyInPandasWithState(
         functools.partial(update_ticker, min_points=min_points),
         outputStructType=schemas.RUNNING_STATS,
