@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -140,3 +142,27 @@ def test_exact_quartiles_equal_linear_interpolation(spark, xs, accuracy):
     got = S.exact_quartiles(df, ["a", "b"], accuracy=accuracy)
     for c, vals in (("a", [float(x) for x in xs]), ("b", [float(x % 7) for x in xs])):
         assert got[c] == pytest.approx(list(np.quantile(vals, [0.25, 0.75])))
+
+
+def test_brackets_narrow_until_few_values_are_fetched(spark):
+    """Far more values than may be fetched, among them one that fills a third of the column."""
+    draw = random.Random(3)
+    xs = [draw.gauss(0, 1) for _ in range(40_000)] + [0.5] * 20_000
+    df = spark.createDataFrame([(x, -x) for x in xs], "a double, b double")
+    got = S.exact_quartiles(df, ["a", "b"], probs=(0.0, 0.1, 0.25, 0.7, 1.0), accuracy=100, most=40)
+    for column, values in (("a", xs), ("b", [-x for x in xs])):
+        assert got[column] == pytest.approx(np.quantile(values, [0.0, 0.1, 0.25, 0.7, 1.0]).tolist(), rel=1e-12)
+
+
+def test_correlations_use_the_rows_that_have_both_values(spark):
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(3000, 3)) + 1e6  # far from 0 compared with the spread
+    x[:, 1] += x[:, 0]
+    x[draw.random(x.shape) < 0.2] = np.nan
+    df = spark.createDataFrame([[None if np.isnan(v) else float(v) for v in row] for row in x], "a double, b double, c double").repartition(5)
+    got = {(r.a, r.b): r.r for r in S.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    for i, a in enumerate("abc"):
+        for j, b in enumerate("abc"):
+            both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+            assert got[a, b] == pytest.approx(np.corrcoef(x[both, i], x[both, j])[0, 1], abs=1e-9)
+    assert S.correlation_matrix(df.limit(0), ["a", "b"]).count() == 0

@@ -8,13 +8,15 @@ instead of one pass per column.
 
 from __future__ import annotations
 
-import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.ordering import sequence_within
+from tickwise.functions import columns as C
 
 
 def class_balance(df: DataFrame, col: str = "target", digits: int = 2) -> DataFrame:
@@ -70,34 +72,58 @@ def records_per_year(df: DataFrame, date_col: str = "date") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")).orderBy("year"))
 
 
+def _co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a task's rows say about every pair of columns: rows with both, means and centred sums of products.
+
+    Row i, column j of each matrix is about column i where column j is present too.
+    """
+    n = mean = squares = products = None
+    for batch in batches:
+        x = np.column_stack([c.to_numpy(zero_copy_only=False).astype("f8") for c in batch.columns])
+        there = ~np.isnan(x)
+        known = there.astype("f8")
+        middle = np.where(there, x, 0).sum(axis=0) / np.maximum(known.sum(axis=0), 1)
+        x = np.where(there, x - middle, 0)
+        m = known.T @ known
+        off = (x.T @ known) / np.maximum(m, 1)
+        new = m, middle[:, None] + off, (x * x).T @ known - m * off * off, x.T @ x - m * off * off.T
+        if n is None:
+            n, mean, squares, products = new
+            continue
+        total = np.maximum(n + m, 1)
+        apart = np.where((n > 0) & (m > 0), new[1] - mean, 0)
+        squares = squares + new[2] + apart * apart * n * m / total
+        products = products + new[3] + apart * apart.T * n * m / total
+        mean = (mean * n + new[1] * m) / total
+        n = n + m
+    if n is not None:
+        i, j = np.triu_indices(len(n))
+        columns = {"i": i.astype("i4"), "j": j.astype("i4"), "n": n[i, j], "x": mean[i, j], "y": mean[j, i],
+                   "xx": squares[i, j], "yy": squares[j, i], "xy": products[i, j]}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation for every ordered pair of ``cols`` (long format).
 
     Each pair uses the rows where both values are present; r is null with
-    fewer than two such rows or zero variance. Every row is spread into one
-    (pair, x, y) row per unordered pair and aggregated by pair, so the
-    partial aggregates leave each task as one row per pair; r(a, b) and
-    r(b, a) are the same computed number.
+    fewer than two such rows or zero variance. One pass: every task sums up
+    its rows in matrices over all columns and sends one row per pair; these are
+    merged about the common means. r(a, b) and r(b, a) are the same computed number.
     """
-    pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    spread = []
-    for k, (i, j) in enumerate(pairs):
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        spread.append(F.struct(F.lit(k).alias("k"), F.when(both, a).alias("x"), F.when(both, b).alias("y")))
-    long = df.select(F.explode(F.array(*spread)).alias("p")).select("p.k", "p.x", "p.y")
-    r = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
+    moments = df.select(*[C.nan_to_null(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)]) \
+        .mapInArrow(_co_moments, "i int, j int, n double, x double, y double, xx double, yy double, xy double")
+    pair = Window.partitionBy("i", "j")  # one row per task
+    dx, dy = (F.col(c) - F.try_divide(F.sum(F.col(c) * F.col("n")).over(pair), F.sum("n").over(pair)) for c in ("x", "y"))
+    merged = moments.withColumns({"dx": dx, "dy": dy}).groupBy("i", "j").agg(
+        F.sum("n").alias("n"), *[F.sum(F.col(a + b) + F.col("n") * F.col(f"d{a}") * F.col(f"d{b}")).alias(a + b) for a, b in ("xx", "yy", "xy")])
+    r = F.when(F.col("n") > 1, F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy")))
     # least/greatest skip nulls, so clip only a defined r.
-    clipped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-    per_pair = long.groupBy("k").agg(clipped.alias("r"))
-    first = F.array(*[F.lit(cols[i]) for i, _ in pairs])
-    second = F.array(*[F.lit(cols[j]) for _, j in pairs])
-    a_name = F.element_at(first, F.col("k") + 1)
-    b_name = F.element_at(second, F.col("k") + 1)
-    one = F.struct(a_name.alias("a"), b_name.alias("b"), F.col("r"))
-    flipped = F.struct(b_name.alias("a"), a_name.alias("b"), F.col("r"))
-    both_orders = F.when(a_name == b_name, F.array(one)).otherwise(F.array(one, flipped))
-    return per_pair.select(F.explode(both_orders).alias("p")).select("p.a", "p.b", "p.r")
+    r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    name = lambda c: F.element_at(F.array(*map(F.lit, cols)), F.col(c) + 1)
+    one = F.struct(name("i").alias("a"), name("j").alias("b"), F.col("r"))
+    flipped = F.struct(name("j").alias("a"), name("i").alias("b"), F.col("r"))
+    return merged.withColumn("r", r).select(F.inline(F.when(F.col("i") == F.col("j"), F.array(one)).otherwise(F.array(one, flipped))))
 
 
 def target_correlations(matrix: DataFrame, label: str = "target") -> DataFrame:
@@ -118,122 +144,69 @@ def column_ranges(df: DataFrame, cols: list[str], key: str = "column") -> DataFr
     return one.select(F.explode(F.array(*rows)).alias("p")).select(f"p.{key}", "p.min", "p.max")
 
 
-def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    rows = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]
-    return (df.select(F.explode(F.array(*rows)).alias("p")).select("p.column", "p.value")
-            .filter(F.col("value").isNotNull()))
-
-
-def _merge_spans(spans: list[tuple]) -> list[tuple]:
-    """Merge overlapping (lo, hi) value spans; None stands for an open end."""
-    out: list[list] = []
-    for lo, hi in sorted(spans, key=lambda s: -math.inf if s[0] is None else s[0]):
-        if out and (out[-1][1] is None or lo is None or lo <= out[-1][1]):
-            prev = out[-1][1]
-            out[-1][1] = None if prev is None or hi is None else max(prev, hi)
-        else:
-            out.append([lo, hi])
-    return [tuple(x) for x in out]
+def _tally(v: Column, low: float | None, high: float | None, listed: bool) -> Column:
+    """Values below ``low``, at it, between the two and at ``high`` (None is no bound), and those between in order."""
+    between = (F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high)
+    return F.struct(*[F.count_if(c).alias(name) for name, c in (
+        ("below", v < F.lit(low)), ("at_low", v == F.lit(low)), ("between", v.isNotNull() & between), ("at_high", v == F.lit(high)))],
+        (F.sort_array(F.collect_list(F.when(between, v))) if listed else F.lit(None)).alias("values"))
 
 
 def exact_quartiles(df: DataFrame, cols: list[str], probs: tuple[float, ...] = (0.25, 0.75),
-                    accuracy: int = 10_000) -> dict:
-    """Exact linear-interpolation quantiles per column, in two passes.
-
-    Pass one counts each column and sketches quantiles just below and just
-    above every target; the sketch's rank error (at most n / accuracy)
-    guarantees that the exact values lie between those two. Pass two counts
-    the values below each bracket and the distinct values inside it (about
-    4n / accuracy rows), from which the exact ranks are read. Nothing is
-    sorted and no task buffers a column. If a bracket ever misses, the
-    column falls back to ranking all its values across range partitions.
-    Returns ``{column: [q for each prob]}``.
+                    accuracy: int = 10_000, most: int = 10_000) -> dict:
+    """Exact linear-interpolation quantiles per column, from brackets that narrow pass by pass.
+
+    A sketch of bounded rank error gives a value on either side of each
+    target; the next pass counts the values below, at and between the two. If
+    at most ``most`` can lie between, they are fetched and the rank is read
+    off; else the bracket is sketched in turn, which leaves about a
+    thousandth of it. The driver never gets more than ``most`` values per
+    target, whatever the size of the table, and nothing is sorted as a whole.
+    Returns ``{column: [q for each prob]}``, with None for a column without values.
     """
-    values = _long_values(df, cols)
-    eps = 2.0 / accuracy
-    edges = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-eps, eps)})
-    sketch = values.groupBy("column").agg(F.count(F.lit(1)).alias("n"),
-                                          F.percentile_approx("value", edges, accuracy).alias("q"))
-    info = {r["column"]: (r["n"], dict(zip(edges, r["q"]))) for r in sketch.collect()}
-    brackets: dict[str, list[tuple[float, float]]] = {}
-    for c, (n, q) in info.items():
-        spans = []
-        for p in probs:
-            lo = q[min(max(p - eps, 0.0), 1.0)] if p - eps > 0 else None
-            hi = q[min(max(p + eps, 0.0), 1.0)] if p + eps < 1 else None
-            spans.append((lo, hi))
-        merged = _merge_spans(spans)
-        brackets[c] = merged
-    # Region of a value: 2k for the gap before bracket k, 2k + 1 inside it.
-    v = F.col("value")
-    region = None
-    for c, spans in brackets.items():
-        expr = None
-        for k, (lo, hi) in enumerate(spans):
-            below = F.lit(False) if lo is None else v < F.lit(lo)
-            within = F.lit(True) if hi is None else v <= F.lit(hi)
-            expr = (F.when(below, F.lit(2 * k)) if expr is None else expr.when(below, F.lit(2 * k)))
-            expr = expr.when(within, F.lit(2 * k + 1))
-        expr = expr.otherwise(F.lit(2 * len(spans)))
-        region = (F.when(F.col("column") == c, expr) if region is None
-                  else region.when(F.col("column") == c, expr))
-    if region is None:
-        return {c: [None] * len(probs) for c in cols}
-    keyed = values.withColumn("region", region)
-    inside = (F.col("region") % 2) == 1
-    counts = (keyed.groupBy("column", "region", F.when(inside, v).alias("value"))
-              .agg(F.count(F.lit(1)).alias("n")).collect())
+    v = [F.col(c).cast("double") for c in cols]
+    counts = df.agg(*[F.count(x) for x in v]).first()
+    found: dict[tuple, float] = {}
+    # Per target the ranks to find, the open interval that holds them, and how many values come before it and lie in it.
+    targets = {(i, p): ({math.floor(p * (n - 1)), math.ceil(p * (n - 1))}, None, None, 0, n)
+               for i, n in enumerate(counts) if n for p in probs}
+    slack = 2 / accuracy
+    while targets:
+        wide = {key: t for key, t in targets.items() if t[4] > most}
+        brackets = {key: t[1:3] for key, t in targets.items()}
+        if wide:
+            sketches = []
+            for (i, _), (ranks, low, high, before, size) in wide.items():
+                inside = (F.lit(True) if low is None else v[i] > low) & (F.lit(True) if high is None else v[i] < high)
+                ends = [max(0.0, (min(ranks) - before) / size - slack), min(1.0, (max(ranks) - before + 1) / size + slack)]
+                sketches.append(F.percentile_approx(F.when(inside, v[i]), ends, accuracy))
+            brackets |= dict(zip(wide, df.agg(*sketches).first()))
+        listed = {key for key, t in targets.items() if key not in wide or t[4] * (2 * slack + 2 / accuracy) + 2 <= most}
+        tallies = df.agg(*[_tally(v[key[0]], *brackets[key], key in listed) for key in targets]).first()
+        left = {}
+        for (key, (ranks, low, high, before, size)), tally in zip(targets.items(), tallies):
+            start = tally["below"] + tally["at_low"]
+            stop = start + tally["between"]
+            if min(ranks) < tally["below"] or max(ranks) >= stop + tally["at_high"]:
+                left[key] = ranks, low, high, before, size  # the sketch missed: look again with more slack
+                slack *= 4
+                continue
+            for rank in ranks:
+                if rank < start or rank >= stop:
+                    found[key[0], rank] = brackets[key][rank >= stop]
+                elif key in listed:
+                    found[key[0], rank] = tally["values"][rank - start]
+            rest = {rank for rank in ranks if (key[0], rank) not in found}
+            if rest:
+                left[key] = rest, *brackets[key], start, tally["between"]
+        targets = left
     out = {}
-    for c in cols:
-        if c not in info:
-            out[c] = [None] * len(probs)
-            continue
-        n = info[c][0]
-        rows = sorted((r["region"], -math.inf if r["value"] is None else r["value"], r["n"])
-                      for r in counts if r["column"] == c)
-        start, cells = 0, []
-        for reg, val, cnt in rows:
-            cells.append((reg, val, cnt, start))
-            start += cnt
-
-        def value_at(rank: int):
-            for reg, val, cnt, first in cells:
-                if first <= rank < first + cnt:
-                    return val if reg % 2 == 1 else None
-            return None
-
-        qs = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo_v, hi_v = value_at(math.floor(pos)), value_at(math.ceil(pos))
-            if lo_v is None or hi_v is None:
-                return _sorted_quartiles(values, cols, probs, info)
-            qs.append(lo_v + (hi_v - lo_v) * (pos - math.floor(pos)))
-        out[c] = qs
-    return out
-
-
-def _sorted_quartiles(values: DataFrame, cols: list[str], probs, info) -> dict:
-    """Exact quantiles by numbering every value within its column."""
-    wanted = {c: sorted({math.floor(p * (n - 1)) for p in probs} | {math.ceil(p * (n - 1)) for p in probs})
-              for c, (n, _) in info.items()}
-    numbered = sequence_within(values, ["column"], ["value"], name="seq", few_keys=True)
-    cond = F.lit(False)
-    for c, ranks in wanted.items():
-        cond = cond | ((F.col("column") == c) & F.col("seq").isin(ranks))
-    picked = {(r["column"], r["seq"]): r["value"] for r in numbered.filter(cond).collect()}
-    out = {}
-    for c in cols:
-        if c not in info:
-            out[c] = [None] * len(probs)
-            continue
-        n = info[c][0]
-        qs = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            qs.append(picked[(c, lo)] + (picked[(c, hi)] - picked[(c, lo)]) * (pos - lo))
-        out[c] = qs
+    for i, (c, n) in enumerate(zip(cols, counts)):
+        out[c] = [None] * len(probs) if not n else []
+        for p in probs if n else ():
+            position = p * (n - 1)
+            low, high = found[i, math.floor(position)], found[i, math.ceil(position)]
+            out[c].append(low + (high - low) * (position - math.floor(position)))
     return out
 
 

@@ -10,14 +10,20 @@ from tickwise.operators import quality as Q
 from tickwise.operators import stats as S
 from tickwise.plans.bars import build_features, ticker_size_bound, typed_bars
 from tickwise.schemas import FEATURE_COLUMNS, LABEL_COLUMN, VALUE_COLUMNS
+from tickwise.session import fresh_dir
 
 HISTOGRAM_BINS = 150
 IQR_FACTOR = 1.5
 
 
 def iqr_outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact quartiles and outliers beyond 1.5 IQR per price column and volume."""
-    clean = Q.clean_bars(typed_bars(spark, tables_dir))
+    """Exact quartiles and outliers beyond 1.5 IQR per price column and volume.
+
+    The clean values are read in several passes, so they are stored once.
+    """
+    path = fresh_dir(spark, "clean-values")
+    Q.clean_bars(typed_bars(spark, tables_dir)).select(*VALUE_COLUMNS).write.parquet(path)
+    clean = spark.read.parquet(path)
     return S.iqr_outliers(clean, VALUE_COLUMNS, S.exact_quartiles(clean, VALUE_COLUMNS), IQR_FACTOR)
 
 
