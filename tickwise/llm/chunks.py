@@ -9,20 +9,62 @@ positions back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import ctypes
+import inspect
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+def frugal(work: Callable) -> Callable:
+    """``work``, after which memory that it no longer uses goes back to the system.
+
+    Python workers outlive their tasks; without this each would keep the
+    most that any earlier one needed.
+    """
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    def to_the_end(rows: Iterator) -> Iterator:
+        yield from rows
+        release()
+
+    @wraps(work)
+    def run(*args):
+        found = work(*args)
+        if isinstance(found, Iterator):
+            return to_the_end(found)
+        release()
+        return found
+    run.__signature__ = inspect.signature(work)  # Spark asks for the number of arguments
+    return run
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside drop their shuffled data when they end, not when the driver collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
 
 CHUNK = "chunk bigint, words bigint, rows binary"
 ONE = np.uint64(1)
 
 
+@frugal
 def _store(id_col: str, text_col: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     made = TaskContext.get().partitionId() << 32
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))

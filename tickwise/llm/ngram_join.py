@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.chunks import Stretches, buckets_for, load_chunk, mix, store_chunks, word_hashes
+from tickwise.llm.chunks import frugal, Stretches, buckets_for, load_chunk, mix, store_chunks, word_hashes
 from tickwise.llm.components import connected_components
 from tickwise.session import fresh_dir
 
@@ -134,6 +134,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], *of) -> Iterator[tuple[int, _Sets
             yield chunk, _Sets(load_chunk(rows), *of)
 
 
+@frugal
 def _profile(of: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk, own in _chunks(batches, *of):
         high, low = own.digests()
@@ -141,6 +142,7 @@ def _profile(of: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                                           pa.array(high), pa.array(low)], ["doc_id", "chunk", "n_shingles", "high", "low"])
 
 
+@frugal
 def _sign(of: tuple, bands: Bands, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, own in _chunks(batches, *of):
         _, first = np.unique(np.c_[own.digests()], axis=0, return_index=True)  # equal sets once
@@ -159,6 +161,7 @@ def _sign(of: tuple, bands: Bands, buckets: int, batches: Iterator[pa.RecordBatc
                                              ["bucket", "names", "docs", "sizes"])
 
 
+@frugal
 def _meet(sent: pa.Table) -> pa.Table:
     """Signatures with several documents, and those documents."""
     names = np.concatenate([np.frombuffer(n, "u8") for n in sent["names"].to_pylist()])
@@ -171,6 +174,7 @@ def _meet(sent: pa.Table) -> pa.Table:
     return pa.table({"name": names[several].astype("i8"), "doc_id": docs[several]})
 
 
+@frugal
 def _sets_of(of: tuple, chunk: pa.Table, wanted: pa.Table) -> pa.Table:
     own, ids = _Sets(load_chunk(chunk["rows"][0].as_py()), *of) if len(chunk) and len(wanted) else None, wanted["doc_id"].to_numpy()
     place = np.searchsorted(own.ids, ids) if own else []
@@ -191,6 +195,7 @@ def _verify(percent: int, hub: pa.Table, members: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a] * len(linked), pa.int64()), "b": pa.array(linked, pa.int64())})
 
 
+@frugal
 def _compare_blocks(percent: int, rows: pa.Table) -> pa.Table:
     """Links among the documents of one or two blocks; each to the smallest it is linked with directly or not."""
     ids = rows["doc_id"].to_numpy()

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.llm.chunks import brief_shuffles, frugal
 from tickwise.session import fresh_dir
 
 ORDER = 5
@@ -54,32 +55,37 @@ def _batches_of(rows: Iterator[tuple], size: int = 1 << 22) -> Iterator[list[tup
         yield held
 
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different sequences of a block and their number in trusted text, for rows (block, trusted, text).
+def _strings(characters: np.ndarray) -> pa.Array:
+    """Rows of code points as strings."""
+    sizes = 1 + (characters > 0x7F) + (characters > 0x7FF) + (characters > 0xFFFF)
+    ends = np.cumsum([0, *sizes.sum(axis=1)], dtype="i4")
+    text = characters.tobytes().decode("utf-32-le").encode()
+    return pa.StringArray.from_buffers(len(characters), pa.py_buffer(ends.tobytes()), pa.py_buffer(text))
+
+
+def _merged(codes: np.ndarray, counts: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each code once, with the sum of its counts and its characters."""
+    found = pa.array(codes).dictionary_encode()
+    place, at = found.indices.to_numpy(), np.empty(len(found.dictionary), "i8")
+    at[place] = np.arange(len(place))  # any place of each code
+    return found.dictionary.to_numpy(), np.bincount(place, counts, len(at)), characters[at]
 
-    A block's sequences may come in several rows, one for each few million characters.
-    """
-    by_block: dict[int, list] = {}
-    for batch in batches:
-        for block, trusted, text in zip(*(c.to_pylist() for c in batch.columns)):
-            if text:
-                by_block.setdefault(block, []).append((trusted, text))
-    for block in list(by_block):
-        for rows in _batches_of(iter(by_block.pop(block)), 1 << 25):
-            parts = [_characters(text) for _, text in rows]
-            lengths = [len(p) - ORDER + 1 for p in parts]
-            found = pa.array(np.concatenate([_codes(p) for p in parts])).dictionary_encode()
-            place, n = found.indices.to_numpy(), len(found.dictionary)
-            counts = np.bincount(place[np.repeat([trusted for trusted, _ in rows], lengths)], minlength=n)
-            at = np.empty(n, "i8")  # any place of each sequence
-            at[place] = np.arange(len(place))
-            at += (ORDER - 1) * np.searchsorted(np.cumsum(lengths), at, "right")
-            joined = np.concatenate(parts)[at[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
-            grams = [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
-            for i in range(0, n, 100_000):
-                part = slice(i, i + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams[part]), block, "i4")), pa.array(grams[part], pa.string()),
-                                                  pa.array(counts[part].astype("i8"))], ["_block", "gram", "n"])
+
+@frugal
+def _ask(docs: pa.Table, trusted: pa.Table) -> pa.Table:
+    """The different sequences of a block and their number in trusted text."""
+    known = pc.is_in(docs["_id"], value_set=trusted["_trusted"].combine_chunks()).to_pylist()
+    rows, parts = ((k, t) for k, t in zip(known, docs["text"].to_pylist()) if t), []
+    for batch in _batches_of(rows):
+        texts = [_characters(text) for _, text in batch]
+        lengths = [len(t) - ORDER + 1 for t in texts]
+        starts = np.arange(sum(lengths)) + (ORDER - 1) * np.repeat(np.arange(len(texts)), lengths)
+        joined = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), ORDER)[starts]
+        parts.append(_merged(np.concatenate([_codes(t) for t in texts]), np.repeat([k for k, _ in batch], lengths).astype("f8"), joined))
+    if not parts:
+        return pa.table({"_block": pa.array([], pa.int32()), "gram": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+    _, counts, characters = _merged(*(np.concatenate(side) for side in zip(*parts)))
+    return pa.table({"_block": np.full(len(counts), docs["_block"][0].as_py(), "i4"), "gram": _strings(characters), "n": counts.astype("i8")})
 
 
 def _discount(n: Column, of: list[int]) -> Column:
@@ -127,17 +133,22 @@ def fit(counts: DataFrame, folder: str) -> DataFrame:
     return lower.select("gram", "n", *((-F.log(c)).cast("float").alias(name) for c, name in (("p", "loss"), ("alone", "unseen"))))
 
 
+@frugal
 def _score(docs: pa.Table, model: pa.Table) -> pa.Table:
-    """The documents of one block with their perplexity.
+    """The documents of one block with their perplexity, and whether they are trusted.
 
-    What a trusted text alone holds counts as unseen there; else these
+    ``model`` has the block's sequences and, in rows of their own, its trusted
+    documents. What a trusted text alone holds counts as unseen there; else these
     texts would look more regular than equally good ones.
     """
-    grams = "".join(model["gram"].to_pylist())
-    codes = pa.array(_codes(np.frombuffer(grams.encode("utf-32-le"), "u4"))[::ORDER] if grams else np.zeros(0, "u8"))
+    is_known = pc.is_in(docs["_id"], value_set=model["_trusted"].drop_null().combine_chunks())
+    model = model.filter(pc.is_valid(model["gram"]))
+    codes = np.concatenate([np.zeros(0, "u8"), *(_codes(np.frombuffer("".join(part.to_pylist()).encode("utf-32-le"), "u4"))[::ORDER]
+                                                 for at in range(0, len(model), 100_000) for part in [model["gram"].slice(at, 100_000)])])
     times, loss, unseen = (model[c].to_numpy() for c in ("n", "loss", "unseen"))
     found: list[float | None] = [None] * len(docs)
-    texts = ((row, known, text) for row, (known, text) in enumerate(zip(docs["_known"].to_pylist(), docs["text"].to_pylist())) if text)
+    codes = pa.array(codes)
+    texts = ((row, known, text) for row, (known, text) in enumerate(zip(is_known.to_pylist(), docs["text"].to_pylist())) if text)
     for rows in _batches_of(texts):
         parts = [_codes(_characters(text)) for _, _, text in rows]
         lengths = np.array([len(p) for p in parts])
@@ -151,21 +162,27 @@ def _score(docs: pa.Table, model: pa.Table) -> pa.Table:
         means = np.add.reduceat(losses, np.cumsum(lengths) - lengths) / lengths
         for (row, _, _), mean in zip(rows, means):
             found[row] = float(np.exp(mean))
-    return docs.drop_columns(["_block"]).append_column("_perplexity", pa.array(found, pa.float64()))
+    return docs.drop_columns(["_block", "_id"]).append_column("_known", is_known).append_column("_perplexity", pa.array(found, pa.float64()))
+
 
+def score(docs: DataFrame, trusted: DataFrame, folder: str, block: int = 24 << 20) -> DataFrame:
+    """``docs`` with ``_perplexity`` under a model of those that ``trusted`` names, and whether they are ``_known`` so.
 
-def score(docs: DataFrame, folder: str, block: int = 24 << 20) -> DataFrame:
-    """``docs`` with ``_perplexity`` under a model of those that are ``_known``; blocks have about ``block`` bytes of text."""
-    spark = docs.sparkSession
+    Blocks have about ``block`` bytes of text. A document's block follows
+    from its id, so its label meets it there, and no join moves the text.
+    """
+    spark, number = docs.sparkSession, F.col("doc_id").cast("string")
     blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block
-    placed = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    placed.select("_block", "_known", "text").repartition(blocks, "_block") \
-        .mapInArrow(_ask, "_block int, gram string, n bigint").write.parquet(f"{folder}/asked")
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int").alias("_block")
+    placed = docs.select(*docs.columns, number.alias("_id"), place(F.coalesce(number, "text")))
+    known = trusted.select(place("_trusted"), "_trusted")
+    placed.select("_block", "_id", "text").groupBy("_block").cogroup(known.groupBy("_block")) \
+        .applyInArrow(_ask, "_block int, gram string, n bigint").write.parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
     asked.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
-    model = asked.select("_block", "gram").distinct().join(fit(spark.read.parquet(f"{folder}/counts"), folder), "gram")
-    schema = T.StructType([*docs.schema, T.StructField("_perplexity", T.DoubleType())])
-    return placed.groupBy("_block").cogroup(model.groupBy("_block")).applyInArrow(_score, schema)
+    model = asked.select("_block", "gram").join(fit(spark.read.parquet(f"{folder}/counts"), folder), "gram")
+    schema = T.StructType([*docs.schema, T.StructField("_known", T.BooleanType()), T.StructField("_perplexity", T.DoubleType())])
+    return placed.groupBy("_block").cogroup(model.unionByName(known, allowMissingColumns=True).groupBy("_block")).applyInArrow(_score, schema)
 
 
 def _bounds(known: DataFrame, tail: float) -> DataFrame:
@@ -185,8 +202,8 @@ def _deviation(usual: str) -> Column:
     return (F.log("_perplexity") - F.col(usual)) * F.sqrt("_size")
 
 
-def assess(docs: DataFrame, labels: DataFrame, tail: float = 0.002) -> DataFrame:
-    """``docs`` with ``_perplexity`` and ``_accepted``.
+def assess(docs: DataFrame, labels: DataFrame, tail: float = 0.002, keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``_perplexity`` and ``_accepted``, and without ``text`` unless ``keep_text``.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``labels`` names trusted documents (``quality`` 1,
     ``toxic`` 0), of which ``tail`` may lie beyond either bound of their
@@ -195,12 +212,11 @@ def assess(docs: DataFrame, labels: DataFrame, tail: float = 0.002) -> DataFrame
     perplexity and are rejected.
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "text-quality")
-    trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("_trusted")).distinct()
-    marked = docs.join(trusted, F.col("doc_id") == F.col("_trusted"), "left") \
-        .select(*docs.columns, F.col("_trusted").isNotNull().alias("_known"))
-    score(marked, folder).write.option("compression", "zstd").parquet(f"{folder}/scored")
-    rows = spark.read.parquet(f"{folder}/scored") \
-        .withColumn("_lang", F.coalesce("lang", F.lit(""))).withColumn("_size", F.length("text"))
+    trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").cast("string").alias("_trusted")).distinct()
+    with brief_shuffles(spark):
+        scored = score(docs, trusted, folder).withColumns({"_lang": F.coalesce("lang", F.lit("")), "_size": F.length("text")})
+        (scored if keep_text else scored.drop("text")).write.option("compression", "zstd").parquet(f"{folder}/scored")
+    rows = spark.read.parquet(f"{folder}/scored")
     known = rows.where("_known and _perplexity is not null").select("_lang", "_size", "_perplexity")
     _bounds(known, tail).write.parquet(f"{folder}/bounds")
     bounds = spark.read.parquet(f"{folder}/bounds")
@@ -209,7 +225,7 @@ def assess(docs: DataFrame, labels: DataFrame, tail: float = 0.002) -> DataFrame
     rows = rows.join(F.broadcast(bounds), F.col("_lang") == F.col("_of"), "left") \
         .withColumn("_usual", F.coalesce("_usual", F.lit(every["_usual"])))
     return rows.withColumn("_accepted", F.coalesce(_deviation("_usual").between(low, high), F.lit(False))) \
-        .select(*docs.columns, "_perplexity", "_accepted")
+        .select(*[c for c in docs.columns if keep_text or c != "text"], "_perplexity", "_accepted")
 
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is accepted."""
     rows = quality.assess(_table(spark, tables_dir, "documents").select("doc_id", "lang", "text"),
-                          _table(spark, tables_dir, "labels"))
+                          _table(spark, tables_dir, "labels"), keep_text=False)
     return rows.select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_accepted").alias("accepted"))
 
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tickwise.llm.chunks import (Stretches, buckets_for, load_chunk, mix, pack_positions, store_chunks,
+from tickwise.llm.chunks import (frugal, Stretches, buckets_for, load_chunk, mix, pack_positions, store_chunks,
                                  unpack_positions, word_hashes)
 from tickwise.session import fresh_dir
 
@@ -101,6 +101,7 @@ def _rows(rows: list[tuple], ddl: str) -> pa.Table:
                      for i, (n, c) in enumerate(zip(names, ddl.split(", ")))})
 
 
+@frugal
 def _send_boundaries(window: int, buckets: int, id_col: str, text_col: str,
                      batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     side = 2 ** ROUNDS - 1
@@ -118,6 +119,7 @@ def _send_boundaries(window: int, buckets: int, id_col: str, text_col: str,
             yield from _rows(sent, SENT).to_batches()
 
 
+@frugal
 def _answer(table: pa.Table, chosen: Callable[[pa.Table], list[np.ndarray]]) -> pa.Table:
     """For each row sent, the chosen positions; rows without names are passed on as they are."""
     known, asked = table.filter(table["names"].is_null()), table.filter(table["names"].is_valid())
@@ -137,6 +139,7 @@ def _shared(asked: pa.Table) -> list[np.ndarray]:
     return np.split(several, np.cumsum([len(n) for n in names])[:-1])
 
 
+@frugal
 def _send_windows(window: int, buckets: int, id_col: str, text_col: str, chunk_rows: pa.Table, shared: pa.Table) -> pa.Table:
     if not len(shared):
         return _rows([], SENT)
@@ -183,6 +186,7 @@ def _not_earliest(asked: pa.Table) -> list[np.ndarray]:
     return np.split(later, np.cumsum([len(n) for n in names])[:-1])
 
 
+@frugal
 def _finish(window: int, id_col: str, text_col: str, finish: Callable, chunk_rows: pa.Table, repeated: pa.Table) -> pa.Table:
     table = load_chunk(chunk_rows["rows"][0].as_py())
     texts = [t if t is None else t.encode() for t in table[text_col].to_pylist()]
