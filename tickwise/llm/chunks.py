@@ -22,6 +22,8 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.session import fresh_dir
+
 def frugal(work: Callable) -> Callable:
     """``work``, after which memory that it no longer uses goes back to the system.
 
@@ -60,6 +62,17 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for what only the jobs run inside need; it is deleted when they are done."""
+    folder = fresh_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 CHUNK = "chunk bigint, words bigint, rows binary"
 ONE = np.uint64(1)
 

@@ -17,11 +17,13 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.chunks import frugal, Stretches, buckets_for, load_chunk, mix, store_chunks, word_hashes
+from tickwise.llm.chunks import (Stretches, brief_shuffles, buckets_for, frugal, load_chunk, mix, store_chunks, word_hashes,
+                                  working_folder)
 from tickwise.llm.components import connected_components
+from tickwise.operators.ordering import sequence_within
 from tickwise.session import fresh_dir
 
 PROFILES = "doc_id bigint, chunk bigint, n_shingles bigint, high bigint, low bigint"
@@ -244,10 +246,9 @@ def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, bl
     """
     spark = groups.sparkSession
     clusters = connected_components(groups.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    by_size = Window.partitionBy("cluster").orderBy("size", "doc_id")
-    clusters.toDF("doc_id", "cluster").join(sets.select("doc_id", F.length("elements").alias("size")), "doc_id") \
-        .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / block).cast("int")) \
-        .write.parquet(f"{folder}/blocks")
+    sized = clusters.toDF("doc_id", "cluster").join(sets.select("doc_id", F.length("elements").alias("size")), "doc_id")
+    sequence_within(sized, ["cluster"], ["size", "doc_id"], name="place") \
+        .select("doc_id", "cluster", "size", F.floor(F.col("place") / block).cast("int").alias("block")).write.parquet(f"{folder}/blocks")
     placed = spark.read.schema("doc_id bigint, cluster bigint, size int, block int").parquet(f"{folder}/blocks")
     spans = placed.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     other = spans.select("cluster", F.col("block").alias("next"), F.col("low").alias("next_low"))
@@ -259,20 +260,12 @@ def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, bl
         .groupBy("cluster", "x", "y").applyInArrow(lambda rows: _compare_blocks(percent, rows), "a bigint, b bigint")
 
 
-def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """Groups of documents linked by a shingle similarity of at least ``percent``/100.
-
-    Returns ``doc_id``, ``n_shingles`` (distinct sequences of ``words`` words,
-    A-Z lower-cased; a shorter text is one shingle) and ``component_id``, the smallest id
-    reachable by links. Null, empty and blank texts have no shingles and no
-    links. No similar pair is missed, whatever the group's size.
-    """
-    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "ngram-join")
-    of = (words, id_col, text_col)
+def _classes(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str, folder: str, kept: str) -> tuple[DataFrame, DataFrame]:
+    """Every document with its class of equal sets, and the components of classes; neither reads ``folder``."""
+    spark, of = docs.sparkSession, (words, id_col, text_col)
     chunks = store_chunks(docs.select(id_col, text_col), f"{folder}/chunks", id_col, text_col)
-    chunks.mapInArrow(partial(_profile, of), PROFILES).write.parquet(f"{folder}/profiles")
-    profiles = spark.read.schema(PROFILES).parquet(f"{folder}/profiles")
+    chunks.mapInArrow(partial(_profile, of), PROFILES).write.parquet(kept)
+    profiles = spark.read.schema(PROFILES).parquet(kept)
     # Documents with equal sets form a class, which its smallest document stands for.
     classes = profiles.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
     classed = profiles.join(classes, ["high", "low"], "left")
@@ -300,7 +293,20 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
         .where("x != y").select("name", "hub")
     _link_rest(met.join(open_, "name"), sets, percent, folder).write.parquet(f"{folder}/more-links")
     links = links.union(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/more-links"))
-    components = connected_components(links).toDF("class", "component")
-    found = classed.join(components, "class", "left")
-    return found.select(F.col("doc_id").alias(id_col), "n_shingles",
-                        F.coalesce("component", "class", "doc_id").alias("component_id"))
+    return classed, connected_components(links).toDF("class", "component")
+
+
+def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """Groups of documents linked by a shingle similarity of at least ``percent``/100.
+
+    Returns ``doc_id``, ``n_shingles`` (distinct sequences of ``words`` words,
+    A-Z lower-cased; a shorter text is one shingle) and ``component_id``, the smallest id
+    reachable by links. Null, empty and blank texts have no shingles and no
+    links. No similar pair is missed, whatever the group's size.
+    """
+    spark = docs.sparkSession
+    with brief_shuffles(spark), working_folder(spark, "ngram-join") as folder:
+        classed, components = _classes(docs, words, percent, id_col, text_col, folder, fresh_dir(spark, "ngram-profiles"))
+    return classed.join(components, "class", "left").select(
+        F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id"))

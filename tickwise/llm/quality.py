@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.llm.chunks import brief_shuffles, frugal
+from tickwise.llm.chunks import brief_shuffles, frugal, working_folder
 from tickwise.session import fresh_dir
 
 ORDER = 5
@@ -213,8 +213,8 @@ def assess(docs: DataFrame, labels: DataFrame, tail: float = 0.002, keep_text: b
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "text-quality")
     trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").cast("string").alias("_trusted")).distinct()
-    with brief_shuffles(spark):
-        scored = score(docs, trusted, folder).withColumns({"_lang": F.coalesce("lang", F.lit("")), "_size": F.length("text")})
+    with brief_shuffles(spark), working_folder(spark, "text-quality-model") as work:
+        scored = score(docs, trusted, work).withColumns({"_lang": F.coalesce("lang", F.lit("")), "_size": F.length("text")})
         (scored if keep_text else scored.drop("text")).write.option("compression", "zstd").parquet(f"{folder}/scored")
     rows = spark.read.parquet(f"{folder}/scored")
     known = rows.where("_known and _perplexity is not null").select("_lang", "_size", "_perplexity")

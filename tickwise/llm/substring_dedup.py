@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tickwise.llm.chunks import (frugal, Stretches, buckets_for, load_chunk, mix, pack_positions, store_chunks,
+from tickwise.llm.chunks import (Stretches, buckets_for, frugal, load_chunk, mix, pack_positions, store_chunks,
                                  unpack_positions, word_hashes)
 from tickwise.session import fresh_dir
 
