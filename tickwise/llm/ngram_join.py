@@ -17,7 +17,7 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.chunks import (Stretches, brief_shuffles, buckets_for, frugal, load_chunk, mix, store_chunks, word_hashes,
@@ -260,28 +260,39 @@ def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, bl
         .groupBy("cluster", "x", "y").applyInArrow(lambda rows: _compare_blocks(percent, rows), "a bigint, b bigint")
 
 
-def _classes(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str, folder: str, kept: str) -> tuple[DataFrame, DataFrame]:
-    """Every document with its class of equal sets, and the components of classes; neither reads ``folder``."""
+def _meetings(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str, folder: str, profiles_at: str) -> DataFrame:
+    """Every document with its class of equal sets.
+
+    Writes ``met`` (``name``, ``doc_id``), the signatures that classes share, and ``sets``, the shingles of
+    those classes, to ``folder``. The texts are stored only until then.
+    """
     spark, of = docs.sparkSession, (words, id_col, text_col)
-    chunks = store_chunks(docs.select(id_col, text_col), f"{folder}/chunks", id_col, text_col)
-    chunks.mapInArrow(partial(_profile, of), PROFILES).write.parquet(kept)
-    profiles = spark.read.schema(PROFILES).parquet(kept)
-    # Documents with equal sets form a class, which its smallest document stands for.
-    classes = profiles.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
-    classed = profiles.join(classes, ["high", "low"], "left")
-
-    bands = Bands(percent, profiles.agg(F.max("n_shingles")).first()[0] or 1)
-    met = chunks.mapInArrow(partial(_sign, of, bands, buckets_for(chunks, 4_000_000)), SIGNED) \
-        .groupBy("bucket").applyInArrow(_meet, "name bigint, doc_id bigint")
-    met.join(classed.select("doc_id", "class"), "doc_id").select("name", F.col("class").alias("doc_id")).distinct() \
-        .write.parquet(f"{folder}/met")
+    with working_folder(spark, "ngram-texts") as texts:
+        chunks = store_chunks(docs.select(id_col, text_col), f"{texts}/chunks", id_col, text_col)
+        chunks.mapInArrow(partial(_profile, of), PROFILES).write.parquet(profiles_at)
+        profiles = spark.read.schema(PROFILES).parquet(profiles_at)
+        # Documents with equal sets form a class, which its smallest document stands for.
+        classes = profiles.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
+        classed = profiles.join(classes, ["high", "low"], "left")
+
+        bands = Bands(percent, profiles.agg(F.max("n_shingles")).first()[0] or 1)
+        met = chunks.mapInArrow(partial(_sign, of, bands, buckets_for(chunks, 4_000_000)), SIGNED) \
+            .groupBy("bucket").applyInArrow(_meet, "name bigint, doc_id bigint")
+        met.join(classed.select("doc_id", "class"), "doc_id").select("name", F.col("class").alias("doc_id")).distinct() \
+            .write.parquet(f"{texts}/met")
+        met = spark.read.schema("name bigint, doc_id bigint").parquet(f"{texts}/met")
+        met.join(met.groupBy("name").count().where("count > 1").select("name"), "name").write.parquet(f"{folder}/met")
+        met = spark.read.schema("name bigint, doc_id bigint").parquet(f"{folder}/met")
+        wanted = met.select("doc_id").distinct().join(profiles.select("doc_id", "chunk"), "doc_id")
+        chunks.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(
+            lambda c, w: _sets_of(of, c, w), "doc_id bigint, elements binary").write.parquet(f"{folder}/sets")
+    return classed
+
+
+def _components(spark: SparkSession, percent: int, folder: str) -> DataFrame:
+    """The components (``class``, ``component``) of the classes whose signatures and sets lie in ``folder``."""
     met = spark.read.schema("name bigint, doc_id bigint").parquet(f"{folder}/met")
-    met = met.join(met.groupBy("name").count().where("count > 1").select("name"), "name")
-    wanted = met.select("doc_id").distinct().join(profiles.select("doc_id", "chunk"), "doc_id")
-    chunks.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(
-        lambda c, w: _sets_of(of, c, w), "doc_id bigint, elements binary").write.parquet(f"{folder}/sets")
     sets = spark.read.schema("doc_id bigint, elements binary").parquet(f"{folder}/sets")
-
     hubs = met.groupBy("name").agg(F.min("doc_id").alias("hub"))
     pairs = met.join(hubs, "name").groupBy("doc_id").agg(F.min("hub").alias("hub")).where("hub != doc_id")
     _link_hubs(pairs, sets, percent).write.parquet(f"{folder}/links")
@@ -293,7 +304,7 @@ def _classes(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
         .where("x != y").select("name", "hub")
     _link_rest(met.join(open_, "name"), sets, percent, folder).write.parquet(f"{folder}/more-links")
     links = links.union(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/more-links"))
-    return classed, connected_components(links).toDF("class", "component")
+    return connected_components(links).toDF("class", "component")
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str = "doc_id",
@@ -307,6 +318,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     """
     spark = docs.sparkSession
     with brief_shuffles(spark), working_folder(spark, "ngram-join") as folder:
-        classed, components = _classes(docs, words, percent, id_col, text_col, folder, fresh_dir(spark, "ngram-profiles"))
+        classed = _meetings(docs, words, percent, id_col, text_col, folder, fresh_dir(spark, "ngram-profiles"))
+        components = _components(spark, percent, folder)
     return classed.join(components, "class", "left").select(
         F.col("doc_id").alias(id_col), "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id"))
