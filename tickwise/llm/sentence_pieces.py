@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_SHORT = 64  # characters of a word that is worth remembering
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -81,6 +82,22 @@ def load_pieces(path: str) -> PieceModel:
                       not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in made))
 
 
+class _Memo(dict):
+    """Values of short strings, each found once; starts anew when full. Long strings are not remembered."""
+
+    def __init__(self, value: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.value, self.limit = value, limit
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.value(key)
+        if len(key) <= _SHORT:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = found
+        return found
+
+
 class Codec:
     """Encodes and decodes; one per Python worker and model."""
 
@@ -89,12 +106,16 @@ class Codec:
 
     def __init__(self, model: PieceModel):
         self.model, self.longest = model, max(map(len, model.rank), default=1)
-        self.starts = {piece[:n] for piece in model.rank for n in range(2, len(piece) + 1)}
+        # What pieces begin with, and whether it is a piece itself.
+        self.begins = {piece[:n]: piece[:n] in model.rank for piece in model.rank for n in range(2, len(piece) + 1)}
         self.joined = {piece[i - 1:i + 1] for piece in model.rank for i in range(1, len(piece))}
         self.texts = np.array(model.pieces, object)
         self.fits = lru_cache(200_000)(self._fits)
-        self.words: dict[str, bytes] = {}
         self.byte_of = {i: b for b, i in enumerate(model.bytes)}
+        self.broken: set[str] = set()
+        self.packed = _Memo(self._pack, self.remembered)
+        self.parts = _Memo(self._ids, self.remembered)
+        self.words = _Memo(self._word, self.remembered)
 
     @classmethod
     def of(cls, model: PieceModel) -> "Codec":
@@ -121,77 +142,85 @@ class Codec:
             else:  # of equal merges the left one comes first, so a join here would precede it
                 bound, right = right_rank + 1, halves[right][0]
 
-    def segment(self, text: str) -> Iterator[str]:
-        """The pieces of ``text``, put out as soon as they are final."""
-        rank, starts, fits = self.model.rank, self.starts, self.fits
-        origin, last, done, size = {0: 0}, {0: ""}, 0, len(text)
-        check = 8 * self.longest
+    def segment(self, text: str) -> Iterator[list[str]]:
+        """The pieces of ``text``, in lists put out as soon as they are final."""
+        begins, fits, size = self.begins, self.fits, len(text)
+        last, done, check = {0: ""}, 0, 8 * self.longest
         for start in range(size):
-            if start not in last:  # no longer piece ends here
-                origin[start], last[start] = start - 1, text[start - 1]
-            before = last[start]
+            before = last.get(start)
+            if before is None:  # no longer piece ends here
+                before = last[start] = text[start - 1]
             for end in range(start + 2, size + 1):
                 piece = text[start:end]
-                if piece not in starts:
+                whole = begins.get(piece)
+                if whole is None:
                     break
-                if piece in rank and end not in last and (not start or fits(before, piece)):
-                    origin[end], last[end] = start, piece
+                if whole and end not in last and (not start or fits(before, piece)):
+                    last[end] = piece
             if start >= check:
-                meet = self._meeting(origin, start, max(last))
-                yield from self._path(origin, last, done, meet)
+                meet = self._meeting(last, start, max(last))
+                yield self._path(last, done, meet)
                 for gone in range(done, meet):
-                    del origin[gone], last[gone]
+                    del last[gone]
                 done, check = meet, start + 8 * self.longest
         if size not in last:
-            origin[size], last[size] = size - 1, text[-1]
-        yield from self._path(origin, last, done, size)
+            last[size] = text[-1]
+        yield self._path(last, done, size)
 
     @staticmethod
-    def _meeting(origin: dict[int, int], start: int, end: int) -> int:
+    def _meeting(last: dict[int, str], start: int, end: int) -> int:
         """The boundary in which the paths back from ``start`` and all ends found beyond it meet."""
-        open_ = {start, *(p for p in range(start + 1, end + 1) if p in origin)}
+        open_ = {start, *(p for p in range(start + 1, end + 1) if p in last)}
         while len(open_) > 1:
             latest = max(open_)
             open_.remove(latest)
-            open_.add(origin[latest])
+            open_.add(latest - len(last[latest]))
         return open_.pop()
 
     @staticmethod
-    def _path(origin: dict[int, int], last: dict[int, str], done: int, end: int) -> list[str]:
+    def _path(last: dict[int, str], done: int, end: int) -> list[str]:
         pieces = []
         while end > done:
             pieces.append(last[end])
-            end = origin[end]
+            end -= len(last[end])
         return pieces[::-1]
 
-    def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            # All paths meet between two characters that no piece holds side by side.
-            cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
-            if cuts:
-                found = b"".join([self._word(word[a:b]) for a, b in pairwise([0, *cuts, len(word)])])
-            else:
-                found = self._pack(self.segment(word))
-            if len(word) <= 64:  # no word is too long to encode, only to remember
-                if len(self.words) >= self.remembered:
-                    self.words.clear()
-                self.words[word] = found
-        return found
-
-    def _pack(self, pieces: Iterator[str]) -> bytes:
-        ids = []
-        for piece in pieces:
-            known = self.model.ids.get(piece)
-            ids += [known] if known is not None else [self.model.bytes[b] for b in piece.encode()]
+    def _ids(self, part: str) -> bytes:
+        """The ids of a part that no path crosses; notes it in ``broken`` if its pieces don't give it back."""
+        pieces = list(chain.from_iterable(self.segment(part)))
+        if "".join(pieces) != part:
+            self.broken.add(part)
+        return b"".join(map(self.packed.__getitem__, pieces))
+
+    def _pack(self, piece: str) -> bytes:
+        """A piece's id, or those of its bytes; the latter must read back as the same character."""
+        known, encoded = self.model.ids.get(piece), piece.encode()
+        ids = [known] if known is not None else [self.model.bytes[b] for b in encoded]
+        if (self.model.pieces[known] if known is not None else bytes(map(self.byte_of.get, ids)).decode()) != piece:
+            self.broken.add(piece)
         return np.array(ids, "<i4").tobytes()
 
+    def _word(self, word: str) -> bytes:
+        # All paths meet between two characters that no piece holds side by side.
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
+        return b"".join([self.parts[word[a:b]] for a, b in pairwise([0, *cuts, len(word)])]) if cuts else self._ids(word)
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit numbers."""
         if not text:
             return b""
         text = self.model.prefix + text.replace(" ", SPACE)
-        return b"".join(map(self._word, _WORD.findall(text) if self.model.word_bound else [text]))
+        return b"".join(map(self.words.__getitem__, _WORD.findall(text) if self.model.word_bound else [text]))
+
+    def restores(self, text: str) -> bool:
+        """Whether decoding the ids of ``text``, which was just encoded, gives it back.
+
+        Every word's pieces are held against the word when it is first met, so this only has to read the
+        whole text again once one of them has failed.
+        """
+        if SPACE in text:
+            return False
+        return not self.broken or self.decode(np.frombuffer(self.encode(text), "<i4")) == text
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are not valid UTF-8 become U+FFFD."""
@@ -210,7 +239,7 @@ def _encode_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         packed, restored = [], []
         for text in batch.column(1).to_pylist():
             packed.append(codec.encode(text or ""))
-            restored.append(codec.decode(np.frombuffer(packed[-1], "<i4")) == (text or ""))
+            restored.append(codec.restores(text or ""))
         sizes = np.array([len(p) // 4 for p in packed], "i8")
         ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype("i4"),
                                        pa.array(np.frombuffer(b"".join(packed), "<i4")))
