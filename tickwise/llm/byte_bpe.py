@@ -24,9 +24,10 @@ from pyspark.sql import types as T
 
 # How byte-level BPE files divide a text before merging (a published format).
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space that touches other white space or the end can join its
-# neighbours in one token; elsewhere a space always starts the next word.
-_JOINING_SPACE = re.compile(r"\s(?:\s|\Z)")
+# A space before anything but white space starts a word; other white space never joins what precedes it.
+_WORD_START = re.compile(r" (?=\S)")
+_JOINED_SPACE = re.compile(r" (?:\s|\Z)")
+_OTHER_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 @dataclass(frozen=True)
@@ -78,17 +79,26 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class _Memo(dict):
-    """Values of words that follow a space; starts anew from the whole tokens when full."""
+    """Values of words that follow a space; starts anew from the whole tokens when full.
+
+    Where white space other than the leading space follows a word, the word is looked up and only the
+    rest is encoded. Long words are not remembered.
+    """
 
     def __init__(self, value, whole: dict, limit: int = 400_000):
         super().__init__(whole)
         self.value, self.whole, self.limit = value, whole, limit
 
     def __missing__(self, word: str):
-        if len(self) >= self.limit:
-            self.clear()
-            self.update(self.whole)
-        self[word] = found = self.value(" " + word)
+        space = _OTHER_SPACE.search(word)
+        if space and space.start():
+            return self[word[:space.start()]] + self.value(word[space.start():])
+        found = self.value(" " + word)
+        if len(word) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+                self.update(self.whole)
+            self[word] = found
         return found
 
 
@@ -100,7 +110,9 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.encoding = tiktoken.Encoding(vocabulary.digest, pat_str=SPLIT, mergeable_ranks=vocabulary.ranks,
                                           special_tokens=vocabulary.special)
-        self.special = list(vocabulary.special)
+        self.special_ids = vocabulary.special
+        longest_first = sorted(map(re.escape, vocabulary.special), key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(longest_first)})")
         led = {t[1:]: i for t, i in vocabulary.whole.items()
                if t[:1] == " " and len(t) > 1 and t == t.rstrip() and not t[1].isspace()}
         self.counts = _Memo(lambda s: len(self.encoding.encode_ordinary(s)), dict.fromkeys(led, 1))
@@ -113,26 +125,32 @@ class Encoder:
             cls._made[vocabulary.digest] = cls(vocabulary)
         return cls._made[vocabulary.digest]
 
-    def _words(self, text: str) -> list[str] | None:
-        """The text cut at its spaces, or None where tokens can span such cuts."""
-        if text[:1].isspace() or _JOINING_SPACE.search(text) or any(s in text for s in self.special):
-            return None
-        return text.split(" ")
+    def _parts(self, text: str) -> list[str]:
+        """The text between special strings, and these strings, in turn."""
+        return self.special.split(text) if any(s in text for s in self.special_ids) else [text]
 
     def count(self, text: str) -> int:
-        words = self._words(text)
-        if words is None:
-            return len(self.encoding.encode(text, allowed_special="all"))
-        first = len(self.encoding.encode_ordinary(words[0]))
-        return first + sum(map(self.counts.__getitem__, words[1:]))
+        parts, total = self._parts(text), 0
+        for part in parts[::2]:
+            first, *words = _words(part)
+            total += self.counts.value(first) + sum(map(self.counts.__getitem__, words))
+        return total + len(parts) // 2
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = self._words(text)
-        if words is None:
-            return _pack(self.encoding.encode(text, allowed_special="all"))
-        first = _pack(self.encoding.encode_ordinary(words[0]))
-        return first + b"".join(map(self.packed.__getitem__, words[1:]))
+        packed = []
+        for i, part in enumerate(self._parts(text)):
+            if i % 2:
+                packed.append(_pack([self.special_ids[part]]))
+            else:
+                first, *words = _words(part)
+                packed += [self.packed.value(first), *map(self.packed.__getitem__, words)]
+        return b"".join(packed)
+
+
+def _words(text: str) -> list[str]:
+    """The text cut where a space starts a word; without joined spaces, plain splitting does the same faster."""
+    return _WORD_START.split(text) if _JOINED_SPACE.search(text) else text.split(" ")
 
 
 def _pack(ids: list[int]) -> bytes:
