@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators import drift, features, model, quality, scaling
-from tickwise.plans import forecast
+from tickwise.plans import forecast, training
 from tickwise.schemas import BAR, FEATURE_COLUMNS
 from tickwise.session import fresh_dir
 
@@ -66,3 +66,14 @@ def test_distances_between_distributions(spark):
     assert distances(table(1, 2), table(3, 3, 9))["x"] == (2, 3, 1.0)
     assert distances(table(2, 1, 2, 1), table(1, 2))["x"] == (4, 2, 0.0)
     assert distances(table(1), table(1).filter("false")) == {"x": (1, 0, None), "same": (1, 0, None)}
+
+
+def test_the_tuned_forest_is_chosen_on_validation_rows(spark, tables):
+    found = training.tune_direction_model(spark, tables).collect()
+    assert [(r["max_depth"], r["min_leaf_rows"]) for r in found] == [(5, 500), (5, 50), (10, 500), (10, 50)]
+    chosen = [r for r in found if r["chosen"]]
+    best = max(r["validation_accuracy"] for r in found)
+    assert chosen == [next(r for r in found if r["validation_accuracy"] == best)] and 0 < chosen[0]["test_accuracy"] < 1
+    assert all(r["test_accuracy"] is None for r in found if not r["chosen"])
+    n = found[0]["fit_rows"] + found[0]["validation_rows"]
+    assert {r["fit_rows"] for r in found} == {n * 8 // 10}

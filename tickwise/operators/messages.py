@@ -182,6 +182,21 @@ def decode_signals(log: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(quotes: DataFrame, signal_log: DataFrame) -> DataFrame:
+    """Tickers and dates for which the number of scorable messages differs from that of predictions.
+
+    ``quotes`` are decoded messages, ``signal_log`` is the log of predictions, of which every readable one
+    counts. Null tickers and dates are values like others. Both sides are counted in one aggregation, so a
+    busy ticker shuffles no more than one row per date and task.
+    """
+    preds = _payload(signal_log, schemas.SIGNAL_PAYLOAD).filter(_readable())
+    one, none = F.lit(1), F.lit(0)
+    both = scorable(quotes).select("ticker", "date", one.alias("m"), none.alias("p")).unionByName(preds.select(
+        F.col("_j")["ticker"].alias("ticker"), C.parse_wire_date(F.col("_j")["date"]).alias("date"), none.alias("m"), one.alias("p")))
+    return (both.groupBy("ticker", "date").agg(F.sum("m").alias("messages"), F.sum("p").alias("predictions"))
+            .filter(F.col("messages") != F.col("predictions")))
+
+
 def oldest(log: DataFrame, n: int | None = 5000, accuracy: int = 10_000) -> DataFrame:
     """The first ``n`` messages by offset (all when ``n`` is None).
 

@@ -14,15 +14,18 @@ from tickwise.operators.messages import has_ticker
 from tickwise.schemas import BAR_ORDER
 
 
+def daily_prices(clean: DataFrame) -> DataFrame:
+    """``price`` per ticker and day of ``clean`` bars; of several bars of a day the last in the order of labels counts."""
+    return clean.groupBy("ticker", "date").agg(F.max_by("adj_close", F.struct(*BAR_ORDER[1:])).alias("price"))
+
+
 def daily_returns(clean: DataFrame) -> DataFrame:
-    """``price`` per ticker and day of ``clean`` bars, and ``next_return`` up to the ticker's next day with a bar.
+    """``daily_prices`` with ``next_return`` up to the ticker's next day with a bar.
 
-    Of several bars of a day the last in the order of labels counts. ``next_price`` is that of the next
-    day; both are null on a ticker's last day.
+    ``next_price`` is that of the next day; both are null on a ticker's last day.
     """
-    last = F.max_by("adj_close", F.struct(*BAR_ORDER[1:])).alias("price")
     next_price = F.lead("price").over(Window.partitionBy("ticker").orderBy("date"))
-    return (clean.groupBy("ticker", "date").agg(last).withColumn("next_price", next_price)
+    return (daily_prices(clean).withColumn("next_price", next_price)
             .withColumn("next_return", F.try_divide("next_price", "price") - 1))
 
 

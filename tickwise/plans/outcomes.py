@@ -7,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import gaps as G
+from tickwise.operators import messages as M
 from tickwise.operators import outcomes as O
 from tickwise.operators import quality as Q
-from tickwise.plans import bars, dashboard
+from tickwise.operators import related as RT
+from tickwise.plans import bars, dashboard, tables
 from tickwise.session import fresh_dir
 
 log = logging.getLogger("tickwise")
@@ -38,3 +40,15 @@ def backtest_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading days missing from each ticker's clean history."""
     return G.history_gaps(Q.grade_bars(bars.typed_bars(spark, tables_dir)))
+
+
+def scoring_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers and dates whose messages were lost, or scored more than once, by the scoring service."""
+    return M.reconcile(M.decode_quotes(tables.quote_log(spark, tables_dir)), tables.signal_log(spark, tables_dir))
+
+
+def related_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten tickers that move most like each ticker, from daily returns stored once."""
+    path = fresh_dir(spark, "return-series")
+    RT.return_series(bars.clean_bars(spark, tables_dir)).write.parquet(path)
+    return RT.related_tickers(spark.read.parquet(path))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``tickwise.plans.outcomes``, and for the table of current signals."""
 
 from tickwise.plans.bars_sql import CLEAN_BARS_SQL, LAND_DAILY_BARS_SQL
-from tickwise.plans.messages_sql import DECODED_SIGNALS_SQL
+from tickwise.plans.messages_sql import DECODED_SIGNALS_SQL, READABLE, RUNNING_STATS_LOG_SQL, VALID_SCORING_MESSAGES_SQL
 
 _PRICES = f"""prices AS (
   SELECT *, lead(price) OVER (PARTITION BY ticker ORDER BY date) AS next_price
@@ -56,3 +56,31 @@ SELECT ticker, "offset", date, adj_close, signal, probability
 FROM ({DECODED_SIGNALS_SQL}) d WHERE ticker <> '' AND date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC, "offset" DESC) = 1
 """
+
+SCORING_RECONCILIATION_SQL = f"""
+SELECT ticker, date, sum(m)::BIGINT AS messages, sum(p)::BIGINT AS predictions
+FROM (SELECT ticker, date, 1 AS m, 0 AS p FROM ({VALID_SCORING_MESSAGES_SQL}) v
+      UNION ALL
+      SELECT ticker, date, 0, 1
+      FROM ({DECODED_SIGNALS_SQL.replace("FROM signal_messages", f"FROM (SELECT * FROM signal_messages WHERE {READABLE}) s")}) d) b
+GROUP BY ticker, date HAVING sum(m) <> sum(p)
+"""
+
+RELATED_TICKERS_SQL = f"""
+WITH {_PRICES},
+returns AS (
+  SELECT ticker, date, price / lag(price) OVER (PARTITION BY ticker ORDER BY date) - 1 AS r FROM prices),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, round(corr(a.r, b.r), 12) AS r, count(*)::BIGINT AS common_days
+  FROM returns a JOIN returns b ON a.date = b.date AND a.ticker <> b.ticker
+  WHERE a.r IS NOT NULL AND b.r IS NOT NULL
+  GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= 250 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT ticker, (row_number() OVER best)::INTEGER AS rank, peer, r, common_days
+FROM pairs WINDOW best AS (PARTITION BY ticker ORDER BY r DESC, peer) QUALIFY row_number() OVER best <= 10
+"""
+
+TREND_ALERTS_SQL = f"""
+SELECT "offset", ticker, date, trend, trend_label FROM ({RUNNING_STATS_LOG_SQL}) s
+QUALIFY lag(trend_label) OVER (PARTITION BY ticker ORDER BY "offset") <> trend_label
+"""

@@ -202,6 +202,8 @@ PREDICTION = T.StructType(
 )
 
 # A ticker's current signal.
+TREND_ALERT = T.StructType([RUNNING_STATS[name] for name in ("offset", "ticker", "date", "trend", "trend_label")])
+
 CURRENT_SIGNAL = T.StructType(
     [
         T.StructField("ticker", T.StringType()),

@@ -3,6 +3,7 @@
 * ``decode_query``    typed messages to a table, unreadable ones to a quarantine
 * ``stats_query``     running per-ticker statistics (stateful) to a table and
                       to the statistics topic (rounded JSON)
+* ``alerts_query``    an alert whenever a ticker's trend turns (stateful), to a table
 * ``current_query``   every ticker's current signal, from the predictions topic
 * ``scoring_query``   one prediction per scorable message (stateless) to a
                       table and to the predictions topic (rounded JSON)
@@ -31,7 +32,7 @@ from tickwise.operators import messages as M
 from tickwise.operators import model as ML
 from tickwise.operators.running import round_for_wire
 from tickwise.streaming.current_signals import keep_current
-from tickwise.streaming.running_stats import running_stats_stream
+from tickwise.streaming.running_stats import running_stats_stream, trend_alerts_stream
 from tickwise.streaming.sinks import Sink, fan_out
 
 
@@ -64,6 +65,12 @@ def stats_query(log: DataFrame, stats: Sink, stats_topic: Sink, checkpoint: str,
     return _start(rows, write, checkpoint, "running_stats", available_now, interval)
 
 
+def alerts_query(log: DataFrame, alerts: Sink, checkpoint: str, available_now: bool = True,
+                 interval: str = "10 seconds") -> StreamingQuery:
+    write = fan_out([(alerts, lambda b: b)])
+    return _start(trend_alerts_stream(M.decode_quotes(log)), write, checkpoint, "trend_alerts", available_now, interval)
+
+
 def predictions(model: PipelineModel, quotes: DataFrame) -> DataFrame:
     """Prediction records for the scorable messages of a (streaming) table.
 

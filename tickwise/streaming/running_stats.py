@@ -29,6 +29,7 @@ from tickwise.operators.running import MIN_POINTS
 # Sums are kept as text: whole numbers of 10 ** -18, and the sum of amounts too large for those.
 STATE_SCHEMA = ("n long, psum string, plarge double, pmin double, pmax double, plast double, "
                 "vn long, vsum string, vlarge double")
+_START = (0, "0", 0.0, None, None, None, 0, "0", 0.0)
 _UNITS = 10 ** 18
 
 
@@ -45,19 +46,13 @@ def _sums(exact, large, start: int, start_large: float):
     return np.array([x / _UNITS for x in whole[1:]]) + rest[1:], whole[-1], float(rest[-1])
 
 
-def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
-    """Apply one micro-batch of a ticker's messages to its running state."""
+def advance(batches, held: tuple, min_points: int):
+    """The state after one micro-batch of a ticker's messages, and their statistics rows."""
     import numpy as np
     import pandas as pd
 
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values("offset", kind="stable")
-    if state.exists:
-        n0, s0, sl0, mn0, mx0, last0, vn0, vs0, vl0 = state.get
-    else:
-        n0, s0, sl0, mn0, mx0, last0, vn0, vs0, vl0 = 0, "0", 0.0, None, None, None, 0, "0", 0.0
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
+    n0, s0, sl0, mn0, mx0, last0, vn0, vs0, vl0 = held
     p = pd.to_numeric(pdf["adj_close"], errors="coerce").to_numpy(dtype="float64")
     v = pd.to_numeric(pdf["volume"], errors="coerce").to_numpy(dtype="float64")
     hp, hv = ~np.isnan(p), ~np.isnan(v)
@@ -69,14 +64,12 @@ def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
     vn = vn0 + np.cumsum(hv)
     vs, vs1, vl1 = _sums(pdf["volume_exact"], pdf["volume_large"], int(vs0), vl0)
 
-    state.update((int(n[-1]), str(s1), sl1,
-                  None if np.isinf(mn[-1]) else float(mn[-1]),
-                  None if np.isinf(mx[-1]) else float(mx[-1]),
-                  None if np.isnan(last[-1]) else float(last[-1]),
-                  int(vn[-1]), str(vs1), vl1))
+    held = (int(n[-1]), str(s1), sl1,
+            None if np.isinf(mn[-1]) else float(mn[-1]),
+            None if np.isinf(mx[-1]) else float(mx[-1]),
+            None if np.isnan(last[-1]) else float(last[-1]),
+            int(vn[-1]), str(vs1), vl1)
     warm = n >= min_points
-    if not warm.any():
-        return
     with np.errstate(divide="ignore", invalid="ignore"):
         avg = np.clip(s / n, mn, mx)
         avg_volume = np.where(vn > 0, vs / np.where(vn > 0, vn, 1), 0.0)
@@ -93,22 +86,53 @@ def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
         "trend_label": np.where(trend > 1.0, "UP", "DOWN"),
         "data_points": n.astype("int64"),
     })[warm]
-    yield out
+    return held, out
+
+
+def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
+    """Apply one micro-batch of a ticker's messages to its running state."""
+    held, rows = advance(batches, state.get if state.exists else _START, min_points)
+    state.update(held)
+    if len(rows):
+        yield rows
+
+
+def alert_ticker(key, batches, state, min_points: int = MIN_POINTS):
+    """The rows of one micro-batch whose trend label differs from the row before; the state also holds the last label."""
+    *held, label = state.get if state.exists else (*_START, None)
+    held, rows = advance(batches, tuple(held), min_points)
+    labels = rows["trend_label"].tolist()
+    turned = [before is not None and before != now for before, now in zip([label, *labels], labels)]
+    state.update((*held, labels[-1] if labels else label))
+    if any(turned):
+        yield rows.loc[turned, ["offset", "ticker", "date", "trend", "trend_label"]]
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def running_stats_stream(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """Statistics rows from a stream of decoded quotes (append mode)."""
+def _by_ticker(quotes: DataFrame, update, output, state: str, min_points: int) -> DataFrame:
     rows = quotes.filter(has_ticker()).select("offset", "ticker", "date",
                                               F.col("adj_close"), F.col("volume"),
                                               C.exact_part("adj_close").alias("price_exact"), C.large_part("adj_close").alias("price_large"),
                                               C.exact_part("volume").alias("volume_exact"), C.large_part("volume").alias("volume_large"))
     return rows.groupBy("ticker").applyInPandasWithState(
-        functools.partial(update_ticker, min_points=min_points),
-        outputStructType=schemas.RUNNING_STATS,
-        stateStructType=STATE_SCHEMA,
+        functools.partial(update, min_points=min_points),
+        outputStructType=output,
+        stateStructType=state,
         outputMode="append",
         timeoutConf="NoTimeout",
     )
+
+
+def running_stats_stream(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """Statistics rows from a stream of decoded quotes (append mode)."""
+    return _by_ticker(quotes, update_ticker, schemas.RUNNING_STATS, STATE_SCHEMA, min_points)
+
+
+def trend_alerts_stream(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """From a stream of decoded quotes, the statistics rows at which a ticker's trend turns (append mode).
+
+    A ticker's first row is no alert.
+    """
+    return _by_ticker(quotes, alert_ticker, schemas.TREND_ALERT, f"{STATE_SCHEMA}, label string", min_points)
