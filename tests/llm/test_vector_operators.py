@@ -61,3 +61,29 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(i, 7) for i in range(8, 60)] + [(3, 3), (None, 4)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 60)}
+
+
+@pytest.mark.parametrize("size,width", [(1, 3), (700, 2), (3000, 16)])
+def test_a_cover_tree_holds_every_point_once_within_its_radii(size, width):
+    draw = np.random.default_rng(3)
+    points = np.floor(draw.normal(size=(20, width))[draw.integers(0, 20, size)] * 256 + draw.normal(size=(size, width)) * 20)
+    nodes = [vector_search.cover_tree(points, np.arange(size), leaf_size=20)]
+    assert sorted(nodes[0].rows) == list(range(size))
+    for node in nodes:
+        assert np.linalg.norm(points[node.rows] - node.center, axis=1).max() <= node.radius + 1e-6
+        if node.children:
+            assert sorted(np.concatenate([c.rows for c in node.children])) == sorted(node.rows)
+            assert (node.children[0].center == node.center).all()
+        nodes += node.children
+
+
+def test_default_forest_finds_links_just_above_the_bound(spark):
+    draw, rows = np.random.default_rng(9), []
+    for i in range(1500):  # made-up pairs at a cosine of 0.981
+        a, b = draw.normal(size=(2, 64))
+        a /= np.linalg.norm(a)
+        b -= (a @ b) * a
+        rows += [(2 * i, a.tolist(), 1), (2 * i + 1, (0.981 * a + (1 - 0.981 ** 2) ** 0.5 * b / np.linalg.norm(b)).tolist(), 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_dedup.link_vectors(df, leaf_size=100, crowded=300).agg(F.sum("n_links")).first()[0]
+    assert 0.9 * 3000 <= found <= 3000

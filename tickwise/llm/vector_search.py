@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -33,35 +32,68 @@ def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
-def cover(points: np.ndarray, most: int) -> np.ndarray:
-    """Indexes of up to ``most`` centers, each the farthest point from those before it."""
-    centers, gap = [0], _distances(points, points[:1])[:, 0]
+def cover(points: np.ndarray, most: int, first: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``most`` centers, each the farthest point from those before it.
+
+    Returns their indexes, each one's distance from those before it (never rising), and every point's nearest center.
+    """
+    centers, apart, nearest = [first], [np.inf], np.zeros(len(points), int)
+    gap = _distances(points, points[[first]])[:, 0]
     while len(centers) < most and gap.max() > 0:
         centers.append(int(gap.argmax()))
-        gap = np.minimum(gap, _distances(points, points[centers[-1:]])[:, 0])
-    return np.array(centers)
+        apart.append(gap[centers[-1]])
+        away = _distances(points, points[centers[-1:]])[:, 0]
+        away[centers[-1]] = 0
+        nearest[away < gap] = len(centers) - 1
+        gap = np.minimum(gap, away)
+    return np.array(centers), np.array(apart), nearest
 
 
 class Node:
-    """A ball around a center that covers its points; larger balls hold smaller ones."""
+    """A point of a cover tree with all points below it, and the radius that covers them."""
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray, leaf_size: int = 256, fan_out: int = 8):
-        self.rows, self.center = rows, points[rows].mean(axis=0)
+    def __init__(self, points: np.ndarray, point: int, rows: np.ndarray, children: list["Node"]):
+        self.rows, self.center, self.children = rows, points[point], children
         self.radius = float(_distances(points[rows], self.center[None]).max())
-        self.norm, self.children = float(np.linalg.norm(self.center)), []
-        if len(rows) > leaf_size and self.radius > 0:
-            inside = points[rows]
-            nearest = _distances(inside, inside[cover(inside, fan_out)]).argmin(axis=1)
-            parts = [rows[nearest == i] for i in range(fan_out)]
-            if max(map(len, parts)) < len(rows):
-                self.children = [Node(points, part, leaf_size, fan_out) for part in parts if len(part)]
+        self.norm = float(np.linalg.norm(self.center))
 
     def best_with(self, other: "Node") -> float:
-        """No pair of points from the two balls has a larger inner product."""
+        """No pair of points below the two nodes has a larger inner product."""
         return float(self.center @ other.center) + self.norm * other.radius + other.norm * self.radius \
             + self.radius * other.radius + 1
 
 
+def cover_tree(points: np.ndarray, rows: np.ndarray, leaf_size: int = 256, first: int = 0) -> Node:
+    """A cover tree over ``points[rows]`` whose root is ``rows[first]``; nodes of few points stay leaves.
+
+    Level i holds the centers that were more than 2 ** i away from all before them. So the centers of a level
+    are that far apart, they are on every lower level too, and each new one lies within 2 ** (i + 1) of its
+    parent, the nearest center of the level above. Levels on which a center has no new children are left out.
+    """
+    centers, apart, nearest = cover(points[rows], max(2, -(-len(rows) // leaf_size)) if len(rows) > leaf_size else 1, first)
+    level = np.r_[np.inf, np.ceil(np.log2(apart[1:])) - 1]
+    below: dict[int, dict[float, list[int]]] = {}
+    for i in range(1, len(centers)):
+        above = np.flatnonzero(level > level[i])
+        parent = int(above[_distances(points[rows[centers[[i]]]], points[rows[centers[above]]])[0].argmin()])
+        below.setdefault(parent, {}).setdefault(level[i], []).append(i)
+
+    def leaf(i: int) -> Node:
+        own = np.flatnonzero(nearest == i)
+        if 2 * leaf_size < len(own) <= len(rows) // 2:  # a dense place gets levels of its own, while they divide it
+            return cover_tree(points, rows[own], leaf_size, int(np.flatnonzero(own == centers[i])[0]))
+        return Node(points, rows[centers[i]], rows[own], [])
+
+    def node(i: int) -> Node:
+        made = leaf(i)
+        for at in sorted(below.get(i, {})):  # from the lowest level up; the center stays its own child
+            children = [made, *map(node, below[i][at])]
+            made = Node(points, rows[centers[i]], np.concatenate([c.rows for c in children]), children)
+        return made
+
+    return node(0)
+
+
 class TopK:
     """The k best (score, id) so far of every query of a task; ties go to the smaller id."""
 
@@ -86,8 +118,9 @@ def dual_search(queries: Node, data: Node, q: np.ndarray, d: np.ndarray, ids: np
     if queries.best_with(data) < best.worst(queries.rows):
         return
     if not queries.children and not data.children:
-        for at in range(0, len(data.rows), 4096):
-            rows = data.rows[at:at + 4096]
+        step = max(1, 1_000_000 // len(queries.rows))
+        for at in range(0, len(data.rows), step):
+            rows = data.rows[at:at + step]
             best.add(queries.rows, (q[queries.rows] @ d[rows].T).astype("i8"), ids[rows])
     elif queries.children and (not data.children or queries.radius > data.radius):
         for child in queries.children:
@@ -114,7 +147,7 @@ def _search(k: int, queries: pa.Table, data: pa.Table) -> pa.Table:
     d, ids = d[rows], ids[rows]
     own = queries["query_id"].to_numpy()
     best = TopK(own, queries["floor"].to_numpy(), k)
-    dual_search(Node(q, np.arange(len(q))), Node(d, np.arange(len(d))), q, d, ids, best)
+    dual_search(cover_tree(q, np.arange(len(q))), cover_tree(d, np.arange(len(d))), q, d, ids, best)
     found = best.scores > NONE
     return pa.table({"query_id": np.repeat(own, k)[found.ravel()], "vec_id": best.ids[found], "score": best.scores[found]})
 
@@ -150,6 +183,27 @@ def nearest(embeddings: DataFrame, asked: Column, k: int = 5, sample: int = 2000
                                        for n in lengths(embeddings, "embedding") or [0]])
 
 
+_SPAN = "struct<first: int, last: int>"
+
+
+def _places(nodes: list, size: str, block: int) -> dict[int, tuple[int, int]]:
+    """The first and last block of every center's rows: small ones share a block, large ones fill several."""
+    places, at = {}, 0
+    for b in sorted(nodes, key=lambda b: b["node"]):
+        places[b["node"]] = (at // block, max(at, at + b[size] - 1) // block)
+        at += b[size]
+    return places
+
+
+def _own_block(span: str) -> Column:
+    first, last = F.col(f"{span}.first"), F.col(f"{span}.last")
+    return (first + F.pmod(F.xxhash64("vec_id"), last - first + 1)).cast("int")
+
+
+def _all_blocks(spans: str) -> Column:
+    return F.explode(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"])))))
+
+
 def _nearest(embeddings: DataFrame, asked: Column, k: int, sample: int, centers: int, block: int) -> DataFrame:
     """``nearest`` for vectors of one length."""
     spark, folder = embeddings.sparkSession, fresh_dir(embeddings.sparkSession, "vector-search")
@@ -159,7 +213,7 @@ def _nearest(embeddings: DataFrame, asked: Column, k: int, sample: int, centers:
     if not len(first):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     known = scaled(matrix(first["vector"]))
-    shared = spark.sparkContext.broadcast((first["vec_id"].to_numpy(), known, cover(known, centers)))
+    shared = spark.sparkContext.broadcast((first["vec_id"].to_numpy(), known, cover(known, centers)[0]))
     kind = rows.schema["vector"].dataType.simpleString()
     rows.mapInArrow(partial(_file, shared, k), f"vec_id bigint, vector {kind}, asked boolean, node int, away double, "
                     "floor bigint").write.parquet(f"{folder}/filed")
@@ -169,7 +223,7 @@ def _nearest(embeddings: DataFrame, asked: Column, k: int, sample: int, centers:
     nodes = filed.groupBy("node").agg(F.count("*").alias("n"), F.max("away").alias("radius"), F.count_if("asked").alias("n_asked"),
                                       F.max(F.when(F.col("asked"), F.col("away"))).alias("asked_radius"),
                                       F.min(F.when(F.col("asked"), F.col("floor"))).alias("floor")).collect()
-    pairs = []
+    pairs = []  # of centers, so no more than the square of their number
     for a in (a for a in nodes if a["n_asked"]):
         for b in nodes:
             x, y = known[shared.value[2][a["node"]]], known[shared.value[2][b["node"]]]
@@ -177,22 +231,15 @@ def _nearest(embeddings: DataFrame, asked: Column, k: int, sample: int, centers:
                 + a["asked_radius"] * b["radius"] + 1
             if bound >= a["floor"]:
                 pairs.append((a["node"], b["node"]))
-    # Small nodes share a block and large ones fill several, so tasks are of even size.
-    n_data, n_asked = sum(b["n"] for b in nodes), sum(b["n_asked"] for b in nodes)
-    data_blocks, query_blocks = ceil(n_data / block), ceil(max(1, n_asked) / block)
-    start, at = {}, 0
-    for b in sorted(nodes, key=lambda b: b["node"]):
-        start[b["node"]] = at
-        at += b["n"]
-    span = {b["node"]: range(start[b["node"]] // block, (start[b["node"]] + b["n"] - 1) // block + 1) for b in nodes}
-    met = {a: sorted({i for x, b in pairs if x == a for i in span[b]}) for a, _ in pairs}
-    plan = spark.createDataFrame([(b["node"], span[b["node"]][0], len(span[b["node"]]), met.get(b["node"], []))
-                                  for b in nodes], "node int, first int, blocks int, met array<int>")
+    # Neither side moves to a block that holds nothing it has to meet.
+    data_at, asked_at = _places(nodes, "n", block), _places(nodes, "n_asked", block)
+    plan = spark.createDataFrame([(b["node"], data_at[b["node"]], asked_at[b["node"]], [data_at[y] for x, y in pairs if x == b["node"]],
+                                   [asked_at[x] for x, y in pairs if y == b["node"]]) for b in nodes],
+                                 f"node int, data {_SPAN}, asked_at {_SPAN}, meets array<{_SPAN}>, met_by array<{_SPAN}>")
     placed = filed.join(F.broadcast(plan), "node")
-    spread = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
-    data = placed.select("vec_id", "vector", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "blocks")).cast("int").alias("d"),
-                         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"))
-    queries = placed.where("asked").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "floor", F.explode("met").alias("d"), spread.alias("q"))
+    data = placed.select("vec_id", "vector", _own_block("data").alias("d"), _all_blocks("met_by").alias("q"))
+    queries = placed.where("asked").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "floor",
+                                           _all_blocks("meets").alias("d"), _own_block("asked_at").alias("q"))
     found = queries.groupBy("q", "d").cogroup(data.groupBy("q", "d")).applyInArrow(
         lambda asked, rows: _search(k, asked, rows), "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
