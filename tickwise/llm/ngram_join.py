@@ -5,8 +5,9 @@ domain is dealt into more parts than that, so the two sets agree on some part
 entirely; the fingerprint of a set's elements in a part is its signature.
 Sets of similar size use the same parts. Candidates that share a signature
 are then compared in full, first with one hub per document: as most groups
-turn out to be one component, few others remain. Those are compared in blocks,
-in which counting common elements is a product of matrices.
+turn out to be one component, few others remain. Of those, documents of
+different components are compared that share a signature, first by how many
+elements they have in each of some parcels.
 """
 
 from __future__ import annotations
@@ -17,18 +18,20 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.chunks import (Stretches, brief_shuffles, buckets_for, frugal, load_chunk, mix, store_chunks, word_hashes,
                                   working_folder)
 from tickwise.llm.components import connected_components
-from tickwise.operators.ordering import sequence_within
 from tickwise.session import fresh_dir
 
 PROFILES = "doc_id bigint, chunk bigint, n_shingles bigint, high bigint, low bigint"
 SIGNED = "bucket int, names binary, docs binary, sizes binary"
+MET = "name bigint, doc_id bigint, hub bigint"
 BASE = 0xC2B2AE3D27D4EB4F
+PARCELS = 128
 
 
 class Bands:
@@ -145,35 +148,38 @@ def _profile(of: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 @frugal
-def _sign(of: tuple, bands: Bands, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, own in _chunks(batches, *of):
+def _sign(of: tuple, bands: Bands, buckets: int, chunk: pa.Table, classes: pa.Table) -> pa.Table:
+    """Signatures of the documents of a chunk that stand for a class, packed by bucket."""
+    rows = []
+    if len(chunk) and len(classes):
+        texts = load_chunk(chunk["rows"][0].as_py())
+        own = _Sets(texts.filter(pc.is_in(texts[of[1]], value_set=classes["class"].combine_chunks())), *of)
         _, first = np.unique(np.c_[own.digests()], axis=0, return_index=True)  # equal sets once
         first.sort()
         owner, names = signatures([own.sets[i] for i in first], bands)
         bucket = (names % np.uint64(buckets)).astype("i8")
         order = np.lexsort((owner, bucket))
         found, at = np.unique(bucket[order], return_index=True)
-        rows = []
         for number, i in zip(found.tolist(), np.split(order, at[1:])):
             docs, sizes = np.unique(owner[i], return_counts=True)
             rows.append((number, names[i].tobytes(), own.ids[first[docs]].astype("i8").tobytes(), sizes.astype("<u4").tobytes()))
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
-                                              *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2, 3))],
-                                             ["bucket", "names", "docs", "sizes"])
+    return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()),
+                     **{name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("names", "docs", "sizes"), 1)}})
 
 
 @frugal
 def _meet(sent: pa.Table) -> pa.Table:
-    """Signatures with several documents, and those documents."""
+    """Signatures with several documents, those documents, and the smallest of them."""
     names = np.concatenate([np.frombuffer(n, "u8") for n in sent["names"].to_pylist()])
     docs = np.concatenate([np.repeat(np.frombuffer(d, "i8"), np.frombuffer(s, "<u4"))
                            for d, s in zip(sent["docs"].to_pylist(), sent["sizes"].to_pylist())])
-    order = np.argsort(names)
+    order = np.lexsort((docs, names))
     names, docs = names[order], docs[order]
     same = names[1:] == names[:-1]
+    starts = np.flatnonzero(np.r_[True, ~same])
+    hubs = np.repeat(docs[starts], np.diff(np.r_[starts, len(docs)]))
     several = np.r_[False, same] | np.r_[same, False]
-    return pa.table({"name": names[several].astype("i8"), "doc_id": docs[several]})
+    return pa.table({"name": names[several].astype("i8"), "doc_id": docs[several], "hub": hubs[several]})
 
 
 @frugal
@@ -198,32 +204,21 @@ def _verify(percent: int, hub: pa.Table, members: pa.Table) -> pa.Table:
 
 
 @frugal
-def _compare_blocks(percent: int, rows: pa.Table) -> pa.Table:
-    """Links among the documents of one or two blocks; each to the smallest it is linked with directly or not."""
-    ids = rows["doc_id"].to_numpy()
-    sets = [np.frombuffer(e, "u8") for e in rows["elements"].to_pylist()]
-    sizes, owner = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, element = owner[count[element] > 1], element[count[element] > 1]
-    _, element = np.unique(element, return_inverse=True)
-    order = np.argsort(element, kind="stable")
-    owner, element = owner[order], element[order]
-    common, width = np.zeros((len(ids), len(ids)), "f4"), 4096
-    for at in range(0, int(element.max(initial=-1)) + 1, width):
-        own = slice(*np.searchsorted(element, [at, at + width]))
-        holds = np.zeros((len(ids), width), "f4")
-        holds[owner[own], element[own] - at] = 1
-        common += holds @ holds.T
-    linked = 100 * common.astype("i8") >= percent * (sizes[:, None] + sizes - common.astype("i8"))
-    root, open_ = ids.copy(), linked.sum(axis=1) > 1
-    for first in np.argsort(ids):
-        if open_[first]:
-            reached, edge = np.zeros(len(ids), bool), np.array([first])
-            while len(edge):
-                reached[edge] = True
-                edge = np.flatnonzero(linked[edge].any(axis=0) & ~reached)
-            root[reached], open_ = ids[first], open_ & ~reached
-    return pa.table({"a": root[root != ids], "b": ids[root != ids]})
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many elements of every set fall in each of ``PARCELS`` parcels."""
+    for batch in batches:
+        sets = (np.frombuffer(e, "u8") for e in batch["elements"].to_pylist())
+        counts = [np.bincount((s % np.uint64(PARCELS)).astype("i8"), minlength=PARCELS).astype("<u4").tobytes() for s in sets]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.binary())], ["doc_id", "outline"])
+
+
+def _may_link(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs without those that have too few elements in the same parcels to be similar enough."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u4").reshape(-1, PARCELS) for c in ("outline", "hub_outline"))
+        most = np.minimum(a, b).sum(axis=1, dtype="i8")  # no more elements can be common
+        near = 100 * most >= percent * (a.sum(axis=1, dtype="i8") + b.sum(axis=1, dtype="i8") - most)
+        yield batch.select(["doc_id", "hub"]).filter(pa.array(near))
 
 
 def _link_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -238,33 +233,42 @@ def _link_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         lambda h, m: _verify(percent, h, m), "a bigint, b bigint")
 
 
-def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, block: int = 1000) -> DataFrame:
-    """Links among documents whose groups (``name``, ``doc_id``, ``hub``) are several components.
+def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, at_once: int = 100_000_000) -> DataFrame:
+    """Links between the components that meet in a group (``name``, ``doc_id``, ``component``).
 
-    Overlapping groups form a cluster. Its documents are put in blocks by size, and
-    only blocks of sizes near enough for a link meet.
+    Each pair of documents is compared once, however many groups it shares. Few pairs pass the
+    comparison of outlines, so few sets move. Pairs are made about ``at_once`` at a time, which
+    bounds what is stored on the way.
     """
-    spark = groups.sparkSession
-    clusters = connected_components(groups.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    sized = clusters.toDF("doc_id", "cluster").join(sets.select("doc_id", F.length("elements").alias("size")), "doc_id")
-    sequence_within(sized, ["cluster"], ["size", "doc_id"], name="place") \
-        .select("doc_id", "cluster", "size", F.floor(F.col("place") / block).cast("int").alias("block")).write.parquet(f"{folder}/blocks")
-    placed = spark.read.schema("doc_id bigint, cluster bigint, size int, block int").parquet(f"{folder}/blocks")
-    spans = placed.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    other = spans.select("cluster", F.col("block").alias("next"), F.col("low").alias("next_low"))
-    meet = spans.join(other, "cluster").where((F.col("next") >= F.col("block"))
-                                              & (F.col("next_low") * percent <= F.col("high") * 100))
-    meet = meet.select("cluster", F.col("block").alias("x"), F.col("next").alias("y"))
-    each = meet.select("*", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
-    return placed.join(each, ["cluster", "block"]).join(sets, "doc_id").select("cluster", "x", "y", "doc_id", "elements") \
-        .groupBy("cluster", "x", "y").applyInArrow(lambda rows: _compare_blocks(percent, rows), "a bigint, b bigint")
+    spark, n = groups.sparkSession, F.col("n")
+    mark = F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("mark")
+    once = groups.groupBy("name").agg(F.count("*").alias("n"), mark).groupBy("n", "mark").agg(F.min("name").alias("name"))
+    # A large group's pairs are made in several shares.
+    groups.join(once.select("name", "n", F.ceil(n * n / 20_000_000).cast("int").alias("shares")), "name") \
+        .join(sets.select("doc_id", F.length("elements").alias("size")), "doc_id").write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    sets.mapInArrow(_outlines, "doc_id bigint, outline binary").write.parquet(f"{folder}/outlines")
+    outlines = spark.read.schema("doc_id bigint, outline binary").parquet(f"{folder}/outlines")
+    rounds = 1 + int((groups.agg(F.sum(n / 2)).first()[0] or 0) // at_once)
+    others = groups.select("name", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"),
+                           F.col("size").alias("hub_size"), F.explode(F.sequence(F.lit(1), "shares")).alias("share"))
+    for turn in range(rounds):
+        own = groups.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn) \
+            .withColumn("share", (F.pmod(F.hash("doc_id"), "shares") + 1).cast("int"))
+        pairs = own.join(others, ["name", "share"]).where(
+            (F.col("hub") < F.col("doc_id")) & (F.col("component") != F.col("hub_component"))
+            & (F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)).select("doc_id", "hub").distinct()
+        pairs.join(outlines, "doc_id").join(outlines.toDF("hub", "hub_outline"), "hub") \
+            .mapInArrow(partial(_may_link, percent), "doc_id bigint, hub bigint").write.parquet(f"{folder}/near/turn={turn}")
+    return _link_hubs(spark.read.schema("doc_id bigint, hub bigint").parquet(f"{folder}/near"), sets, percent)
 
 
 def _meetings(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str, folder: str, profiles_at: str) -> DataFrame:
     """Every document with its class of equal sets.
 
-    Writes ``met`` (``name``, ``doc_id``), the signatures that classes share, and ``sets``, the shingles of
-    those classes, to ``folder``. The texts are stored only until then.
+    Writes ``met`` (``name``, ``doc_id``, ``hub``), the signatures that classes share, and ``sets``, the shingles
+    of those classes, to ``folder``. Copies send no signatures: one document does for its class. The texts are
+    stored only until then.
     """
     spark, of = docs.sparkSession, (words, id_col, text_col)
     with working_folder(spark, "ngram-texts") as texts:
@@ -272,17 +276,15 @@ def _meetings(docs: DataFrame, words: int, percent: int, id_col: str, text_col:
         chunks.mapInArrow(partial(_profile, of), PROFILES).write.parquet(profiles_at)
         profiles = spark.read.schema(PROFILES).parquet(profiles_at)
         # Documents with equal sets form a class, which its smallest document stands for.
-        classes = profiles.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc_id").alias("class"))
-        classed = profiles.join(classes, ["high", "low"], "left")
-
-        bands = Bands(percent, profiles.agg(F.max("n_shingles")).first()[0] or 1)
-        met = chunks.mapInArrow(partial(_sign, of, bands, buckets_for(chunks, 4_000_000)), SIGNED) \
-            .groupBy("bucket").applyInArrow(_meet, "name bigint, doc_id bigint")
-        met.join(classed.select("doc_id", "class"), "doc_id").select("name", F.col("class").alias("doc_id")).distinct() \
-            .write.parquet(f"{texts}/met")
-        met = spark.read.schema("name bigint, doc_id bigint").parquet(f"{texts}/met")
-        met.join(met.groupBy("name").count().where("count > 1").select("name"), "name").write.parquet(f"{folder}/met")
-        met = spark.read.schema("name bigint, doc_id bigint").parquet(f"{folder}/met")
+        least = profiles.where("n_shingles > 0").groupBy("high", "low").agg(F.min(F.struct("doc_id", "chunk")).alias("least"))
+        classes = least.select("high", "low", F.col("least.doc_id").alias("class"), "least.chunk")
+        classed = profiles.join(classes.drop("chunk"), ["high", "low"], "left")
+
+        bands, buckets = Bands(percent, profiles.agg(F.max("n_shingles")).first()[0] or 1), buckets_for(chunks, 4_000_000)
+        chunks.groupBy("chunk").cogroup(classes.select("chunk", "class").groupBy("chunk")) \
+            .applyInArrow(lambda c, k: _sign(of, bands, buckets, c, k), SIGNED) \
+            .groupBy("bucket").applyInArrow(_meet, MET).write.parquet(f"{folder}/met")
+        met = spark.read.schema(MET).parquet(f"{folder}/met")
         wanted = met.select("doc_id").distinct().join(profiles.select("doc_id", "chunk"), "doc_id")
         chunks.groupBy("chunk").cogroup(wanted.groupBy("chunk")).applyInArrow(
             lambda c, w: _sets_of(of, c, w), "doc_id bigint, elements binary").write.parquet(f"{folder}/sets")
@@ -291,17 +293,15 @@ def _meetings(docs: DataFrame, words: int, percent: int, id_col: str, text_col:
 
 def _components(spark: SparkSession, percent: int, folder: str) -> DataFrame:
     """The components (``class``, ``component``) of the classes whose signatures and sets lie in ``folder``."""
-    met = spark.read.schema("name bigint, doc_id bigint").parquet(f"{folder}/met")
+    met = spark.read.schema(MET).parquet(f"{folder}/met")
     sets = spark.read.schema("doc_id bigint, elements binary").parquet(f"{folder}/sets")
-    hubs = met.groupBy("name").agg(F.min("doc_id").alias("hub"))
-    pairs = met.join(hubs, "name").groupBy("doc_id").agg(F.min("hub").alias("hub")).where("hub != doc_id")
+    pairs = met.groupBy("doc_id").agg(F.min("hub").alias("hub")).where("hub != doc_id")
     _link_hubs(pairs, sets, percent).write.parquet(f"{folder}/links")
     links = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
     components = connected_components(links).toDF("doc_id", "component")
     # Only groups that are not yet one component can hold links that matter.
-    open_ = met.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")) \
-        .groupBy("name").agg(F.min("doc_id").alias("hub"), F.min("component").alias("x"), F.max("component").alias("y")) \
-        .where("x != y").select("name", "hub")
+    met = met.join(components, "doc_id", "left").select("name", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    open_ = met.groupBy("name").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("name")
     _link_rest(met.join(open_, "name"), sets, percent, folder).write.parquet(f"{folder}/more-links")
     links = links.union(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/more-links"))
     return connected_components(links).toDF("class", "component")
