@@ -194,3 +194,16 @@ def test_empty_tables_give_empty_results(spark, docs):
     for found in (byte_bpe.count_tokens(none, file), packing.pack_documents(none, file), secrets.scan_secrets(none),
                   substring_dedup.remove_repeats(none), ngram_join.similar_documents(none), quality.accepted(none, labels)):
         assert found.count() == 0
+
+
+def test_documents_of_overlapping_groups_are_compared_by_pairs(spark, tmp_path):
+    """Made-up sets in a chain of groups: only pairs that share a group are made, each once."""
+    sets = [np.unique(np.random.default_rng(i // 2).integers(0, 1 << 63, 200, "u8")) for i in range(40)]
+    packed = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "doc_id long, elements binary")
+    groups = spark.createDataFrame([(g, i, i) for g in range(39) for i in (g, g + 1)] + [(100 + g, i, i) for g in range(39) for i in (g, g + 1)],
+                                   "name long, doc_id long, component long")
+    for at_once in (10, 1000):
+        folder = str(tmp_path / str(at_once))
+        found = ngram_join._link_rest(groups, packed, 85, folder, at_once).collect()
+        assert sorted(tuple(sorted(r)) for r in found) == [(i, i + 1) for i in range(0, 40, 2)]
+        assert spark.read.parquet(f"{folder}/near").count() == 20
