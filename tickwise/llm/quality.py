@@ -42,7 +42,7 @@ def _codes(characters: np.ndarray) -> np.ndarray:
     return codes
 
 
-def _batches_of(rows: Iterator[tuple], size: int = 1 << 22) -> Iterator[list[tuple]]:
+def _batches_of(rows: Iterator[tuple], size: int = 1 << 20) -> Iterator[list[tuple]]:
     """Rows that end in a text, in lists of about ``size`` characters."""
     held, total = [], 0
     for row in rows:
