@@ -29,10 +29,49 @@ MIN_POINTS = 5
 DEFAULT_CHUNK_OFFSETS = 1 << 22
 
 
+# What is known of a ticker from all its messages so far.
+TOTALS = ("ticker string, n long, sum decimal(38,18), large double, min double, max double, last double, "
+          "vn long, vsum decimal(38,18), vlarge double")
+_BEFORE_ALL = -(1 << 62)
+
+
+def add_totals(held: DataFrame, quotes: DataFrame) -> DataFrame:
+    """``held``, a row of ``TOTALS`` per ticker, after the later messages ``quotes``."""
+    p, v = F.col("adj_close"), F.col("volume")
+    new = quotes.filter(has_ticker()).groupBy("ticker").agg(
+        F.count(p).alias("n"), F.sum(C.exact_part(p)).alias("sum"), F.sum(C.large_part(p)).alias("large"),
+        F.min(p).alias("min"), F.max(p).alias("max"), F.max_by(p, F.when(p.isNotNull(), F.col("offset"))).alias("last"),
+        F.count(v).alias("vn"), F.sum(C.exact_part(v)).alias("vsum"), F.sum(C.large_part(v)).alias("vlarge"))
+    both = held.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1)))
+    merged = {"min": F.min, "max": F.max, "last": lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col("new")))}
+    columns = [c for c in held.columns if c != "ticker"]
+    return both.groupBy("ticker").agg(*[merged.get(c, F.sum)(c).cast(held.schema[c].dataType).alias(c) for c in columns])
+
+
+def _mean(total: Column | str, n: Column | str, least: Column | str, most: Column | str) -> Column:
+    """Rounding in the sum must not carry the mean of constant prices past them."""
+    return F.greatest(least, F.least(most, F.try_divide(total, n)))
+
+
+def trend_turns(stats: DataFrame, held: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """The statistics rows whose trend label differs from that of the ticker's row before; its first row does not.
+
+    ``held`` are the totals before ``stats``; they give the label of the last row before.
+    """
+    avg = _mean(C.sum_of_parts("sum", "large"), "n", "min", "max")
+    last = held.filter(F.col("n") >= min_points).select("ticker", C.trend_label(C.trend("last", avg)).alias("held_label"))
+    before = F.lag("trend_label").over(Window.partitionBy("ticker").orderBy("offset"))
+    return (stats.withColumn("before", before).join(last, "ticker", "left")
+            .filter(F.coalesce("before", "held_label") != F.col("trend_label"))
+            .select("offset", "ticker", "date", "trend", "trend_label"))
+
+
 def running_stats(quotes: DataFrame, min_points: int = MIN_POINTS,
-                  chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+                  chunk_offsets: int = DEFAULT_CHUNK_OFFSETS, held: DataFrame | None = None) -> DataFrame:
     """Statistics per message of a warm ticker, from decoded quotes.
 
+    ``held`` are the ``TOTALS`` of earlier messages, if there are any.
+
     ``quotes`` is read twice (once for the rows, once for the chunk totals);
     pass a stored table rather than an expensive plan.
     """
@@ -58,6 +97,8 @@ def running_stats(quotes: DataFrame, min_points: int = MIN_POINTS,
     running = ["n", "sum", "large", "min", "max", "last", "vn", "vsum", "vlarge"]
     last = F.max_by(F.struct(*[f"l_{c}" for c in running]), F.col("offset"))
     totals = rows.groupBy("ticker", "chunk").agg(last.alias("t")).select("ticker", "chunk", *[F.col(f"t.l_{c}").alias(c) for c in running])
+    if held is not None:
+        totals = totals.unionByName(held.withColumn("chunk", F.lit(_BEFORE_ALL)))
     before = Window.partitionBy("ticker").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     merged = {"min": F.min, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}
     prefix = totals.select("ticker", "chunk", *[merged.get(c, F.sum)(F.col(c)).over(before).alias(f"b_{c}") for c in running])
@@ -68,8 +109,7 @@ def running_stats(quotes: DataFrame, min_points: int = MIN_POINTS,
 
     n, vn = both("n", "long"), both("vn", "long")
     total, vsum = (C.sum_of_parts(both(f"{c}sum", "decimal(37,18)"), both(f"{c}large", "double")) for c in ("", "v"))
-    # Rounding in the sum must not carry the mean of constant prices past them.
-    avg_price = F.greatest(F.least("b_min", "l_min"), F.least(F.greatest("b_max", "l_max"), F.try_divide(total, n)))
+    avg_price = _mean(total, n, F.least("b_min", "l_min"), F.greatest("b_max", "l_max"))
     out = joined.select(
         "offset", "ticker", "date",
         avg_price.alias("avg_price"),
@@ -105,7 +145,7 @@ def latest_stats(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
         F.count(p).alias("n"), C.sum_of_parts(F.sum(C.exact_part(p)), F.sum(C.large_part(p))).alias("total"), F.min(p).alias("min_price"), F.max(p).alias("max_price"),
         F.max_by(p, F.when(p.isNotNull(), offset)).alias("last"),
         F.coalesce(F.try_divide(C.sum_of_parts(F.sum(C.exact_part(v)), F.sum(C.large_part(v))), F.count(v)), F.lit(0.0)).alias("avg_volume"))
-    avg_price = F.greatest("min_price", F.least("max_price", F.try_divide("total", "n")))
+    avg_price = _mean("total", "n", "min_price", "max_price")
     return (totals.filter(F.col("n") >= min_points)
             .withColumn("avg_price", avg_price)
             .withColumn("trend", C.trend("last", F.col("avg_price")))

@@ -32,7 +32,7 @@ from tickwise.operators import messages as M
 from tickwise.operators import model as ML
 from tickwise.operators.running import round_for_wire
 from tickwise.streaming.current_signals import keep_current
-from tickwise.streaming.running_stats import running_stats_stream, trend_alerts_stream
+from tickwise.streaming.running_stats import write_alerts, write_statistics
 from tickwise.streaming.sinks import Sink, fan_out
 
 
@@ -60,15 +60,14 @@ def decode_query(log: DataFrame, decoded: Sink, rejects: Sink, checkpoint: str,
 
 def stats_query(log: DataFrame, stats: Sink, stats_topic: Sink, checkpoint: str, available_now: bool = True,
                 interval: str = "10 seconds") -> StreamingQuery:
-    rows = running_stats_stream(M.decode_quotes(log))
     write = fan_out([(stats, lambda b: b), (stats_topic, lambda b: _as_json(round_for_wire(b)))])
-    return _start(rows, write, checkpoint, "running_stats", available_now, interval)
+    return _start(M.decode_quotes(log), write_statistics(f"{checkpoint}/totals", write), checkpoint, "running_stats", available_now, interval)
 
 
 def alerts_query(log: DataFrame, alerts: Sink, checkpoint: str, available_now: bool = True,
                  interval: str = "10 seconds") -> StreamingQuery:
     write = fan_out([(alerts, lambda b: b)])
-    return _start(trend_alerts_stream(M.decode_quotes(log)), write, checkpoint, "trend_alerts", available_now, interval)
+    return _start(M.decode_quotes(log), write_alerts(f"{checkpoint}/totals", write), checkpoint, "trend_alerts", available_now, interval)
 
 
 def predictions(model: PipelineModel, quotes: DataFrame) -> DataFrame:

@@ -1,138 +1,46 @@
-"""Running per-ticker statistics as a stateful stream.
-
-State per ticker is a fixed-size record (price count, sum, minimum,
-maximum, last price, volume count and sum, the sums in decimals), kept in the checkpointed state
-store, so memory does not grow with a ticker's history and a restart
-resumes with state intact. Within a micro-batch a ticker's messages are
-sorted by offset before they update the state, and one output row is
-produced per message once the ticker is warm, exactly as the batch replay
-in ``tickwise.operators.running`` computes it.
-
-The state function only depends on numpy and pandas and is shipped to the
-executors by value.
+"""Running per-ticker statistics over a stream, a micro-batch at a time.
+
+Each micro-batch is computed as ``tickwise.operators.running`` computes a whole
+log, starting from the totals of every ticker's earlier messages. So the work
+follows the number of messages, however many tickers a batch has. The totals are
+a fixed-size row per ticker, kept beside the query's checkpoint. Two versions
+alternate: batch n reads that of batch n - 1 and writes the other, so a batch that
+is run again after a failure gives the same rows.
 """
 
 from __future__ import annotations
 
-import functools
-import sys
+from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise import schemas
-from tickwise.functions import columns as C
-from tickwise.operators.messages import has_ticker
-from tickwise.operators.running import MIN_POINTS
-
-# Sums are kept as text: whole numbers of 10 ** -18, and the sum of amounts too large for those.
-STATE_SCHEMA = ("n long, psum string, plarge double, pmin double, pmax double, plast double, "
-                "vn long, vsum string, vlarge double")
-_START = (0, "0", 0.0, None, None, None, 0, "0", 0.0)
-_UNITS = 10 ** 18
-
-
-def _sums(exact, large, start: int, start_large: float):
-    """Running sums of decimals and of large numbers, and their last values to go on from."""
-    import itertools
-
-    import numpy as np
-
-    units = [0 if x is None else int(x.scaleb(18)) for x in exact]
-    whole = list(itertools.accumulate(units, initial=start))
-    rest = np.cumsum(np.concatenate([[start_large], np.nan_to_num(large.to_numpy(dtype="float64"))]))
-    # Division of whole numbers is rounded once, as the conversion of a decimal is.
-    return np.array([x / _UNITS for x in whole[1:]]) + rest[1:], whole[-1], float(rest[-1])
-
-
-def advance(batches, held: tuple, min_points: int):
-    """The state after one micro-batch of a ticker's messages, and their statistics rows."""
-    import numpy as np
-    import pandas as pd
-
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-    n0, s0, sl0, mn0, mx0, last0, vn0, vs0, vl0 = held
-    p = pd.to_numeric(pdf["adj_close"], errors="coerce").to_numpy(dtype="float64")
-    v = pd.to_numeric(pdf["volume"], errors="coerce").to_numpy(dtype="float64")
-    hp, hv = ~np.isnan(p), ~np.isnan(v)
-    n = n0 + np.cumsum(hp)
-    s, s1, sl1 = _sums(pdf["price_exact"], pdf["price_large"], int(s0), sl0)
-    mn = np.fmin.accumulate(np.concatenate([[np.inf if mn0 is None else mn0], np.where(hp, p, np.inf)]))[1:]
-    mx = np.fmax.accumulate(np.concatenate([[-np.inf if mx0 is None else mx0], np.where(hp, p, -np.inf)]))[1:]
-    last = pd.Series(np.concatenate([[np.nan if last0 is None else last0], p])).ffill().to_numpy()[1:]
-    vn = vn0 + np.cumsum(hv)
-    vs, vs1, vl1 = _sums(pdf["volume_exact"], pdf["volume_large"], int(vs0), vl0)
-
-    held = (int(n[-1]), str(s1), sl1,
-            None if np.isinf(mn[-1]) else float(mn[-1]),
-            None if np.isinf(mx[-1]) else float(mx[-1]),
-            None if np.isnan(last[-1]) else float(last[-1]),
-            int(vn[-1]), str(vs1), vl1)
-    warm = n >= min_points
-    with np.errstate(divide="ignore", invalid="ignore"):
-        avg = np.clip(s / n, mn, mx)
-        avg_volume = np.where(vn > 0, vs / np.where(vn > 0, vn, 1), 0.0)
-        trend = np.where(avg > 0, last / np.where(avg > 0, avg, 1.0), 1.0)
-    out = pd.DataFrame({
-        "offset": pdf["offset"].to_numpy(),
-        "ticker": pdf["ticker"].to_numpy(),
-        "date": pdf["date"].to_numpy(),
-        "avg_price": avg,
-        "min_price": mn,
-        "max_price": mx,
-        "avg_volume": avg_volume,
-        "trend": trend,
-        "trend_label": np.where(trend > 1.0, "UP", "DOWN"),
-        "data_points": n.astype("int64"),
-    })[warm]
-    return held, out
-
-
-def update_ticker(key, batches, state, min_points: int = MIN_POINTS):
-    """Apply one micro-batch of a ticker's messages to its running state."""
-    held, rows = advance(batches, state.get if state.exists else _START, min_points)
-    state.update(held)
-    if len(rows):
-        yield rows
-
-
-def alert_ticker(key, batches, state, min_points: int = MIN_POINTS):
-    """The rows of one micro-batch whose trend label differs from the row before; the state also holds the last label."""
-    *held, label = state.get if state.exists else (*_START, None)
-    held, rows = advance(batches, tuple(held), min_points)
-    labels = rows["trend_label"].tolist()
-    turned = [before is not None and before != now for before, now in zip([label, *labels], labels)]
-    state.update((*held, labels[-1] if labels else label))
-    if any(turned):
-        yield rows.loc[turned, ["offset", "ticker", "date", "trend", "trend_label"]]
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from tickwise.operators.running import MIN_POINTS, TOTALS, add_totals, running_stats, trend_turns
+from tickwise.streaming.sinks import read_output
 
-def _by_ticker(quotes: DataFrame, update, output, state: str, min_points: int) -> DataFrame:
-    rows = quotes.filter(has_ticker()).select("offset", "ticker", "date",
-                                              F.col("adj_close"), F.col("volume"),
-                                              C.exact_part("adj_close").alias("price_exact"), C.large_part("adj_close").alias("price_large"),
-                                              C.exact_part("volume").alias("volume_exact"), C.large_part("volume").alias("volume_large"))
-    return rows.groupBy("ticker").applyInPandasWithState(
-        functools.partial(update, min_points=min_points),
-        outputStructType=output,
-        stateStructType=state,
-        outputMode="append",
-        timeoutConf="NoTimeout",
-    )
 
+def _with_totals(folder: str, rows_of: Callable[[DataFrame, DataFrame], DataFrame],
+                 write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``rows_of`` a batch of decoded quotes and the totals before it."""
+    def step(quotes: DataFrame, batch_id: int) -> None:
+        spark = quotes.sparkSession
+        schema = spark.createDataFrame([], f"{TOTALS}, batch long").schema
+        held = read_output(spark, f"{folder}/{(batch_id - 1) % 2}", schema).filter(F.col("batch") == batch_id - 1).drop("batch")
+        quotes.persist()
+        try:
+            add_totals(held, quotes).withColumn("batch", F.lit(batch_id).cast("long")) \
+                .write.mode("overwrite").parquet(f"{folder}/{batch_id % 2}")
+            write(rows_of(quotes, held), batch_id)
+        finally:
+            quotes.unpersist()
+    return step
 
-def running_stats_stream(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """Statistics rows from a stream of decoded quotes (append mode)."""
-    return _by_ticker(quotes, update_ticker, schemas.RUNNING_STATS, STATE_SCHEMA, min_points)
 
+def write_statistics(folder: str, write: Callable[[DataFrame, int], None], min_points: int = MIN_POINTS) -> Callable[[DataFrame, int], None]:
+    """Hands ``write`` the statistics rows of each batch of decoded quotes; totals are kept in ``folder``."""
+    return _with_totals(folder, lambda quotes, held: running_stats(quotes, min_points, held=held), write)
 
-def trend_alerts_stream(quotes: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """From a stream of decoded quotes, the statistics rows at which a ticker's trend turns (append mode).
 
-    A ticker's first row is no alert.
-    """
-    return _by_ticker(quotes, alert_ticker, schemas.TREND_ALERT, f"{STATE_SCHEMA}, label string", min_points)
+def write_alerts(folder: str, write: Callable[[DataFrame, int], None], min_points: int = MIN_POINTS) -> Callable[[DataFrame, int], None]:
+    """Hands ``write`` the statistics rows at which a ticker's trend turns; a ticker's first row is no alert."""
+    return _with_totals(folder, lambda quotes, held: trend_turns(running_stats(quotes, min_points, held=held), held, min_points), write)
