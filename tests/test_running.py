@@ -224,3 +224,13 @@ def test_queries_take_any_stream_and_write_to_any_function(spark):
     assert sorted(r.offset for r in seen["stats"]) == [4, 5]
     assert {(r.key, json.loads(r.value)["data_points"]) for r in seen["topic"]} == {("T", 5), ("T", 6)}
     assert len(seen["decoded"]) == 6 and [r.offset for r in seen["rejects"]] == [6]
+
+
+def test_a_micro_batch_has_a_segment_for_every_core(spark, tables, monkeypatch):
+    from tickwise.plans import streams as PS
+    monkeypatch.setattr(PS, "SEGMENT_ROWS", 800)
+    report = PS.stream_progress_report(spark, tables).collect()
+    messages = spark.read.schema(schemas.TOPIC).parquet(f"{tables}/quote_messages.parquet").count()
+    segments = -(-messages // 800)
+    assert len([r for r in report if r.input_rows]) == -(-segments // spark.sparkContext.defaultParallelism)
+    assert sum(r.input_rows for r in report) == messages
