@@ -207,3 +207,15 @@ def test_documents_of_overlapping_groups_are_compared_by_pairs(spark, tmp_path):
         found = ngram_join._link_rest(groups, packed, 85, folder, at_once).collect()
         assert sorted(tuple(sorted(r)) for r in found) == [(i, i + 1) for i in range(0, 40, 2)]
         assert spark.read.parquet(f"{folder}/near").count() == 20
+
+
+def test_copies_that_differ_too_much_are_not_compared_with_each_other(spark, tmp_path):
+    """Made-up copies of one set, each with 40 of 200 elements replaced: all in one group, none similar to another."""
+    draw = np.random.default_rng(7)
+    origin = draw.integers(0, 1 << 63, 200, "u8")
+    sets = [origin, *(np.r_[draw.permutation(origin)[40:], draw.integers(0, 1 << 63, 40, "u8")] for _ in range(60))]
+    packed = spark.createDataFrame([(i, bytearray(np.sort(s).tobytes())) for i, s in enumerate(sets)], "doc_id long, elements binary")
+    group = spark.createDataFrame([(1, i, i) for i in range(len(sets))], "name long, doc_id long, component long")
+    assert ngram_join._link_rest(group, packed, 85, str(tmp_path)).count() == 0
+    groups = spark.read.parquet(f"{tmp_path}/groups")
+    assert sum(r["count"] ** 2 for r in groups.groupBy(groups.columns[0]).count().collect()) <= 10 * len(sets)

@@ -6,8 +6,8 @@ entirely; the fingerprint of a set's elements in a part is its signature.
 Sets of similar size use the same parts. Candidates that share a signature
 are then compared in full, first with one hub per document: as most groups
 turn out to be one component, few others remain. Of those, documents of
-different components are compared that share a signature, first by how many
-elements they have in each of some parcels.
+different components are compared that share one of their rarest elements,
+first by how many elements they have in each of some parcels.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tickwise.session import fresh_dir
 
 PROFILES = "doc_id bigint, chunk bigint, n_shingles bigint, high bigint, low bigint"
 SIGNED = "bucket int, names binary, docs binary, sizes binary"
-MET = "name bigint, doc_id bigint, hub bigint"
+MET = "name bigint, doc_id bigint, n bigint"
 BASE = 0xC2B2AE3D27D4EB4F
 PARCELS = 128
 
@@ -169,7 +169,7 @@ def _sign(of: tuple, bands: Bands, buckets: int, chunk: pa.Table, classes: pa.Ta
 
 @frugal
 def _meet(sent: pa.Table) -> pa.Table:
-    """Signatures with several documents, those documents, and the smallest of them."""
+    """Signatures with several documents, those documents, and their number."""
     names = np.concatenate([np.frombuffer(n, "u8") for n in sent["names"].to_pylist()])
     docs = np.concatenate([np.repeat(np.frombuffer(d, "i8"), np.frombuffer(s, "<u4"))
                            for d, s in zip(sent["docs"].to_pylist(), sent["sizes"].to_pylist())])
@@ -177,9 +177,9 @@ def _meet(sent: pa.Table) -> pa.Table:
     names, docs = names[order], docs[order]
     same = names[1:] == names[:-1]
     starts = np.flatnonzero(np.r_[True, ~same])
-    hubs = np.repeat(docs[starts], np.diff(np.r_[starts, len(docs)]))
+    times = np.diff(np.r_[starts, len(docs)])
     several = np.r_[False, same] | np.r_[same, False]
-    return pa.table({"name": names[several].astype("i8"), "doc_id": docs[several], "hub": hubs[several]})
+    return pa.table({"name": names[several].astype("i8"), "doc_id": docs[several], "n": np.repeat(times, times)[several]})
 
 
 @frugal
@@ -233,40 +233,82 @@ def _link_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         lambda h, m: _verify(percent, h, m), "a bigint, b bigint")
 
 
+@frugal
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every element of every set."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["elements"]).to_numpy() // 8
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes)),
+                                          pa.array(np.frombuffer(b"".join(batch["elements"].to_pylist()), "i8"))], ["doc_id", "element"])
+
+
+def _rarest(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest elements of ``docs``, as many as a set can hold before the first that it shares with a similar one.
+
+    ``at`` is an element's place in its set, rarest first; all sets sort their elements alike.
+    """
+    rows = sets.join(docs, "doc_id", "left_semi").mapInArrow(_elements, "doc_id bigint, element bigint")
+    often = rows.groupBy("element").agg(F.count("*").cast("int").alias("often"))
+    ranked = rows.join(often, "element").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("often", "element"))).alias("ranked")) \
+        .withColumn("size", F.size("ranked"))
+    most = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    return ranked.select("doc_id", "size", F.posexplode(F.slice("ranked", F.lit(1), most)).alias("at", "kept")) \
+        .select("doc_id", "size", "at", "kept.*").join(docs, "doc_id")
+
+
 def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, at_once: int = 100_000_000) -> DataFrame:
     """Links between the components that meet in a group (``name``, ``doc_id``, ``component``).
 
-    Each pair of documents is compared once, however many groups it shares. Few pairs pass the
-    comparison of outlines, so few sets move. Pairs are made about ``at_once`` at a time, which
+    Similar sets share one of their rarest elements. Sets that differ much from the text they stem from
+    have enough elements of their own there, so they are not compared with all its other copies. Few pairs
+    pass the comparison of outlines, so few sets move. Pairs are made about ``at_once`` at a time, which
     bounds what is stored on the way.
     """
     spark, n = groups.sparkSession, F.col("n")
+    groups.select("doc_id", "component").distinct().write.parquet(f"{folder}/open")
+    _rarest(spark.read.parquet(f"{folder}/open"), sets, percent).write.parquet(f"{folder}/rarest")
+    rarest = spark.read.parquet(f"{folder}/rarest")
+    # Of elements that the same documents share, the rarest does.
     mark = F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("mark")
-    once = groups.groupBy("name").agg(F.count("*").alias("n"), mark).groupBy("n", "mark").agg(F.min("name").alias("name"))
+    once = rarest.groupBy("often", "element").agg(F.count("*").alias("n"), mark, F.min("component").alias("x"), F.max("component").alias("y")) \
+        .where("x != y").groupBy("n", "mark").agg(F.min(F.struct("often", "element")).alias("first"))
     # A large group's pairs are made in several shares.
-    groups.join(once.select("name", "n", F.ceil(n * n / 20_000_000).cast("int").alias("shares")), "name") \
-        .join(sets.select("doc_id", F.length("elements").alias("size")), "doc_id").write.parquet(f"{folder}/groups")
+    rarest.drop("often").join(once.select("first.element", "n", F.ceil(n * n / 20_000_000).cast("int").alias("shares")), "element") \
+        .write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     sets.mapInArrow(_outlines, "doc_id bigint, outline binary").write.parquet(f"{folder}/outlines")
     outlines = spark.read.schema("doc_id bigint, outline binary").parquet(f"{folder}/outlines")
     rounds = 1 + int((groups.agg(F.sum(n / 2)).first()[0] or 0) // at_once)
-    others = groups.select("name", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"),
+    others = groups.select("element", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"), F.col("at").alias("hub_at"),
                            F.col("size").alias("hub_size"), F.explode(F.sequence(F.lit(1), "shares")).alias("share"))
+    common = F.least(F.col("size") - F.col("at"), F.col("hub_size") - F.col("hub_at")).cast("long")  # if this is the first, no more are
     for turn in range(rounds):
         own = groups.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn) \
             .withColumn("share", (F.pmod(F.hash("doc_id"), "shares") + 1).cast("int"))
-        pairs = own.join(others, ["name", "share"]).where(
+        pairs = own.join(others, ["element", "share"]).where(
             (F.col("hub") < F.col("doc_id")) & (F.col("component") != F.col("hub_component"))
-            & (F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent)).select("doc_id", "hub").distinct()
+            & (common * (100 + percent) >= (F.col("size").cast("long") + F.col("hub_size")) * percent)).select("doc_id", "hub").distinct()
         pairs.join(outlines, "doc_id").join(outlines.toDF("hub", "hub_outline"), "hub") \
             .mapInArrow(partial(_may_link, percent), "doc_id bigint, hub bigint").write.parquet(f"{folder}/near/turn={turn}")
     return _link_hubs(spark.read.schema("doc_id bigint, hub bigint").parquet(f"{folder}/near"), sets, percent)
 
 
+def _hubs(met: DataFrame) -> DataFrame:
+    """For every document the one that meets others most often, of those that share a signature with it (``doc_id``, ``hub``).
+
+    The text that copies stem from is closer to them than they are to each other.
+    """
+    known = met.groupBy("doc_id").agg(F.sum("n").alias("times"))
+    rank = F.struct("times", (-F.col("doc_id")).alias("last"))
+    ranked = met.join(known, "doc_id").select("name", "doc_id", rank.alias("rank"))
+    best = ranked.groupBy("name").agg(F.max("rank").alias("best"))
+    return ranked.join(best, "name").groupBy("doc_id").agg((-F.max("best")["last"]).alias("hub")).where("hub != doc_id")
+
+
 def _meetings(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str, folder: str, profiles_at: str) -> DataFrame:
     """Every document with its class of equal sets.
 
-    Writes ``met`` (``name``, ``doc_id``, ``hub``), the signatures that classes share, and ``sets``, the shingles
+    Writes ``met`` (``name``, ``doc_id``, ``n``), the signatures that classes share, and ``sets``, the shingles
     of those classes, to ``folder``. Copies send no signatures: one document does for its class. The texts are
     stored only until then.
     """
@@ -295,8 +337,7 @@ def _components(spark: SparkSession, percent: int, folder: str) -> DataFrame:
     """The components (``class``, ``component``) of the classes whose signatures and sets lie in ``folder``."""
     met = spark.read.schema(MET).parquet(f"{folder}/met")
     sets = spark.read.schema("doc_id bigint, elements binary").parquet(f"{folder}/sets")
-    pairs = met.groupBy("doc_id").agg(F.min("hub").alias("hub")).where("hub != doc_id")
-    _link_hubs(pairs, sets, percent).write.parquet(f"{folder}/links")
+    _link_hubs(_hubs(met), sets, percent).write.parquet(f"{folder}/links")
     links = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
     components = connected_components(links).toDF("doc_id", "component")
     # Only groups that are not yet one component can hold links that matter.
