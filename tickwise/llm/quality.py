@@ -82,6 +82,8 @@ def _ask(docs: pa.Table, trusted: pa.Table) -> pa.Table:
         starts = np.arange(sum(lengths)) + (ORDER - 1) * np.repeat(np.arange(len(texts)), lengths)
         joined = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), ORDER)[starts]
         parts.append(_merged(np.concatenate([_codes(t) for t in texts]), np.repeat([k for k, _ in batch], lengths).astype("f8"), joined))
+        if len(parts) == 4:  # batches share most of their sequences
+            parts = [_merged(*(np.concatenate(side) for side in zip(*parts)))]
     if not parts:
         return pa.table({"_block": pa.array([], pa.int32()), "gram": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
     _, counts, characters = _merged(*(np.concatenate(side) for side in zip(*parts)))
@@ -104,7 +106,7 @@ def fit(counts: DataFrame, folder: str) -> DataFrame:
     ``counts`` has every ``gram`` that is asked for and its number ``n`` in trusted text, which may be 0.
     """
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return rows.sparkSession.read.parquet(f"{folder}/{name}")
 
     levels = [counts]
@@ -177,9 +179,9 @@ def score(docs: DataFrame, trusted: DataFrame, folder: str, block: int = 24 << 2
     placed = docs.select(*docs.columns, number.alias("_id"), place(F.coalesce(number, "text")))
     known = trusted.select(place("_trusted"), "_trusted")
     placed.select("_block", "_id", "text").groupBy("_block").cogroup(known.groupBy("_block")) \
-        .applyInArrow(_ask, "_block int, gram string, n bigint").write.parquet(f"{folder}/asked")
+        .applyInArrow(_ask, "_block int, gram string, n bigint").write.option("compression", "zstd").parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
-    asked.groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    asked.groupBy("gram").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/counts")
     model = asked.select("_block", "gram").join(fit(spark.read.parquet(f"{folder}/counts"), folder), "gram")
     schema = T.StructType([*docs.schema, T.StructField("_known", T.BooleanType()), T.StructField("_perplexity", T.DoubleType())])
     return placed.groupBy("_block").cogroup(model.unionByName(known, allowMissingColumns=True).groupBy("_block")).applyInArrow(_score, schema)
