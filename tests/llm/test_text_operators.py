@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -219,3 +220,13 @@ def test_copies_that_differ_too_much_are_not_compared_with_each_other(spark, tmp
     assert ngram_join._link_rest(group, packed, 85, str(tmp_path)).count() == 0
     groups = spark.read.parquet(f"{tmp_path}/groups")
     assert sum(r["count"] ** 2 for r in groups.groupBy(groups.columns[0]).count().collect()) <= 10 * len(sets)
+
+
+def test_texts_move_to_their_blocks_compressed():
+    texts = [f"{i} plain words that come again and again in every text of this block" * 20 for i in range(400)]
+    batch = pa.RecordBatch.from_pydict({"_block": pa.array([i % 3 for i in range(400)], pa.int32()), "text": texts})
+    packs = pa.Table.from_batches(list(quality._pack(iter([batch, batch.slice(0, 0)]))))
+    assert packs["_block"].to_pylist() == [0, 1, 2]
+    assert sum(map(len, packs["rows"].to_pylist())) < sum(map(len, texts)) / 4
+    for block in range(3):
+        assert quality._unpack(packs.slice(block, 1))["text"].to_pylist() == texts[block::3]

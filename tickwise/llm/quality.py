@@ -12,6 +12,7 @@ variety.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.llm.chunks import brief_shuffles, frugal, working_folder
+from tickwise.llm.chunks import brief_shuffles, frugal, load_chunk, working_folder
 from tickwise.session import fresh_dir
 
 ORDER = 5
+PACKED = "_block int, rows binary"
+
+
+@frugal
+def _pack(batches: Iterator[pa.RecordBatch], size: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``_block``, compressed together whenever about ``size`` bytes have come."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks().sort_by("_block").combine_chunks()
+        blocks, at = np.unique(table["_block"].to_numpy(), return_index=True)
+        rows = []
+        for start, end in zip(at, [*at[1:], len(table)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=options) as out:
+                out.write_table(table.slice(start, end - start))
+            rows.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(rows, pa.binary())], ["_block", "rows"])
+
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield packed(held)
+            held, total = [], 0
+    if total:
+        yield packed(held)
+
+
+def _unpack(packed: pa.Table) -> pa.Table:
+    return pa.concat_tables(load_chunk(rows) for rows in packed["rows"].to_pylist())
 
 
 def _characters(text: str) -> np.ndarray:
@@ -74,6 +107,9 @@ def _merged(codes: np.ndarray, counts: np.ndarray, characters: np.ndarray) -> tu
 @frugal
 def _ask(docs: pa.Table, trusted: pa.Table) -> pa.Table:
     """The different sequences of a block and their number in trusted text."""
+    if not len(docs):
+        return pa.table({})
+    docs = _unpack(docs)
     known = pc.is_in(docs["_id"], value_set=trusted["_trusted"].combine_chunks()).to_pylist()
     rows, parts = ((k, t) for k, t in zip(known, docs["text"].to_pylist()) if t), []
     for batch in _batches_of(rows):
@@ -143,8 +179,12 @@ def _score(docs: pa.Table, model: pa.Table) -> pa.Table:
     documents. What a trusted text alone holds counts as unseen there; else these
     texts would look more regular than equally good ones.
     """
+    if not len(docs):
+        return pa.table({})
+    docs = _unpack(docs)
     is_known = pc.is_in(docs["_id"], value_set=model["_trusted"].drop_null().combine_chunks())
-    model = model.filter(pc.is_valid(model["gram"]))
+    model = model.filter(pc.is_valid(model["rows"]))
+    model = _unpack(model) if len(model) else pa.table({"gram": pa.array([], pa.string()), "n": [], "loss": [], "unseen": []})
     codes = np.concatenate([np.zeros(0, "u8"), *(_codes(np.frombuffer("".join(part.to_pylist()).encode("utf-32-le"), "u4"))[::ORDER]
                                                  for at in range(0, len(model), 100_000) for part in [model["gram"].slice(at, 100_000)])])
     times, loss, unseen = (model[c].to_numpy() for c in ("n", "loss", "unseen"))
@@ -172,19 +212,24 @@ def score(docs: DataFrame, trusted: DataFrame, folder: str, block: int = 24 << 2
 
     Blocks have about ``block`` bytes of text. A document's block follows
     from its id, so its label meets it there, and no join moves the text.
+    Texts and the model's sequences move to their blocks in compressed packs.
     """
     spark, number = docs.sparkSession, F.col("doc_id").cast("string")
     blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks)).cast("int").alias("_block")
     placed = docs.select(*docs.columns, number.alias("_id"), place(F.coalesce(number, "text")))
     known = trusted.select(place("_trusted"), "_trusted")
-    placed.select("_block", "_id", "text").groupBy("_block").cogroup(known.groupBy("_block")) \
-        .applyInArrow(_ask, "_block int, gram string, n bigint").write.option("compression", "zstd").parquet(f"{folder}/asked")
-    asked = spark.read.parquet(f"{folder}/asked")
-    asked.groupBy("gram").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/counts")
-    model = asked.select("_block", "gram").join(fit(spark.read.parquet(f"{folder}/counts"), folder), "gram")
+    with working_folder(spark, "text-quality-counts") as counts:
+        placed.select("_block", "_id", "text").mapInArrow(_pack, PACKED).groupBy("_block").cogroup(known.groupBy("_block")) \
+            .applyInArrow(_ask, "_block int, gram string, n bigint").write.option("compression", "zstd").parquet(f"{counts}/asked")
+        asked = spark.read.parquet(f"{counts}/asked")
+        asked.groupBy("gram").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{counts}/counts")
+        asked.select("_block", "gram").join(fit(spark.read.parquet(f"{counts}/counts"), counts), "gram") \
+            .mapInArrow(_pack, PACKED).write.parquet(f"{folder}/model")
+    model = spark.read.schema(PACKED).parquet(f"{folder}/model")
     schema = T.StructType([*docs.schema, T.StructField("_known", T.BooleanType()), T.StructField("_perplexity", T.DoubleType())])
-    return placed.groupBy("_block").cogroup(model.unionByName(known, allowMissingColumns=True).groupBy("_block")).applyInArrow(_score, schema)
+    return placed.mapInArrow(_pack, PACKED).groupBy("_block").cogroup(model.unionByName(known, allowMissingColumns=True).groupBy("_block")) \
+        .applyInArrow(_score, schema)
 
 
 def _bounds(known: DataFrame, tail: float) -> DataFrame:
