@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -222,6 +222,22 @@ def test_copies_that_differ_too_much_are_not_compared_with_each_other(spark, tmp
     assert sum(r["count"] ** 2 for r in groups.groupBy(groups.columns[0]).count().collect()) <= 10 * len(sets)
 
 
+def test_rarest_elements_equal_brute_force(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    domain = rng.integers(-2**63, 2**63 - 1, 300)
+    sets = {doc: np.unique(rng.choice(domain[:rng.integers(40, 300)], 30)) for doc in range(60)}
+    rows = spark.createDataFrame([(doc, own.tobytes()) for doc, own in sets.items()], "doc_id bigint, elements binary")
+    chosen = {doc: doc // 2 for doc in sets if doc % 3}
+    docs = spark.createDataFrame(list(chosen.items()), "doc_id bigint, component bigint")
+    found = ngram_join._rarest(docs, rows, 80, str(tmp_path), at_once=200).collect()
+    often = Counter(e for doc in chosen for e in sets[doc].tolist())
+    expected = []
+    for doc, component in chosen.items():
+        ranked = sorted((often[e], e) for e in sets[doc].tolist())
+        expected += [(doc, component, len(ranked), at, *ranked[at]) for at in range(len(ranked) * 20 // 100 + 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_texts_move_to_their_blocks_compressed():
     texts = [f"{i} plain words that come again and again in every text of this block" * 20 for i in range(400)]
     batch = pa.RecordBatch.from_pydict({"_block": pa.array([i % 3 for i in range(400)], pa.int32()), "text": texts})

@@ -189,18 +189,16 @@ def _sets_of(of: tuple, chunk: pa.Table, wanted: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "elements": pa.array([own.sets[i].tobytes() for i in place], pa.binary())})
 
 
-def _verify(percent: int, hub: pa.Table, members: pa.Table) -> pa.Table:
-    """Members whose set is similar enough to the hub's."""
-    linked = []
-    if len(hub) and len(members):
-        center = np.frombuffer(hub["center"][0].as_py(), "u8")
-        for doc, packed in zip(members["doc_id"].to_pylist(), members["elements"].to_pylist()):
-            own = np.frombuffer(packed, "u8")
-            common = int((center[np.minimum(np.searchsorted(center, own), len(center) - 1)] == own).sum())
-            if 100 * common >= percent * (len(own) + len(center) - common):
-                linked.append(doc)
-    a = hub["hub"][0].as_py() if linked else None
-    return pa.table({"a": pa.array([a] * len(linked), pa.int64()), "b": pa.array(linked, pa.int64())})
+def _verify(percent: int, rows: pa.Table) -> pa.Table:
+    """Members whose set is similar enough to the hub's, which is among the rows."""
+    hub, linked = rows["hub"][0].as_py(), []
+    center = np.frombuffer(rows["elements"][pc.index(rows["doc_id"], hub).as_py()].as_py(), "u8")
+    for doc, packed in zip(rows["doc_id"].to_pylist(), rows["elements"].to_pylist()):
+        own = np.frombuffer(packed, "u8")
+        common = int((center[np.minimum(np.searchsorted(center, own), len(center) - 1)] == own).sum())
+        if doc != hub and 100 * common >= percent * (len(own) + len(center) - common):
+            linked.append(doc)
+    return pa.table({"a": pa.array([hub] * len(linked), pa.int64()), "b": pa.array(linked, pa.int64())})
 
 
 @frugal
@@ -222,38 +220,82 @@ def _may_link(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _link_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``doc_id`` and ``hub`` that are similar enough; a hub's are compared a thousand at a time."""
+    """The pairs of ``doc_id`` and ``hub`` that are similar enough; a hub's are compared a thousand at a time.
+
+    Hubs fetch their sets together with the others, so that all sets move only once for it.
+    """
     shares = pairs.groupBy("hub").agg(F.ceil(F.count("*") / 1000).cast("int").alias("shares"))
-    centers = shares.join(sets.withColumnRenamed("doc_id", "hub"), "hub").select(
-        "hub", F.col("elements").alias("center"), F.explode(F.sequence(F.lit(1), "shares")).alias("share"))
-    members = pairs.join(shares, "hub").join(sets, "doc_id").select(
-        F.col("hub").alias("own_hub"), (F.pmod(F.xxhash64("doc_id"), "shares") + 1).cast("int").alias("own_share"),
-        "doc_id", "elements")
-    return centers.groupBy("hub", "share").cogroup(members.groupBy("own_hub", "own_share")).applyInArrow(
-        lambda h, m: _verify(percent, h, m), "a bigint, b bigint")
+    centers = shares.select("hub", F.explode(F.sequence(F.lit(1), "shares")).alias("share"), F.col("hub").alias("doc_id"))
+    members = pairs.join(shares, "hub").select("hub", (F.pmod(F.xxhash64("doc_id"), "shares") + 1).cast("int").alias("share"), "doc_id")
+    return members.union(centers).join(sets, "doc_id").groupBy("hub", "share").applyInArrow(
+        lambda rows: _verify(percent, rows), "a bigint, b bigint")
+
+
+def _of_open(sets: pa.Table, open_: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids and sizes of those ``sets`` whose documents are ``open_``, and their elements one after another."""
+    sets = sets.filter(pc.is_in(sets["doc_id"], value_set=open_["doc_id"].combine_chunks()))
+    elements = np.frombuffer(b"".join(sets["elements"].to_pylist()), "i8")
+    return sets["doc_id"].to_numpy(), pc.binary_length(sets["elements"]).to_numpy().astype("i8") // 8, elements
 
 
 @frugal
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every element of every set."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["elements"]).to_numpy() // 8
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes)),
-                                          pa.array(np.frombuffer(b"".join(batch["elements"].to_pylist()), "i8"))], ["doc_id", "element"])
+def _tally(spans: int, sets: pa.Table, open_: pa.Table) -> pa.Table:
+    """How many sets of a part have each element, packed by the span that the element lies in, of at least ``spans``."""
+    elements, times = np.unique(_of_open(sets, open_)[2], return_counts=True)
+    span = elements >> (64 - spans.bit_length())
+    found, at = np.unique(span, return_index=True)
+    return pa.table({"part": pa.array([open_["part"][0].as_py()] * len(found), pa.int32()), "span": found.astype("i4"),
+                     "elements": pa.array([e.tobytes() for e in np.split(elements, at[1:])][:len(found)], pa.binary()),
+                     "times": pa.array([t.astype("<u4").tobytes() for t in np.split(times, at[1:])][:len(found)], pa.binary())})
 
 
-def _rarest(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+@frugal
+def _total(tallies: pa.Table) -> pa.Table:
+    """For the elements of each tally of a span, how many sets of all parts have them."""
+    own = [np.frombuffer(e, "i8") for e in tallies["elements"].to_pylist()]
+    _, place = np.unique(np.concatenate(own), return_inverse=True)
+    often = np.bincount(place, np.frombuffer(b"".join(tallies["times"].to_pylist()), "<u4"))[place].astype("<u4")
+    packed = [o.tobytes() for o in np.split(often, np.cumsum([len(o) for o in own])[:-1])]
+    return pa.table({"part": tallies["part"], "span": tallies["span"], "often": pa.array(packed, pa.binary())})
+
+
+@frugal
+def _rank(percent: int, sets: pa.Table, known: pa.Table) -> pa.Table:
+    """The rarest elements of a part's sets. ``known`` has its totals and, in rows of their own, its open documents."""
+    open_ = known.filter(pc.is_valid(known["doc_id"])).sort_by("doc_id")
+    ids, sizes, elements = _of_open(sets, open_)
+    totals = known.filter(pc.is_valid(known["span"])).sort_by("span")["often"].to_pylist()
+    often = np.frombuffer(b"".join(totals), "<u4")[np.unique(elements, return_inverse=True)[1]]
+    doc = np.repeat(np.arange(len(ids)), sizes)
+    order = np.lexsort((elements, often, doc))
+    at = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    kept = at < (sizes * (100 - percent) // 100 + 1)[doc]
+    chosen, at = order[kept], at[kept]
+    component = open_["component"].to_numpy()[np.searchsorted(open_["doc_id"].to_numpy(), ids)]
+    return pa.table({"doc_id": ids[doc[chosen]], "component": component[doc[chosen]], "size": sizes[doc[chosen]].astype("i4"),
+                     "at": at.astype("i4"), "often": often[chosen].astype("i4"), "element": elements[chosen]})
+
+
+def _rarest(docs: DataFrame, sets: DataFrame, percent: int, folder: str, at_once: int = 4_000_000) -> DataFrame:
     """The rarest elements of ``docs``, as many as a set can hold before the first that it shares with a similar one.
 
-    ``at`` is an element's place in its set, rarest first; all sets sort their elements alike.
+    ``at`` is an element's place in its set, rarest first; all sets sort their elements alike. Sets are dealt
+    into parts of about ``at_once`` elements, and a part asks once for each element it has, so elements
+    never move as rows of their own.
     """
-    rows = sets.join(docs, "doc_id", "left_semi").mapInArrow(_elements, "doc_id bigint, element bigint")
-    often = rows.groupBy("element").agg(F.count("*").cast("int").alias("often"))
-    ranked = rows.join(often, "element").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("often", "element"))).alias("ranked")) \
-        .withColumn("size", F.size("ranked"))
-    most = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
-    return ranked.select("doc_id", "size", F.posexplode(F.slice("ranked", F.lit(1), most)).alias("at", "kept")) \
-        .select("doc_id", "size", "at", "kept.*").join(docs, "doc_id")
+    spark = docs.sparkSession
+    total = (sets.agg(F.sum(F.octet_length("elements"))).first()[0] or 0) // 8
+    parts = max(1 + total // at_once, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")
+    dealt, open_ = sets.select(part, "doc_id", "elements"), docs.select(part, "doc_id", "component")
+    dealt.groupBy("part").cogroup(open_.groupBy("part")) \
+        .applyInArrow(lambda s, o: _tally(parts, s, o) if len(o) else pa.table({}), "part int, span int, elements binary, times binary") \
+        .groupBy("span").applyInArrow(_total, "part int, span int, often binary") \
+        .write.option("compression", "zstd").parquet(f"{folder}/often")
+    often = spark.read.schema("part int, span int, often binary").parquet(f"{folder}/often")
+    return dealt.groupBy("part").cogroup(often.unionByName(open_, allowMissingColumns=True).groupBy("part")) \
+        .applyInArrow(lambda s, k: _rank(percent, s, k) if len(k) else pa.table({}),
+                      "doc_id bigint, component bigint, size int, at int, often int, element bigint")
 
 
 def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, at_once: int = 100_000_000) -> DataFrame:
@@ -266,7 +308,7 @@ def _link_rest(groups: DataFrame, sets: DataFrame, percent: int, folder: str, at
     """
     spark, n = groups.sparkSession, F.col("n")
     groups.select("doc_id", "component").distinct().write.parquet(f"{folder}/open")
-    _rarest(spark.read.parquet(f"{folder}/open"), sets, percent).write.parquet(f"{folder}/rarest")
+    _rarest(spark.read.parquet(f"{folder}/open"), sets, percent, folder).write.parquet(f"{folder}/rarest")
     rarest = spark.read.parquet(f"{folder}/rarest")
     # Of elements that the same documents share, the rarest does.
     mark = F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("mark")
