@@ -59,6 +59,39 @@ def test_each_year_is_predicted_by_the_years_before(spark):
     assert model.walk_forward(table.filter("year = 2010")) == []
 
 
+def _labelled_years(spark, years, rows_a_year=400):
+    draw = random.Random(5)
+    rows = []
+    for i in range(len(years) * rows_a_year):
+        values = [float(draw.randrange(8)) for _ in FEATURE_COLUMNS]
+        rows.append((years[i % len(years)], *values, int(values[0] + values[3] + draw.uniform(-3, 3) > 7)))
+    return spark.createDataFrame(rows, ", ".join(["year int", *(f"{c} double" for c in FEATURE_COLUMNS), "target int"])).cache()
+
+
+def test_forests_of_all_years_predict_like_forests_fitted_one_by_one(spark):
+    table = _labelled_years(spark, [2010, 2011, 2012])
+    one_tree = dict(numTrees=1, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="all", bootstrap=False)
+    for settings, most in ((one_tree, 0), (dict(minInstancesPerNode=10), 0.04)):
+        found = model.walk_forward(table, **settings)
+        for year, *_, accuracy in found:
+            fitted = model.train_forest(table.filter(F.col("year") < year), **settings)
+            expected = model.accuracy(model.score(fitted, table.filter(F.col("year") == year))).first()["accuracy"]
+            assert expected > 0.7
+            assert accuracy == pytest.approx(expected, abs=most + 1e-12)
+
+
+def test_forests_of_more_years_take_no_more_jobs(spark):
+    context, jobs = spark.sparkContext, []
+    for years in (3, 8):
+        table = _labelled_years(spark, list(range(2010, 2010 + years)), 100)
+        group = f"forests of {years} years"
+        context.setJobGroup(group, group)
+        assert len(model.walk_forward(table, numTrees=2, maxDepth=3)) == years - 1
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 5
+
+
 def test_distances_between_distributions(spark):
     table = lambda *values: spark.createDataFrame([(float(v), 1.0) for v in values], "x double, same double").repartition(3)
     distances = lambda a, b: {r["feature"]: tuple(r)[1:] for r in drift.distribution_distances(a, b, ["x", "same"]).collect()}
